@@ -1,0 +1,123 @@
+"""Order-dependent keyed state: the delta trigger with a trailing time eviction.
+
+A delta trigger fires when a measure (an odometer) has advanced by more than a
+threshold since the last firing; the firing row becomes the new anchor.  The
+anchor depends on the previous firing, so the scan is sequential per key.
+
+Rows are hash-partitioned by key and sorted inside each partition by Spark
+(an external sort that spills), then streamed through ``mapInPandas``.  State
+carried across Arrow batches is one anchor plus the rows of the last span
+(a monotonic queue for the trailing maximum), so memory stays bounded however
+many rows a key has.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MILESTONE_SCHEMA = "car_id long, firing_no long, time_ms long, distance double, anchor_distance double"
+TOP_SPEED_SCHEMA = "car_id long, firing_no long, fire_time_ms long, time_ms long, speed int, distance double"
+
+
+def _sorted_by_key(df: DataFrame, key: str, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, F.col(key)).sortWithinPartitions(F.col(key), *order)
+
+
+def _milestones(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    cur = None
+    anchor = 0.0
+    fired = 0
+    for pdf in batches:
+        keys = pdf["car_id"].to_numpy().tolist()
+        times = pdf["time_ms"].to_numpy().tolist()
+        dists = pdf["distance"].to_numpy(dtype=np.float64).tolist()
+        out_k, out_n, out_t, out_d, out_a = [], [], [], [], []
+        for k, t, d in zip(keys, times, dists):
+            if k != cur:
+                cur, anchor, fired = k, d, 0
+                continue
+            if d - anchor > threshold:
+                fired += 1
+                out_k.append(k)
+                out_n.append(fired)
+                out_t.append(t)
+                out_d.append(d)
+                out_a.append(anchor)
+                anchor = d
+        yield pd.DataFrame(
+            {"car_id": out_k, "firing_no": out_n, "time_ms": out_t, "distance": out_d, "anchor_distance": out_a},
+            columns=["car_id", "firing_no", "time_ms", "distance", "anchor_distance"],
+        ).astype({"car_id": "int64", "firing_no": "int64", "time_ms": "int64",
+                  "distance": "float64", "anchor_distance": "float64"})
+
+
+def distance_milestones(df: DataFrame, threshold: float = 50.0, partitions: int | None = None) -> DataFrame:
+    """Rows where a car's odometer advanced more than ``threshold`` past the anchor.
+
+    Input columns: car_id, speed, distance, time_ms.  Per car, rows are taken in
+    order of time_ms, distance, then speed with nulls first.  The first row is
+    the anchor; a firing row becomes the next anchor.  The difference is signed.
+    """
+    order = [F.col("time_ms"), F.col("distance"), F.col("speed").asc_nulls_first()]
+    src = _sorted_by_key(df.select("car_id", "speed", "distance", "time_ms"), "car_id", order, partitions)
+    return src.mapInPandas(lambda it: _milestones(it, threshold), MILESTONE_SCHEMA)
+
+
+def _top_speed(batches: Iterator[pd.DataFrame], threshold: float, span_ms: int) -> Iterator[pd.DataFrame]:
+    cur = None
+    anchor = 0.0
+    fired = 0
+    window: deque = deque()  # (time_ms, speed, distance), speeds non-increasing front to back
+    for pdf in batches:
+        keys = pdf["car_id"].to_numpy().tolist()
+        times = pdf["time_ms"].to_numpy().tolist()
+        speeds = pdf["speed"].to_numpy().tolist()
+        dists = pdf["distance"].to_numpy(dtype=np.float64).tolist()
+        rows = []
+        for k, t, s, d in zip(keys, times, speeds, dists):
+            if k != cur:
+                cur, anchor, fired = k, d, 0
+                window.clear()
+                window.append((t, s, d))
+                continue
+            # Keep the earliest of equal speeds: drop only strictly slower rows.
+            while window and window[-1][1] < s:
+                window.pop()
+            window.append((t, s, d))
+            # Later firings happen at times >= t, so rows at or before t - span
+            # can never be candidates again.
+            while window[0][0] <= t - span_ms:
+                window.popleft()
+            if d - anchor > threshold:
+                fired += 1
+                anchor = d
+                bt, bs, bd = window[0]
+                rows.append((k, fired, t, bt, bs, bd))
+        yield pd.DataFrame(
+            rows, columns=["car_id", "firing_no", "fire_time_ms", "time_ms", "speed", "distance"]
+        ).astype({"car_id": "int64", "firing_no": "int64", "fire_time_ms": "int64",
+                  "time_ms": "int64", "speed": "int32", "distance": "float64"})
+
+
+def top_speed(
+    df: DataFrame, threshold: float = 50.0, span_ms: int = 10_000, partitions: int | None = None
+) -> DataFrame:
+    """At each delta-trigger firing, the fastest reading of the trailing span.
+
+    Rows with a null speed are ignored.  Per car, rows are taken in order of
+    time_ms, distance, speed.  At a firing at time t the candidates are the rows
+    processed so far (the firing row included) with time_ms > t - span; the
+    fastest wins, the earliest in processing order on ties.  Firing does not
+    clear the candidates.
+    """
+    order = [F.col("time_ms"), F.col("distance"), F.col("speed")]
+    src = df.select("car_id", "speed", "distance", "time_ms").where(F.col("speed").isNotNull())
+    src = _sorted_by_key(src, "car_id", order, partitions)
+    return src.mapInPandas(lambda it: _top_speed(it, threshold, span_ms), TOP_SPEED_SCHEMA)
