@@ -13,3 +13,19 @@ The library is a set of functions from DataFrame to DataFrame (composable with
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Executors then run the pandas/Arrow steps without the package being
+    installed on them; shipping it with ``--py-files`` works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -4,7 +4,8 @@ Running values over an order are computed without putting a whole key (or the
 whole table) into one task:
 
 1. range-partition the rows on ``keys + order``; a hot key is spread over
-   several consecutive partitions, each of bounded size;
+   several consecutive partitions, each of bounded size.  The result is
+   checkpointed so that every later pass sees the same partitions;
 2. aggregate inside each (partition, key) slice with a window function;
 3. build the per-key prefix of the slice totals (a small table, at most one
    row per partition and key) and add it back with a join.
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.session import ensure_checkpoint_dir
+
 _PID = "_wr_pid"
 _LOCAL = "_wr_local"
 _PRIOR = "_wr_prior"
@@ -71,11 +74,18 @@ def running_aggregate(
     """
     order_cols = _as_cols(order)
     n = _n_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
-        _PID, F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    # Both the per-row pass and the slice totals must see the same slices, so
+    # the range-partitioned rows are written once to the shared checkpoint
+    # folder (this also cuts the lineage before the two passes).
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     val = F.lit(1) if op == "count" else (F.col(value) if isinstance(value, str) else value)
     agg = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[op]
+    merge = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[op]
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(_PID, *keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, upper
@@ -83,7 +93,7 @@ def running_aggregate(
     numbered = ranged.withColumn(_LOCAL, agg(val).over(local_w))
     totals = ranged.groupBy(_PID, *keys).agg(agg(val).alias(_TOTAL))
     prior_w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.withColumn(_PRIOR, agg(F.col(_TOTAL)).over(prior_w)).drop(_TOTAL)
+    prior = totals.withColumn(_PRIOR, merge(F.col(_TOTAL)).over(prior_w)).drop(_TOTAL)
     joined = _join_on_slices(numbered, prior, keys)
     if op in ("count", "sum"):
         combined = F.coalesce(F.col(_LOCAL), F.lit(0)) + F.coalesce(F.col(_PRIOR), F.lit(0))

@@ -307,3 +307,154 @@ def trip_durations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unfinished_rides_job(spark: SparkSession, root: str) -> DataFrame:
     return unfinished_rides(rides(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over tables registered under their own names; tests compare the
+# jobs above with them.
+
+_IN_CITY = """
+    start_lon BETWEEN -74.30::DOUBLE AND -73.70::DOUBLE AND start_lat BETWEEN 40.50::DOUBLE AND 40.95::DOUBLE
+    AND end_lon BETWEEN -74.30::DOUBLE AND -73.70::DOUBLE AND end_lat BETWEEN 40.50::DOUBLE AND 40.95::DOUBLE
+"""
+
+CLEANSED_RIDES_SQL = f"SELECT * FROM ride_events WHERE {_IN_CITY}"
+
+_POINTS = """
+    SELECT ride_id, is_start, event_time, lon, lat, cell,
+           CASE WHEN cell IS NOT NULL THEN -74.30::DOUBLE + (cell % 120 + 0.5::DOUBLE) * 0.005::DOUBLE END AS cell_lon,
+           CASE WHEN cell IS NOT NULL THEN 40.50::DOUBLE + (cell // 120 + 0.5::DOUBLE) * 0.005::DOUBLE END AS cell_lat
+    FROM (
+      SELECT *, CASE WHEN lon BETWEEN -74.30::DOUBLE AND -73.70::DOUBLE AND lat BETWEEN 40.50::DOUBLE AND 40.95::DOUBLE
+                THEN (LEAST(FLOOR((lat - 40.50::DOUBLE) / 0.005::DOUBLE), 89) * 120
+                      + LEAST(FLOOR((lon + 74.30::DOUBLE) / 0.005::DOUBLE), 119))::INTEGER END AS cell
+      FROM (SELECT ride_id, is_start,
+                   CASE WHEN is_start THEN start_time ELSE end_time END AS event_time,
+                   CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon,
+                   CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat
+            FROM {source}) p
+    ) q
+"""
+
+RIDE_EVENT_POINTS_SQL = _POINTS.format(source="ride_events")
+
+POPULAR_PLACES_SQL = f"""
+    WITH pts AS ({_POINTS.format(source="(" + CLEANSED_RIDES_SQL + ")")}),
+    win AS (
+      SELECT cell_lon, cell_lat, is_start,
+             (FLOOR(epoch_ms(event_time) / 300000)::BIGINT + 1 + k) * 300000 AS end_ms
+      FROM pts, (SELECT UNNEST([0, 1, 2]) AS k) ks
+      WHERE cell IS NOT NULL
+    )
+    SELECT cell_lon, cell_lat, to_timestamp(end_ms / 1000) AS window_end, is_start, COUNT(*) AS cnt
+    FROM win GROUP BY cell_lon, cell_lat, end_ms, is_start HAVING COUNT(*) >= 20
+"""
+
+CLEANSED_WIRE_VALUES_SQL = f"""
+    SELECT concat_ws(',', ride_id::VARCHAR, CASE WHEN is_start THEN 'START' ELSE 'END' END,
+             strftime(CASE WHEN is_start THEN start_time ELSE end_time END AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
+             CASE WHEN is_start THEN '1970-01-01 00:00:00'
+                  ELSE strftime(start_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') END,
+             printf('%.6f', start_lon), printf('%.6f', start_lat), printf('%.6f', end_lon), printf('%.6f', end_lat),
+             COALESCE(passenger_count::VARCHAR, '')) AS value
+    FROM ride_events WHERE {_IN_CITY}
+"""
+
+BUSY_TAXIS_SQL = """
+    SELECT taxi_id, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT ride_id) AS rides
+    FROM ride_events WHERE is_start GROUP BY 1, 2 HAVING COUNT(DISTINCT ride_id) >= 20
+"""
+
+DRIVER_SHIFT_SUMMARY_SQL = """
+    WITH s AS (SELECT DISTINCT * FROM ride_events WHERE is_start),
+         e AS (SELECT ride_id, MAX(end_time) AS ride_end FROM ride_events WHERE NOT is_start GROUP BY ride_id)
+    SELECT driver_id, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT s.ride_id) AS rides,
+           COALESCE(SUM(passenger_count), 0)::BIGINT AS passengers, MIN(start_time) AS first_start,
+           MAX(ride_end) AS last_end, arg_min(taxi_id, (start_time, s.ride_id)) AS first_taxi_id
+    FROM s LEFT JOIN e ON s.ride_id = e.ride_id GROUP BY 1, 2
+"""
+
+_TRIPS = """
+    WITH s AS (
+      SELECT ride_id,
+             first(taxi_id ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS taxi_id,
+             first(start_time ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS start_time,
+             first(passenger_count ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS passenger_count,
+             first(start_lon ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS start_lon,
+             first(start_lat ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS start_lat,
+             first(end_lon ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS end_lon,
+             first(end_lat ORDER BY taxi_id, start_time, passenger_count NULLS FIRST, start_lon, start_lat, end_lon, end_lat) AS end_lat
+      FROM ride_events WHERE is_start GROUP BY ride_id),
+    e AS (SELECT ride_id, MIN(end_time) AS end_time FROM ride_events WHERE NOT is_start GROUP BY ride_id),
+    trips AS (
+      SELECT s.ride_id, taxi_id, start_time, end_time,
+             FLOOR((epoch_us(end_time) - epoch_us(start_time)) / 1000000)::BIGINT AS duration_s,
+             passenger_count, start_lon, start_lat, end_lon, end_lat
+      FROM s JOIN e ON s.ride_id = e.ride_id)
+"""
+
+TRIP_DURATIONS_SQL = _TRIPS + " SELECT * FROM trips"
+
+TAXI_IDLE_GAPS_SQL = _TRIPS + """
+    SELECT taxi_id, ride_id, prev_ride_id, idle_s FROM (
+      SELECT taxi_id, ride_id,
+             LAG(ride_id) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id) AS prev_ride_id,
+             FLOOR((epoch_us(start_time) - epoch_us(LAG(end_time) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id)))
+                   / 1000000)::BIGINT AS idle_s
+      FROM trips) WHERE prev_ride_id IS NOT NULL
+"""
+
+UNFINISHED_RIDES_SQL = """
+    SELECT ride_id,
+           first(taxi_id ORDER BY taxi_id, start_time, start_lon, start_lat) AS taxi_id,
+           first(start_time ORDER BY taxi_id, start_time, start_lon, start_lat) AS start_time,
+           first(start_lon ORDER BY taxi_id, start_time, start_lon, start_lat) AS start_lon,
+           first(start_lat ORDER BY taxi_id, start_time, start_lon, start_lat) AS start_lat
+    FROM ride_events WHERE is_start
+      AND ride_id NOT IN (SELECT ride_id FROM ride_events WHERE NOT is_start)
+    GROUP BY ride_id
+"""
+
+RIDE_DISTANCE_KM_SQL = """
+    WITH s AS (SELECT ride_id, first(start_lon ORDER BY start_lon, start_lat, end_lon, end_lat) AS lon1,
+                      first(start_lat ORDER BY start_lon, start_lat, end_lon, end_lat) AS lat1,
+                      first(end_lon ORDER BY start_lon, start_lat, end_lon, end_lat) AS lon2,
+                      first(end_lat ORDER BY start_lon, start_lat, end_lon, end_lat) AS lat2
+               FROM ride_events WHERE is_start GROUP BY ride_id)
+    SELECT ride_id,
+           CASE WHEN (lon1 = 0 AND lat1 = 0) OR (lon2 = 0 AND lat2 = 0) THEN NULL ELSE
+           2 * 6371.0 * asin(sqrt(pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
+             + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(lon1)) / 2), 2))) END
+           AS distance_km
+    FROM s
+"""
+
+FIRST_RIDES_SQL = """
+    SELECT * FROM (
+      SELECT (ROW_NUMBER() OVER (ORDER BY start_time, ride_id))::INTEGER AS rank,
+             ride_id, start_time, taxi_id, start_lon, start_lat
+      FROM ride_events WHERE is_start) WHERE rank <= 100
+"""
+
+RIDE_TOTALS_SQL = """
+    SELECT COUNT(*) AS events, COUNT(*) FILTER (WHERE is_start) AS starts,
+           COUNT(*) FILTER (WHERE NOT is_start) AS ends,
+           SUM(passenger_count) FILTER (WHERE is_start)::BIGINT AS passengers,
+           MIN(CASE WHEN is_start THEN start_time ELSE end_time END) AS first_event,
+           MAX(CASE WHEN is_start THEN start_time ELSE end_time END) AS last_event
+    FROM ride_events HAVING COUNT(*) > 0
+"""
+
+DISTINCT_RIDE_EVENTS_SQL = "SELECT DISTINCT * FROM ride_events"
+
+SORTED_RIDE_EVENTS_SQL = """
+    SELECT ROW_NUMBER() OVER (ORDER BY event_time, ride_id, is_start) AS seq, * FROM (
+      SELECT CASE WHEN is_start THEN start_time ELSE end_time END AS event_time, * FROM ride_events)
+"""
+
+PLACE_DOCUMENTS_SQL = f"""
+    SELECT concat_ws('|', location, "time", is_start) AS doc_id, "time", location, is_start, cnt FROM (
+      SELECT epoch_ms(window_end)::VARCHAR AS "time", printf('%.4f,%.4f', cell_lat, cell_lon) AS location,
+             CASE WHEN is_start THEN 'true' ELSE 'false' END AS is_start, cnt::VARCHAR AS cnt
+      FROM ({POPULAR_PLACES_SQL}))
+"""

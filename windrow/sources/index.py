@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def document_id(*parts: Column) -> Column:
-    """A stable id from the identifying fields of a document."""
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    """A stable, readable id from the identifying fields of a document, joined by '|'."""
+    return F.concat_ws("|", *parts)
 
 
 def bulk_lines(docs: DataFrame, index: str, doc_type: str, fields: Sequence[str], id_col: str = "doc_id") -> DataFrame:
