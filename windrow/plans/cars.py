@@ -116,3 +116,33 @@ def car_speed_median_job(spark: SparkSession, root: str) -> DataFrame:
 
 def car_speed_windows_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return car_speed_windows_replay(load_in_order(spark, root, "car_readings"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FASTEST_READING_SQL = """
+    SELECT car_id, speed, distance, time_ms FROM (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY car_id ORDER BY speed DESC, time_ms, distance) AS rn
+      FROM car_readings WHERE speed IS NOT NULL) WHERE rn = 1
+"""
+
+SPEED_SUMMARY_SQL = """
+    SELECT car_id, COUNT(*) AS readings, MIN(speed) AS min_speed, MAX(speed) AS max_speed,
+           SUM(speed)::BIGINT AS total_speed, MIN(time_ms) AS first_time_ms, MAX(time_ms) AS last_time_ms,
+           arg_min(distance, (time_ms, distance)) AS first_distance
+    FROM car_readings GROUP BY car_id
+"""
+
+TRAILING_MAX_SPEED_SQL = """
+    SELECT car_id, time_ms, speed, distance,
+           MAX(speed) OVER (PARTITION BY car_id ORDER BY time_ms RANGE BETWEEN 9999 PRECEDING AND CURRENT ROW)
+             AS max_speed_10s
+    FROM car_readings
+"""
+
+SPEED_MEDIAN_SQL = """
+    SELECT car_id, COUNT(*) AS readings, list_sort(list(speed))[CAST(CEIL(COUNT(*) / 2.0) AS BIGINT)] AS median_speed
+    FROM car_readings WHERE speed IS NOT NULL GROUP BY car_id
+"""
+
+CAR_READINGS_SQL = "SELECT car_id, speed, distance, time_ms FROM car_readings"

@@ -88,3 +88,42 @@ def vertex_triangle_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_text_tuples_job(spark: SparkSession, root: str) -> DataFrame:
     return triangle_lines(load(spark, root, "graph_edges"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEAN = """
+    clean AS (SELECT DISTINCT LEAST(src, dst) AS v1, GREATEST(src, dst) AS v2 FROM graph_edges WHERE src <> dst),
+    deg AS (SELECT v, COUNT(*) AS d FROM (SELECT v1 AS v FROM clean UNION ALL SELECT v2 FROM clean) GROUP BY v),
+    ed AS (SELECT c.v1, a.d AS d1, c.v2, b.d AS d2 FROM clean c JOIN deg a ON a.v = c.v1 JOIN deg b ON b.v = c.v2)
+"""
+
+EDGE_DEGREES_SQL = f"WITH {_CLEAN} SELECT v1, d1, v2, d2 FROM ed"
+
+TRIANGLES_SQL = f"""
+    WITH {_CLEAN},
+    o AS (SELECT CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v1 ELSE v2 END AS u,
+                 CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v2 ELSE v1 END AS w FROM ed)
+    SELECT a.u AS apex, a.w AS low, b.w AS high
+    FROM o a JOIN o b ON a.u = b.u AND a.w < b.w
+    WHERE EXISTS (SELECT 1 FROM clean c WHERE c.v1 = a.w AND c.v2 = b.w)
+"""
+
+_TRIANGLES_BODY = """
+    SELECT a.u AS apex, a.w AS low, b.w AS high
+    FROM (SELECT CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v1 ELSE v2 END AS u,
+                 CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v2 ELSE v1 END AS w FROM ed) a
+    JOIN (SELECT CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v1 ELSE v2 END AS u,
+                 CASE WHEN d1 < d2 OR (d1 = d2 AND v1 < v2) THEN v2 ELSE v1 END AS w FROM ed) b
+      ON a.u = b.u AND a.w < b.w
+    WHERE EXISTS (SELECT 1 FROM clean c WHERE c.v1 = a.w AND c.v2 = b.w)
+"""
+
+VERTEX_TRIANGLE_COUNTS_SQL = f"""
+    WITH {_CLEAN}, t AS ({_TRIANGLES_BODY})
+    SELECT vertex, d AS degree, COUNT(*) AS triangles
+    FROM (SELECT apex AS vertex FROM t UNION ALL SELECT low FROM t UNION ALL SELECT high FROM t) m
+    JOIN deg ON deg.v = m.vertex GROUP BY vertex, d
+"""
+
+TRIANGLE_LINES_SQL = f"SELECT '(' || apex || ', ' || low || ', ' || high || ')' AS line FROM ({TRIANGLES_SQL})"

@@ -99,3 +99,36 @@ def discounted_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 def nation_segment_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return nation_segment_revenue(load(spark, root, "nation"), load(spark, root, "customer"),
                                   load(spark, root, "orders"), load(spark, root, "lineitem"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SHIPPING_PRIORITY_SQL = """
+    SELECT l_orderkey, SUM(l_extendedprice * (1 - l_discount)) AS revenue,
+           CAST(o_orderdate AS DATE) AS o_orderdate, o_orderpriority
+    FROM customer JOIN orders ON o_custkey = c_custkey JOIN lineitem ON l_orderkey = o_orderkey
+    WHERE c_mktsegment = 'AUTOMOBILE' AND CAST(o_orderdate AS DATE) < DATE '1995-03-12'
+      AND CAST(l_shipdate AS DATE) > DATE '1995-03-12'
+    GROUP BY l_orderkey, CAST(o_orderdate AS DATE), o_orderpriority
+"""
+
+RETURNED_ITEMS_SQL = """
+    SELECT c_custkey, c_name, n_name, c_acctbal, SUM(l_extendedprice * (1 - l_discount)) AS revenue
+    FROM customer JOIN orders ON o_custkey = c_custkey JOIN lineitem ON l_orderkey = o_orderkey
+         JOIN nation ON n_nationkey = c_nationkey
+    WHERE CAST(o_orderdate AS DATE) > DATE '1990-12-31' AND l_returnflag = 'R'
+    GROUP BY c_custkey, c_name, n_name, c_acctbal
+"""
+
+DISCOUNTED_REVENUE_SQL = "SELECT l_orderkey, l_linenumber, l_extendedprice * (1 - l_discount) AS revenue FROM lineitem"
+
+NATION_SEGMENT_REVENUE_SQL = """
+    WITH seg AS (SELECT DISTINCT c_mktsegment FROM customer WHERE c_mktsegment IS NOT NULL),
+    rev AS (
+      SELECT c_nationkey, c_mktsegment, SUM(l_extendedprice * (1 - l_discount)) AS revenue
+      FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+      GROUP BY c_nationkey, c_mktsegment)
+    SELECT n_name, seg.c_mktsegment, COALESCE(rev.revenue, 0.0) AS revenue
+    FROM nation CROSS JOIN seg
+    LEFT JOIN rev ON rev.c_nationkey = nation.n_nationkey AND rev.c_mktsegment = seg.c_mktsegment
+"""

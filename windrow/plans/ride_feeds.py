@@ -95,3 +95,78 @@ def write_trip_conversion(spark: SparkSession, root: str, events_path: str, quar
     events, rejected = convert_trips(load(spark, root, "trip_lines"))
     events.write.mode("errorifexists").parquet(events_path)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOPIC_EVENTS = """
+    SELECT published_at, kafka_partition, msg_offset, ride_id, kind = 'START' AS is_start, event_time,
+           CASE WHEN kind = 'START' THEN event_time
+                WHEN other_time = TIMESTAMP '1970-01-01 00:00:00' THEN NULL ELSE other_time END AS start_time,
+           CASE WHEN kind = 'START' THEN NULL ELSE event_time END AS end_time,
+           start_lon, start_lat, end_lon, end_lat, passenger_count
+    FROM (
+      SELECT published_at, kafka_partition, msg_offset, len(f) AS n,
+             TRY_CAST(trim(f[1]) AS BIGINT) AS ride_id, trim(f[2]) AS kind,
+             try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S') AS event_time,
+             try_strptime(trim(f[4]), '%Y-%m-%d %H:%M:%S') AS other_time,
+             TRY_CAST(trim(f[5]) AS DOUBLE) AS start_lon, TRY_CAST(trim(f[6]) AS DOUBLE) AS start_lat,
+             TRY_CAST(trim(f[7]) AS DOUBLE) AS end_lon, TRY_CAST(trim(f[8]) AS DOUBLE) AS end_lat,
+             trim(f[9]) AS p_text, TRY_CAST(trim(f[9]) AS INTEGER) AS passenger_count
+      FROM (SELECT *, string_split(value, ',') AS f FROM topic_records WHERE topic = 'rides-cleansed'))
+    WHERE n = 9 AND ride_id IS NOT NULL AND kind IN ('START', 'END') AND event_time IS NOT NULL
+      AND other_time IS NOT NULL AND start_lon IS NOT NULL AND start_lat IS NOT NULL
+      AND end_lon IS NOT NULL AND end_lat IS NOT NULL AND (p_text = '' OR passenger_count IS NOT NULL)
+"""
+
+POPULAR_PLACES_FROM_TOPIC_SQL = f"""
+    WITH ev AS ({_TOPIC_EVENTS}),
+    wm AS (
+      SELECT *, MAX(epoch_ms(event_time)) OVER (ORDER BY published_at, kafka_partition, msg_offset
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000 AS watermark,
+             CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon,
+             CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat
+      FROM ev),
+    cells AS (
+      SELECT is_start, epoch_ms(event_time) AS ms, watermark,
+             (LEAST(FLOOR((lat - 40.50::DOUBLE) / 0.005::DOUBLE), 89) * 120
+              + LEAST(FLOOR((lon + 74.30::DOUBLE) / 0.005::DOUBLE), 119))::INTEGER AS cell
+      FROM wm WHERE lon BETWEEN -74.30::DOUBLE AND -73.70::DOUBLE AND lat BETWEEN 40.50::DOUBLE AND 40.95::DOUBLE),
+    win AS (
+      SELECT cell, is_start, (ms // 300000 + 1 + k) * 300000 AS end_ms, watermark
+      FROM cells, (SELECT UNNEST([0, 1, 2]) AS k))
+    SELECT -74.30::DOUBLE + (cell % 120 + 0.5::DOUBLE) * 0.005::DOUBLE AS cell_lon,
+           40.50::DOUBLE + (cell // 120 + 0.5::DOUBLE) * 0.005::DOUBLE AS cell_lat,
+           to_timestamp(end_ms / 1000) AS window_end, is_start, COUNT(*) AS cnt
+    FROM win WHERE watermark IS NULL OR end_ms > watermark
+    GROUP BY cell, is_start, end_ms HAVING COUNT(*) >= 20
+"""
+
+MERGED_FEEDS_SQL = f"""
+    SELECT 'table' AS source, ride_id, is_start, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time,
+           start_lon, start_lat, end_lon, end_lat, passenger_count FROM ride_events
+    UNION ALL
+    SELECT 'topic', ride_id, is_start, event_time, start_lon, start_lat, end_lon, end_lat, passenger_count
+    FROM ({_TOPIC_EVENTS})
+"""
+
+TRIP_EVENTS_SQL = r"""
+    WITH l AS (
+      SELECT ROW_NUMBER() OVER (ORDER BY file_name, line_no) AS ride_id,
+             string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM trip_lines),
+    p AS (
+      SELECT ride_id, len(f) AS n,
+             try_strptime(trim(f[2]), '%Y-%m-%d %H:%M:%S') AS pickup,
+             try_strptime(trim(f[3]), '%Y-%m-%d %H:%M:%S') AS dropoff,
+             TRY_CAST(trim(f[4]) AS INTEGER) AS passenger_count,
+             TRY_CAST(trim(f[6]) AS DOUBLE) AS start_lon, TRY_CAST(trim(f[7]) AS DOUBLE) AS start_lat,
+             TRY_CAST(trim(f[10]) AS DOUBLE) AS end_lon, TRY_CAST(trim(f[11]) AS DOUBLE) AS end_lat
+      FROM l),
+    ok AS (
+      SELECT * FROM p WHERE n >= 11 AND pickup IS NOT NULL AND dropoff IS NOT NULL AND passenger_count IS NOT NULL
+        AND start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AND end_lat IS NOT NULL)
+    SELECT ride_id, TRUE AS is_start, pickup AS event_time, NULL::TIMESTAMP AS other_time,
+           start_lon, start_lat, end_lon, end_lat, passenger_count FROM ok
+    UNION ALL
+    SELECT ride_id, FALSE, dropoff, pickup, start_lon, start_lat, end_lon, end_lat, passenger_count FROM ok
+"""

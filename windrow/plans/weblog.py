@@ -110,3 +110,45 @@ def url_activity_job(spark, root):
 
 def write_csv_report_job(spark, root):
     return report_lines(weblog_analysis(*_tables(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+KEYWORD_PAGES_SQL = """
+    SELECT url, contents FROM web_docs
+    WHERE contents IS NOT NULL AND contains(contents, ' editors ') AND contains(contents, ' oscillations ')
+"""
+
+_YEAR_VISITS = """
+    SELECT source_ip, url, CAST(try_strptime(visit_date, '%Y-%m-%d') AS DATE) AS visit_date, ad_revenue
+    FROM page_visits WHERE regexp_full_match(visit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+"""
+
+VISITS_IN_YEAR_SQL = f"SELECT * FROM ({_YEAR_VISITS}) WHERE year(visit_date) = 2007"
+
+WEBLOG_ANALYSIS_SQL = f"""
+    SELECT r.page_rank, r.url, r.avg_duration
+    FROM page_ranks r JOIN ({KEYWORD_PAGES_SQL}) d ON d.url = r.url
+    WHERE r.page_rank > 40 AND r.url NOT IN (SELECT url FROM ({VISITS_IN_YEAR_SQL}))
+"""
+
+UNVISITED_RANKED_PAGES_SQL = """
+    SELECT page_rank, url, avg_duration FROM page_ranks r
+    WHERE NOT EXISTS (SELECT 1 FROM page_visits v WHERE v.url = r.url)
+"""
+
+VISITED_RANKED_PAGES_SQL = """
+    SELECT page_rank, url, avg_duration FROM page_ranks r
+    WHERE EXISTS (SELECT 1 FROM page_visits v WHERE v.url = r.url)
+"""
+
+URL_ACTIVITY_SQL = """
+    WITH r AS (SELECT url, COUNT(*) AS rank_rows, MAX(page_rank) AS max_rank FROM page_ranks GROUP BY url),
+         v AS (SELECT url, COUNT(*) AS visits, SUM(ad_revenue) AS revenue, COUNT(DISTINCT source_ip) AS distinct_ips
+               FROM page_visits GROUP BY url)
+    SELECT COALESCE(r.url, v.url) AS url, COALESCE(rank_rows, 0) AS rank_rows, max_rank,
+           COALESCE(visits, 0) AS visits, revenue, COALESCE(distinct_ips, 0) AS distinct_ips
+    FROM r FULL OUTER JOIN v ON r.url = v.url
+"""
+
+REPORT_LINES_SQL = f"SELECT page_rank || '|' || url || '|' || avg_duration AS line FROM ({WEBLOG_ANALYSIS_SQL})"

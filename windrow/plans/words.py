@@ -92,7 +92,8 @@ def count_window_word_count(df: DataFrame, size: int = 50) -> DataFrame:
                         aggs=[F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")])
     return out.select(
         "word", "window_no", "first_sent_at", "last_sent_at", "cnt",
-        (F.unix_millis("last_sent_at") - F.unix_millis("first_sent_at")).alias("elapsed_ms"),
+        F.floor((F.unix_micros("last_sent_at") - F.unix_micros("first_sent_at")) / F.lit(1000))
+        .cast("long").alias("elapsed_ms"),
     )
 
 
@@ -224,3 +225,82 @@ def partition_function_tags_job(spark, root):
 
 def stamp_ingest_time_job(spark, root):
     return stamp_ingest_time(lines(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UNICODE_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+_ASCII_WS = r"[ \t\n\x0B\f\r]"
+_WS_WORDS = f"list_filter(regexp_split_to_array(lower(line), '{_UNICODE_WS}'), lambda x: x <> '')"
+_ASCII_WORDS = "list_filter(regexp_split_to_array(lower(line), '[^a-z0-9_]+'), lambda x: x <> '')"
+_SPACE_WORDS = (r"list_filter(list_transform(string_split(line, ' '), "
+                r"lambda x: lower(regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))), lambda x: x <> '')")
+
+
+def _token_rows(tokens: str, keep: str = "line_id") -> str:
+    return (f"SELECT {keep}, generate_subscripts(t, 1) - 1 AS position, unnest(t) AS word "
+            f"FROM (SELECT {keep}, {tokens} AS t FROM text_lines)")
+
+
+WORD_COUNT_SQL = f"SELECT word, COUNT(*) AS cnt FROM ({_token_rows(_WS_WORDS)}) GROUP BY word"
+
+FINAL_WORD_COUNTS_SQL = f"SELECT word, COUNT(*) AS cnt FROM ({_token_rows(_SPACE_WORDS)}) GROUP BY word"
+
+PER_BATCH_WORD_COUNT_SQL = f"""
+    SELECT make_timestamp((epoch_us(sent_at) // 10000000) * 10000000) AS batch_start, word, COUNT(*) AS cnt
+    FROM ({_token_rows("list_filter(string_split(line, ' '), lambda x: x <> '')", "sent_at")})
+    GROUP BY 1, 2
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+    SELECT word, ROW_NUMBER() OVER (PARTITION BY word ORDER BY sent_at, line_id, position) AS running_total,
+           sent_at, line_id
+    FROM ({_token_rows(_ASCII_WORDS, "line_id, sent_at")})
+"""
+
+WORD_TOTALS_SQL = f"""
+    SELECT word, COUNT(*) AS total, MAX(sent_at) AS last_sent_at
+    FROM ({_token_rows(_ASCII_WORDS, "sent_at")}) GROUP BY word
+"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+    SELECT word, make_timestamp((epoch_us(sent_at) // 800000) * 800000) AS window_start,
+           MIN(sent_at) AS first_sent_at, COUNT(*) AS cnt
+    FROM ({_token_rows(_ASCII_WORDS, "sent_at")}) GROUP BY 1, 2
+"""
+
+COUNT_WINDOW_WORD_COUNT_SQL = f"""
+    SELECT word, (rn - 1) // 50 + 1 AS window_no, MIN(sent_at) AS first_sent_at, MAX(sent_at) AS last_sent_at,
+           COUNT(*) AS cnt, (epoch_us(MAX(sent_at)) - epoch_us(MIN(sent_at))) // 1000 AS elapsed_ms
+    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY word ORDER BY sent_at, line_id, position) AS rn
+          FROM ({_token_rows(_ASCII_WORDS, "line_id, sent_at")}))
+    GROUP BY word, (rn - 1) // 50 HAVING COUNT(*) = 50
+"""
+
+TOKENIZE_WORDS_SQL = _token_rows(_ASCII_WORDS)
+
+TOKENIZE_SPACES_SQL = _token_rows(_SPACE_WORDS)
+
+TOKENIZE_WHITESPACE_SQL = f"""
+    SELECT line_id, generate_subscripts(t, 1) - 1 AS position, unnest(t) AS token FROM (
+      SELECT line_id, CASE WHEN line = '' THEN ['']
+                           WHEN regexp_replace(line, '{_ASCII_WS}+$', '') = '' THEN []::VARCHAR[]
+                           ELSE regexp_split_to_array(regexp_replace(line, '{_ASCII_WS}+$', ''), '{_ASCII_WS}+')
+                      END AS t
+      FROM text_lines)
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+    SELECT file_name, rank::INTEGER AS rank, word, cnt FROM (
+      SELECT file_name, word, cnt, ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY cnt DESC, word) AS rank
+      FROM (SELECT file_name, word, COUNT(*) AS cnt FROM ({_token_rows(_WS_WORDS, "file_name")}) GROUP BY 1, 2))
+    WHERE rank <= 10
+"""
+
+STOPWORD_SHARE_SQL = f"""
+    SELECT file_name, COUNT(*) AS words,
+           COUNT(*) FILTER (WHERE word IN ('the', 'of', 'and', 'to', 'a', 'in', 'is', 'it', 'that', 'was')) AS listed,
+           COUNT(*) FILTER (WHERE word IN ('the', 'of', 'and', 'to', 'a', 'in', 'is', 'it', 'that', 'was'))
+             / COUNT(*) AS share
+    FROM ({_token_rows(_WS_WORDS, "file_name")}) GROUP BY file_name
+"""

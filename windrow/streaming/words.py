@@ -17,7 +17,11 @@ def _overwrite_snapshot(path: str):
 def folder_word_totals(spark: SparkSession, folder: str, tokenizer=T.whitespace_words,
                        max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming frame of word totals over new files arriving in ``folder``."""
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+    )
     words = lines.select(F.explode(tokenizer(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
