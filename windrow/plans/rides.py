@@ -134,9 +134,7 @@ def trip_durations(events: DataFrame) -> DataFrame:
     """START and END of each ride paired into one trip with its duration in seconds."""
     start_cols = ["taxi_id", "start_time", "passenger_count", "start_lon", "start_lat", "end_lon", "end_lat"]
     starts = _one_row_per_ride(events.where(F.col("is_start")), start_cols)
-    ends = events.where(~F.col("is_start")).groupBy("ride_id").agg(
-        F.min(F.struct("end_time")).getField("end_time").alias("end_time")
-    )
+    ends = events.where(~F.col("is_start")).groupBy("ride_id").agg(F.min("end_time").alias("end_time"))
     trips = starts.join(ends, "ride_id", "inner")
     duration = (F.unix_micros(F.col("end_time")) - F.unix_micros(F.col("start_time")))
     return trips.select(
@@ -223,9 +221,12 @@ def partition_row_counts(events: DataFrame, n: int = 16) -> DataFrame:
 
 
 def sorted_ride_events(events: DataFrame) -> DataFrame:
-    """Every event numbered 1..n by (event time, ride_id, END before START)."""
+    """Every event numbered 1..n by (event time, ride_id, END before START); null times first."""
     with_time = events.select(event_time(F.col("is_start")).alias("event_time"), *RIDE_COLUMNS)
-    seq = sort_events(with_time, [F.col("event_time"), F.col("ride_id"), F.col("is_start")], name="seq")
+    # Rows that tie on the contract order but differ elsewhere are ordered by
+    # their remaining columns, so the numbering is deterministic.
+    rest = [F.col(c) for c in RIDE_COLUMNS if c not in ("ride_id", "is_start")]
+    seq = sort_events(with_time, [F.col("event_time"), F.col("ride_id"), F.col("is_start"), *rest], name="seq")
     return seq.select("seq", "event_time", *RIDE_COLUMNS)
 
 
@@ -344,7 +345,7 @@ POPULAR_PLACES_SQL = f"""
       SELECT cell_lon, cell_lat, is_start,
              (FLOOR(epoch_ms(event_time) / 300000)::BIGINT + 1 + k) * 300000 AS end_ms
       FROM pts, (SELECT UNNEST([0, 1, 2]) AS k) ks
-      WHERE cell IS NOT NULL
+      WHERE cell IS NOT NULL AND event_time IS NOT NULL
     )
     SELECT cell_lon, cell_lat, to_timestamp(end_ms / 1000) AS window_end, is_start, COUNT(*) AS cnt
     FROM win GROUP BY cell_lon, cell_lat, end_ms, is_start HAVING COUNT(*) >= 20
@@ -448,7 +449,10 @@ RIDE_TOTALS_SQL = """
 DISTINCT_RIDE_EVENTS_SQL = "SELECT DISTINCT * FROM ride_events"
 
 SORTED_RIDE_EVENTS_SQL = """
-    SELECT ROW_NUMBER() OVER (ORDER BY event_time, ride_id, is_start) AS seq, * FROM (
+    SELECT ROW_NUMBER() OVER (ORDER BY event_time NULLS FIRST, ride_id, is_start, start_time NULLS FIRST, end_time NULLS FIRST,
+                                      start_lon NULLS FIRST, start_lat NULLS FIRST, end_lon NULLS FIRST,
+                                      end_lat NULLS FIRST, passenger_count NULLS FIRST, taxi_id NULLS FIRST,
+                                      driver_id NULLS FIRST) AS seq, * FROM (
       SELECT CASE WHEN is_start THEN start_time ELSE end_time END AS event_time, * FROM ride_events)
 """
 

@@ -43,11 +43,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for this session, if any."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    return value or None
+    """The shared checkpoint folder configured for this session, if any.
+
+    ``spark.checkpoint.dir`` is a static setting, so it is read from the
+    context's configuration; a folder set later with ``setCheckpointDir``
+    counts as well.
+    """
+    sc = spark.sparkContext
+    value = sc.getConf().get(CHECKPOINT_CONF, None)
+    return value or sc.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,13 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     current = checkpoint_dir(spark)
     if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
         return current
     path = tempfile.mkdtemp(prefix="windrow-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
