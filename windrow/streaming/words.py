@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import text as T
-
-
-def _overwrite_snapshot(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+from windrow.streaming.sinks import overwrite_snapshot
 
 
 def folder_word_totals(spark: SparkSession, folder: str, tokenizer=T.whitespace_words,
@@ -38,9 +33,118 @@ def watched_folder_word_count(spark: SparkSession, folder: str, checkpoint: str,
     query = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_snapshot(output))
+        .foreachBatch(overwrite_snapshot(output))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return spark.read.parquet(output)
+
+
+# ---------------------------------------------------------------- keyed running totals
+
+RUNNING_SCHEMA = "word string, running_total long, sent_at timestamp, line_id long"
+
+
+def _running_totals(key: tuple, batches, state):
+    import pandas as pd
+
+    rows = pd.concat(list(batches)).sort_values(["sent_at", "line_id", "position"], kind="stable")
+    start = state.get[0] if state.exists else 0
+    totals = range(start + 1, start + len(rows) + 1)
+    state.update((start + len(rows),))
+    yield pd.DataFrame({"word": key[0], "running_total": list(totals),
+                        "sent_at": rows["sent_at"].to_numpy(), "line_id": rows["line_id"].to_numpy()})
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """After every occurrence of a word, its count so far (one output row per occurrence).
+
+    The count per word is kept in state; each micro-batch's occurrences of a
+    word are ordered by (sent_at, line_id, position) before numbering, so lines
+    must arrive in send order across batches.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    toks = lines.select("line_id", "sent_at", F.posexplode(T.ascii_words(F.col("line"))).alias("position", "word"))
+    return toks.groupBy("word").applyInPandasWithState(
+        _running_totals, RUNNING_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
+
+
+def word_totals_stream(lines: DataFrame, tokenizer=T.space_pieces) -> DataFrame:
+    """Word totals over a stream (complete mode reports all totals each batch)."""
+    return lines.select(F.explode(tokenizer(F.col("line"))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+
+def final_word_counts_once(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str) -> DataFrame:
+    """Totals reported once, after all available input is read (restartable)."""
+    from windrow.streaming.sinks import overwrite_snapshot, run_batches
+
+    run_batches(word_totals_stream(lines), checkpoint, overwrite_snapshot(output), mode="complete")
+    return spark.read.parquet(output)
+
+
+def per_batch_counts(lines: DataFrame, checkpoint: str, output: str) -> None:
+    """Count case-kept single-space words within each micro-batch, with no state between batches.
+
+    Each batch's counts are written under ``output/batch_id=<id>``; a replayed
+    batch replaces its own folder, so nothing is counted twice.
+    """
+    from windrow.streaming.sinks import append_by_batch, run_batches
+
+    handler = append_by_batch(output)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        words = batch.select(F.explode(T.plain_space_pieces(F.col("line"))).alias("word"))
+        handler(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
+
+    run_batches(lines, checkpoint, count_batch)
+
+
+# ---------------------------------------------------------------- keyed upsert table
+
+def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, table: str) -> DataFrame:
+    """Keep a table of word totals keyed by word, merging each micro-batch into it.
+
+    Each batch produces version ``table/v=<batch_id>`` from the previous
+    version plus the batch's totals (a full outer join on word), so a word
+    never has two rows.  A replayed batch rebuilds its own version from the
+    one before, which makes the merge idempotent across restarts.  Returns the
+    latest version.
+    """
+    from windrow.streaming.sinks import run_batches
+
+    root = table.rstrip("/")
+
+    def latest_before(batch_id: int):
+        for previous in range(batch_id - 1, -1, -1):
+            try:
+                return spark.read.parquet(f"{root}/v={previous}")
+            except Exception:
+                continue
+        return None
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        words = batch.select("sent_at", F.explode(T.ascii_words(F.col("line"))).alias("word"))
+        delta = words.groupBy("word").agg(F.count(F.lit(1)).alias("d_total"), F.max("sent_at").alias("d_last"))
+        current = latest_before(batch_id)
+        if current is None:
+            merged = delta.select("word", F.col("d_total").alias("total"), F.col("d_last").alias("last_sent_at"))
+        else:
+            joined = current.join(delta, "word", "full_outer")
+            merged = joined.select(
+                "word",
+                (F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total"),
+                F.greatest("last_sent_at", "d_last").alias("last_sent_at"),
+            )
+        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+    query = run_batches(lines, checkpoint, merge)
+    last = query.lastProgress["batchId"] if query.lastProgress else 0
+    for version in range(last, -1, -1):
+        try:
+            return spark.read.parquet(f"{root}/v={version}")
+        except Exception:
+            continue
+    raise RuntimeError("no table version was written")
