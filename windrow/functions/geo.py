@@ -20,10 +20,11 @@ class Box:
     north: float
 
     def contains(self, lon: Column, lat: Column) -> Column:
-        return F.coalesce(
-            lon.between(self.west, self.east) & lat.between(self.south, self.north),
-            F.lit(False),
-        )
+        """True inside the box; null when a coordinate is null (a filter drops both).
+
+        Plain range comparisons, so a filter on them reaches the Parquet scan.
+        """
+        return lon.between(self.west, self.east) & lat.between(self.south, self.north)
 
 
 # The city area used by the ride jobs: longitude -74.30..-73.70, latitude 40.50..40.95.

@@ -79,7 +79,7 @@ def contains_all(text: Column, keywords: list[str]) -> Column:
     """
     cond = text.isNotNull()
     for kw in keywords:
-        cond = cond & F.coalesce(text.contains(kw), F.lit(False))
+        cond = cond & text.contains(kw)
     return cond
 
 

@@ -28,19 +28,20 @@ def degrees(clean: DataFrame) -> DataFrame:
     return ends.groupBy("v").agg(F.count(F.lit(1)).alias("d"))
 
 
-def edge_degrees(edges: DataFrame) -> DataFrame:
-    """Each distinct edge with the degree of both ends."""
-    clean = clean_edges(edges)
+def _with_degrees(clean: DataFrame) -> DataFrame:
     deg = degrees(clean)
     d1 = deg.select(F.col("v").alias("v1"), F.col("d").alias("d1"))
     d2 = deg.select(F.col("v").alias("v2"), F.col("d").alias("d2"))
     return clean.join(d1, "v1").join(d2, "v2").select("v1", "d1", "v2", "d2")
 
 
-def triangles(edges: DataFrame) -> DataFrame:
-    """Each triangle once as (apex, low, high); apex has the smallest (degree, id)."""
-    clean = clean_edges(edges)
-    ed = edge_degrees(edges)
+def edge_degrees(edges: DataFrame) -> DataFrame:
+    """Each distinct edge with the degree of both ends."""
+    return _with_degrees(clean_edges(edges))
+
+
+def _triangles_of(clean: DataFrame) -> DataFrame:
+    ed = _with_degrees(clean)
     first_is_apex = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("v1") < F.col("v2")))
     oriented = ed.select(
         F.when(first_is_apex, F.col("v1")).otherwise(F.col("v2")).alias("u"),
@@ -54,12 +55,18 @@ def triangles(edges: DataFrame) -> DataFrame:
     return closed.select("apex", "low", "high")
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """Each triangle once as (apex, low, high); apex has the smallest (degree, id)."""
+    return _triangles_of(clean_edges(edges))
+
+
 def vertex_triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles per vertex, with its degree, for vertices in at least one triangle."""
-    tri = triangles(edges)
+    clean = clean_edges(edges)
+    tri = _triangles_of(clean)
     members = tri.select(F.explode(F.array("apex", "low", "high")).alias("vertex"))
     counts = members.groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
-    deg = degrees(clean_edges(edges)).select(F.col("v").alias("vertex"), F.col("d").alias("degree"))
+    deg = degrees(clean).select(F.col("v").alias("vertex"), F.col("d").alias("degree"))
     return counts.join(deg, "vertex").select("vertex", "degree", "triangles")
 
 

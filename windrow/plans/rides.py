@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.dates import day_of
 from windrow.functions.geo import CITY, CITY_GRID, Box, Grid, haversine_km, is_origin
-from windrow.operators.ordering import ordinals, sort_events, top_n_ranked
+from windrow.operators.ordering import running_aggregate, sort_events, top_n_ranked
 from windrow.operators.partitioning import partition_by_hash, partition_counts, rebalance
 from windrow.operators.relational import global_aggregate
 from windrow.sources.index import document_id
@@ -154,22 +154,19 @@ def unfinished_rides(events: DataFrame) -> DataFrame:
 def taxi_idle_gaps(events: DataFrame) -> DataFrame:
     """Idle seconds between a taxi's trip drop-off and its next trip's pick-up.
 
-    Trips are numbered per taxi by (start_time, ride_id) with the skew-safe
-    ordinal operator, then each trip is joined to its predecessor on
-    (taxi_id, number - 1): a busy taxi never has to sit in one task.
+    Trips are ordered per taxi by (start_time, ride_id); the trip before a
+    trip is the largest (start_time, ride_id, end_time) among the earlier
+    ones, a running maximum computed with the skew-safe prefix operator, so
+    a busy taxi is spread over many tasks and no self-join is needed.
     """
     trips = trip_durations(events).select("taxi_id", "ride_id", "start_time", "end_time")
-    numbered = ordinals(trips, ["start_time", "ride_id"], ["taxi_id"], name="trip_no")
-    prev = numbered.select(
-        F.col("taxi_id").alias("p_taxi"), (F.col("trip_no") + 1).alias("p_next"),
-        F.col("ride_id").alias("prev_ride_id"), F.col("end_time").alias("prev_end"),
-    )
-    joined = numbered.join(
-        prev, (numbered["taxi_id"] == prev["p_taxi"]) & (numbered["trip_no"] == prev["p_next"]), "inner"
-    )
-    gap = F.unix_micros(F.col("start_time")) - F.unix_micros(F.col("prev_end"))
-    return joined.select("taxi_id", "ride_id", "prev_ride_id",
-                         F.floor(gap / F.lit(1_000_000)).cast("long").alias("idle_s"))
+    prev = F.struct(F.col("start_time").alias("s"), F.col("ride_id").alias("r"), F.col("end_time").alias("e"))
+    with_prev = running_aggregate(trips, ["start_time", "ride_id"], ["taxi_id"], value=prev, op="max",
+                                  name="_prev", inclusive=False)
+    gap = F.unix_micros(F.col("start_time")) - F.unix_micros(F.col("_prev.e"))
+    return with_prev.where(F.col("_prev").isNotNull()).select(
+        "taxi_id", "ride_id", F.col("_prev.r").alias("prev_ride_id"),
+        F.floor(gap / F.lit(1_000_000)).cast("long").alias("idle_s"))
 
 
 def ride_distance_km(events: DataFrame) -> DataFrame:
