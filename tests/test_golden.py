@@ -230,3 +230,27 @@ def test_latency_rows_and_glued_digits(spark):
     assert rep["window_ms"] == 2000 and rep["rate"] is None
     bad = sorted(r["line_no"] for r in latency.corrupt_rows(lines).collect())
     assert bad == [2, 4]
+
+
+def _brute_milestones(rows, threshold=50.0):
+    by_car = {}
+    for car, speed, dist, t in rows:
+        by_car.setdefault(car, []).append((t, dist, -1 if speed is None else speed))
+    out = []
+    for car, rs in by_car.items():
+        rs.sort()
+        anchor, fired = rs[0][1], 0
+        for t, d, _ in rs[1:]:
+            if d - anchor > threshold:
+                fired += 1
+                out.append((car, fired, t, d, anchor))
+                anchor = d
+    return sorted(out)
+
+
+def test_distance_milestones_match_a_plain_loop(spark, sf0001, odd):
+    for root in (sf0001, odd):
+        df = spark.read.parquet(f"{root}/car_readings.parquet")
+        rows = [tuple(r) for r in df.select("car_id", "speed", "distance", "time_ms").collect()]
+        got = sorted(tuple(r) for r in keyed_scan.distance_milestones(df).collect())
+        assert got == _brute_milestones(rows)

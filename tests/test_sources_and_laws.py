@@ -178,3 +178,11 @@ def test_partition_tags_and_ingest_stamp(spark, sf0001):
     stamped = words.stamp_ingest_time(lines, job_start_ms=0)
     row = stamped.first()
     assert row["elapsed_ms"] > 0 and row["ingest_time"] is not None
+
+
+def test_dedup_keeps_one_input_row_per_key(spark, odd):
+    events = load(spark, odd, "ride_events")
+    out = rides.dedup_ride_events(events)
+    assert out.count() == events.select("ride_id", "is_start").distinct().count()
+    assert out.groupBy("ride_id", "is_start").count().where("count > 1").count() == 0
+    assert out.exceptAll(events).count() == 0

@@ -162,3 +162,34 @@ def test_topic_echo_stream_resumes_after_last_offset(spark, sf0001, scratch):
     got = spark.read.parquet(out)
     expect = records.select("kafka_partition", "msg_offset", F.concat(F.lit("Broker says: "), "value").alias("message"))
     assert diff(rows_of_spark(got), rows_of_spark(expect)) is None
+
+
+def test_count_window_stream_equals_batch(spark, sf001, scratch):
+    feed = load(spark, sf001, "status_feed")
+    posts = batch_posts.tracked_posts(batch_posts.posts(spark, sf001)).toPandas()
+    pdf = feed.toPandas().merge(posts[["feed_id", "created_at"]], on="feed_id", how="left")
+    pdf["created_at"] = pdf["created_at"].fillna(pd.Timestamp("1970-01-01"))
+    parts = [p.drop(columns="created_at") for p in split(pdf, ["created_at", "feed_id"], 4)]
+    folder = os.path.join(scratch, "in")
+    write_parts(parts, folder)
+    out = sposts.tweets_count_window_stream(stream_of(spark, folder, feed))
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    expect = batch_posts.tweets_per_user_count_window_job(spark, sf001)
+    assert diff(rows_of_spark(got), rows_of_spark(expect)) is None
+
+
+def test_window_latency_stream_equals_batch(spark, sf001, scratch):
+    from windrow.plans import latency
+
+    records = load(spark, sf001, "topic_records").where("topic = 'word-stamps'")
+    pdf = records.toPandas()
+    closer = pdf.iloc[[0]].copy()
+    closer["published_at"] = pd.Timestamp("2031-01-01", tz="UTC")
+    closer["value"] = "closing:1"
+    folder = os.path.join(scratch, "in")
+    write_parts(split(pdf, ["published_at", "kafka_partition", "msg_offset"], 4) + [closer], folder)
+    out = stopics.window_latency_stream(stream_of(spark, folder, records))
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out")).drop("window_end", "emitted_at")
+    assert diff(rows_of_spark(got), rows_of_spark(latency.window_latency(records))) is None

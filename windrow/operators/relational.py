@@ -79,6 +79,21 @@ def cross_with_tiny(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -
     return left.crossJoin(F.broadcast(right))
 
 
+def cross_with_huge(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Product with a left side of at most ``max_rows`` rows (checked), broadcast."""
+    if not is_small(left, max_rows):
+        raise ValueError(f"cross product side exceeds {max_rows} rows")
+    return F.broadcast(left).crossJoin(right)
+
+
+def cross_using(
+    left: DataFrame, right: DataFrame, fn: Callable[[DataFrame, DataFrame], list[Column]], max_rows: int = 10_000
+) -> DataFrame:
+    """Product with a bounded right side, computing one row per pair with ``fn(left, right)``."""
+    l, r = left.alias("l"), right.alias("r")
+    return cross_with_tiny(l, r, max_rows).select(*fn(l, r))
+
+
 def anti_join(left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str]) -> DataFrame:
     """Left rows with no match on the right; repeated left rows stay repeated."""
     return left.join(right, _cond(left, right, lkeys, rkeys), "left_anti")

@@ -3,6 +3,7 @@
 Use these only where Column expressions cannot state the logic:
 
 - ``map_rows``: a scalar pandas function (Series in, Series out).
+- ``flat_map_rows``: a Python table function giving any number of rows per input row.
 - ``map_partitions``: a function over each whole partition, told its index.
 - ``reduce_groups``: a function over each whole group (``applyInPandas``);
   the group must fit in one task's memory, so call it only on bounded groups.
@@ -30,6 +31,32 @@ def map_rows(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable
     return pandas_udf(fn, return_type)
 
 
+def flat_map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str, args: Sequence[str],
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Apply a user generator ``fn(*values)`` to each row, joining its rows laterally.
+
+    ``fn`` yields tuples matching ``schema``; the output has the ``keep``
+    columns of the input row followed by the generated columns.  Runs as an
+    Arrow-batched Python table function.
+    """
+    from pyspark.sql.functions import udtf
+
+    class _Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    table_fn = udtf(_Rows, returnType=schema, useArrow=True)
+    spark = df.sparkSession
+    view = f"_wr_rows_{abs(hash((id(df), schema))) % 10**9}"
+    df.createOrReplaceTempView(view)
+    spark.udtf.register(view + "_fn", table_fn)
+    kept = ", ".join(f"t.`{c}`" for c in keep)
+    gen_cols = ", ".join(f"g.`{f.strip().split()[0]}`" for f in schema.split(","))
+    cols = f"{kept}, {gen_cols}" if kept else gen_cols
+    call = ", ".join(f"t.`{a}`" for a in args)
+    return spark.sql(f"SELECT {cols} FROM {view} t, LATERAL {view}_fn({call}) g")
+
+
 def map_partitions(
     df: DataFrame, fn: Callable[[int, pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:

@@ -21,3 +21,47 @@ def tweets_per_user_stream(feed: DataFrame, size: str = "30 seconds", lateness:
     tracked = tracked_posts(posts, terms).withWatermark("created_at", lateness)
     out = tracked.groupBy("user_name", F.window("created_at", size).alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
     return out.select("user_name", F.col("w.start").alias("window_start"), "cnt")
+
+
+# ---------------------------------------------------------------- stateful count windows
+
+COUNT_WINDOW_SCHEMA = ("user_name string, window_no long, first_created_at timestamp, "
+                       "last_created_at timestamp, cnt long")
+COUNT_STATE_SCHEMA = "done long, pending long, first_at timestamp"
+
+
+def _count_window_state(size: int):
+    def step(key, batches, state):
+        import pandas as pd
+
+        rows = pd.concat(list(batches)).sort_values(["created_at", "tweet_id", "feed_id"], kind="stable")
+        done, pending, first_at = state.get if state.exists else (0, 0, None)
+        out = []
+        for created in rows["created_at"].tolist():
+            if pending == 0:
+                first_at = created
+            pending += 1
+            if pending == size:
+                done += 1
+                out.append((key[0], done, first_at, created, size))
+                pending, first_at = 0, None
+        state.update((done, pending, first_at))
+        yield pd.DataFrame(out, columns=["user_name", "window_no", "first_created_at", "last_created_at", "cnt"])
+
+    return step
+
+
+def tweets_count_window_stream(feed: DataFrame, size: int = 5, terms=TRACKED_TERMS) -> DataFrame:
+    """One row per ``size`` tracked posts of a user, from a stream of raw statuses.
+
+    State per user is the number of windows emitted, the posts of the open
+    window and its first creation time, so it stays constant in size.  Each
+    micro-batch's posts of a user are ordered by (created_at, tweet_id,
+    feed_id) before counting; posts must arrive in creation order across batches.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    posts, _ = parse_statuses(feed)
+    tracked = tracked_posts(posts, terms).select("user_name", "created_at", "tweet_id", "feed_id")
+    return tracked.groupBy("user_name").applyInPandasWithState(
+        _count_window_state(size), COUNT_WINDOW_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -14,3 +14,34 @@ def topic_echo_stream(records: DataFrame, prefix: str = "Broker says: ") -> Data
     query continues after the last processed offset.
     """
     return prefix_messages(records, prefix)
+
+
+def window_latency_stream(records: DataFrame, window: str = "10 seconds", lateness: str = "0 seconds") -> DataFrame:
+    """Per word key and arrival window: count and the first message's text, send time and lag.
+
+    Windows follow the record's publication (arrival) time; a window is emitted
+    once the watermark on arrival time passes its end, together with the wall
+    clock of the batch that emitted it, so close delay (emit minus window end)
+    can be measured.
+    """
+    from pyspark.sql import functions as F
+
+    parts = records.select(
+        F.regexp_extract("value", r"^(.*):([^:]*)$", 1).alias("text"),
+        F.regexp_extract("value", r"^(.*):([^:]*)$", 2).alias("sent_text"),
+        "published_at", "kafka_partition", "msg_offset",
+    ).where(F.col("sent_text").rlike(r"^-?[0-9]+$"))
+    msgs = parts.select(
+        F.regexp_replace(F.lower("text"), "[^a-z]", "").alias("key"), "text",
+        F.col("sent_text").cast("long").alias("sent_ms"), F.unix_millis("published_at").alias("ingest_ms"),
+        "published_at", "kafka_partition", "msg_offset",
+    ).withWatermark("published_at", lateness)
+    first = F.min_by(F.struct("text", "sent_ms", "ingest_ms"), F.struct("ingest_ms", "kafka_partition", "msg_offset"))
+    out = msgs.groupBy("key", F.window("published_at", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("cnt"), first.alias("_f"))
+    return out.select(
+        "key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt",
+        F.col("_f.text").alias("first_text"), F.col("_f.sent_ms").alias("first_sent_ms"),
+        F.col("_f.ingest_ms").alias("first_ingest_ms"), (F.col("_f.ingest_ms") - F.col("_f.sent_ms")).alias("lag_ms"),
+        F.current_timestamp().alias("emitted_at"),
+    )
