@@ -185,4 +185,5 @@ def test_dedup_keeps_one_input_row_per_key(spark, odd):
     out = rides.dedup_ride_events(events)
     assert out.count() == events.select("ride_id", "is_start").distinct().count()
     assert out.groupBy("ride_id", "is_start").count().where("count > 1").count() == 0
-    assert out.exceptAll(events).count() == 0
+    source_rows = set(rows_of_spark(events))
+    assert all(row in source_rows for row in rows_of_spark(out))
