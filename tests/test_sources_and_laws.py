@@ -99,10 +99,15 @@ def test_bulk_documents_are_idempotent(spark, sf0001, scratch):
     n = docs.count()
     assert docs.select("doc_id").distinct().count() == n
     path = os.path.join(scratch, "bulk")
-    write_bulk(docs, path, "nyc-places", "popular-locations", ["time", "location", "is_start", "cnt"])
-    write_bulk(docs, path, "nyc-places", "popular-locations", ["time", "location", "is_start", "cnt"])
+    fields = ["time", "location", "is_start", "cnt"]
+    write_bulk(docs, path, "nyc-places", "popular-locations", fields)
+    with pytest.raises(Exception):
+        write_bulk(docs, path, "nyc-places", "popular-locations", fields)
+    write_bulk(docs, path, "nyc-places", "popular-locations", fields, overwrite=True)
     text = spark.read.text(path)
     assert text.count() == 2 * n
+    ids = [line for line in (r["value"] for r in text.collect()) if line.startswith('{"index"')]
+    assert len(set(ids)) == n
     first = bulk_lines(docs, "nyc-places", "popular-locations", ["time"]).first()["value"]
     assert '"_index":"nyc-places"' in first and '"_type":"popular-locations"' in first
 

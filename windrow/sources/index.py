@@ -3,8 +3,8 @@
 Documents are rows of string fields plus a ``doc_id``.  ``write_bulk`` writes
 the bulk-API body (an action line, then the document) as newline-delimited JSON
 files, one set per partition, written in parallel.  The id in every action makes
-the load idempotent: sending the same result again overwrites the same
-documents instead of adding copies.
+the load idempotent: sending the same result again replaces the same
+documents in the index instead of adding copies.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ def bulk_lines(docs: DataFrame, index: str, doc_type: str, fields: Sequence[str]
 
 
 def write_bulk(docs: DataFrame, path: str, index: str, doc_type: str, fields: Sequence[str],
-               id_col: str = "doc_id") -> None:
-    """Write bulk-API NDJSON files for ``docs``; rewriting replaces the previous body."""
-    bulk_lines(docs, index, doc_type, fields, id_col).write.mode("overwrite").text(path)
+               id_col: str = "doc_id", overwrite: bool = False) -> None:
+    """Write bulk-API NDJSON files for ``docs``.
+
+    An existing target is refused unless ``overwrite`` is set.  Loading the
+    same body twice leaves one document per id in the index.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    bulk_lines(docs, index, doc_type, fields, id_col).write.mode(mode).text(path)

@@ -39,15 +39,29 @@ def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame
     return query
 
 
-def overwrite_snapshot(path: str) -> Callable[[DataFrame, int], None]:
-    """A handler that replaces ``path`` with each batch (for complete-mode results)."""
+def versioned_snapshot(path: str) -> Callable[[DataFrame, int], None]:
+    """A handler writing each batch's full result to ``path/v=<batch_id>``.
+
+    For complete-mode results: every batch leaves a new version, and a
+    replayed batch replaces only its own version folder.  Read the newest with
+    ``latest_snapshot``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
 
     return write
 
 
+def latest_snapshot(spark, path: str) -> DataFrame:
+    """The newest version written by ``versioned_snapshot`` under ``path``."""
+    from pyspark.sql import functions as F
+
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == newest).drop("v")
+
+
 def append_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A handler writing each batch under ``path/batch_id=<id>``, replacing a replayed batch."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import text as T
-from windrow.streaming.sinks import overwrite_snapshot
+from windrow.streaming.sinks import latest_snapshot, versioned_snapshot
 
 
 def folder_word_totals(spark: SparkSession, folder: str, tokenizer=T.whitespace_words,
@@ -27,18 +27,18 @@ def watched_folder_word_count(spark: SparkSession, folder: str, checkpoint: str,
 
     The file source records which files it has read in the checkpoint, so a
     restart neither misses nor re-reads a file; the complete totals are
-    rewritten to ``output`` after each batch.  Returns the final totals.
+    written to ``output`` as a new version after each batch.  Returns the final totals.
     """
     totals = folder_word_totals(spark, folder, tokenizer)
     query = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_snapshot(output))
+        .foreachBatch(versioned_snapshot(output))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return latest_snapshot(spark, output)
 
 
 # ---------------------------------------------------------------- keyed running totals
@@ -79,10 +79,10 @@ def word_totals_stream(lines: DataFrame, tokenizer=T.space_pieces) -> DataFrame:
 
 def final_word_counts_once(spark: SparkSession, lines: DataFrame, checkpoint: str, output: str) -> DataFrame:
     """Totals reported once, after all available input is read (restartable)."""
-    from windrow.streaming.sinks import overwrite_snapshot, run_batches
+    from windrow.streaming.sinks import run_batches
 
-    run_batches(word_totals_stream(lines), checkpoint, overwrite_snapshot(output), mode="complete")
-    return spark.read.parquet(output)
+    run_batches(word_totals_stream(lines), checkpoint, versioned_snapshot(output), mode="complete")
+    return latest_snapshot(spark, output)
 
 
 def per_batch_counts(lines: DataFrame, checkpoint: str, output: str) -> None:
