@@ -31,11 +31,13 @@ def shipping_priority(customer: DataFrame, orders: DataFrame, lineitem: DataFram
     cust = customer.where(F.col("c_mktsegment") == segment).select("c_custkey")
     ords = orders.where(F.to_date("o_orderdate") < d).select(
         "o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("o_orderdate"), "o_orderpriority")
-    items = lineitem.where(F.to_date("l_shipdate") > d).select("l_orderkey", discounted_revenue().alias("rev"))
-    joined = items.join(ords, items["l_orderkey"] == ords["o_orderkey"]).join(
+    # Date and priority depend on the order key alone (orders has one row per
+    # key), so line items are summed per order before they meet the orders.
+    per_order = lineitem.where(F.to_date("l_shipdate") > d).groupBy("l_orderkey").agg(
+        F.sum(discounted_revenue()).alias("revenue"))
+    joined = per_order.join(ords, per_order["l_orderkey"] == ords["o_orderkey"]).join(
         cust, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
-    return joined.groupBy("l_orderkey", "o_orderdate", "o_orderpriority").agg(F.sum("rev").alias("revenue")).select(
-        "l_orderkey", "revenue", "o_orderdate", "o_orderpriority")
+    return joined.select("l_orderkey", "revenue", "o_orderdate", "o_orderpriority")
 
 
 def returned_items(customer: DataFrame, orders: DataFrame, lineitem: DataFrame, nation: DataFrame,
