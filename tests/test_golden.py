@@ -1,6 +1,7 @@
 """Small hand-built cases at the edges of each operator's rules."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -262,9 +263,9 @@ def test_trailing_max_across_chunk_edges(spark):
     times = [0, 9_999, 10_000, 49_999, 50_000, 59_999, 60_000, 60_000, 69_999, 70_000, 119_999, 120_000, 130_500]
     rows = [(1, t, (t * 7919) % 101) for t in times] + [(1, 65_000, None), (2, 60_000, 5)]
     df = spark.createDataFrame(rows, "k long, t long, v int")
-    got = sorted(tuple(r) for r in trailing_range_max(df, ["k"], "t", "v", 10_000, "m").collect())
-    expect = []
+    got = Counter(tuple(r) for r in trailing_range_max(df, ["k"], "t", "v", 10_000, "m").collect())
+    expect = Counter()
     for k, t, v in rows:
         frame = [v2 for k2, t2, v2 in rows if k2 == k and t - 10_000 < t2 <= t and v2 is not None]
-        expect.append((k, t, v, max(frame) if frame else None))
-    assert got == sorted(expect, key=lambda r: (r[0], r[1], r[2] is None, r[2] or 0)) or sorted(got) == sorted(expect)
+        expect[(k, t, v, max(frame) if frame else None)] += 1
+    assert got == expect
