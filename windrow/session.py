@@ -8,7 +8,6 @@ which is what tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,6 +81,3 @@ def strip_scheme(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def local_join(*parts: str) -> str:
-    return os.path.join(*parts)
