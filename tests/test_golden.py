@@ -201,6 +201,7 @@ def test_popular_places_sliding_thresholds(spark):
 
 
 def test_trip_conversion_line(spark):
+    # Made-up trip lines: a header, a good padded line, a blank and a slash date.
     lines = spark.createDataFrame([
         ("f", 1, "medallion,pickup,dropoff,passengers\r"),
         ("f", 2, "x,2013-01-01 00:00:00,2013-01-01 00:10:00, 2 ,x,-73.99,40.75,x,x,-73.97,40.76\r"),

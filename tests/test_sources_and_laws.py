@@ -46,6 +46,7 @@ def test_car_lines_round_trip_and_rejects(spark, odd, scratch):
     cars = load(spark, odd, "car_readings")
     path = os.path.join(scratch, "cars")
     cars.select(render_car_line(cars).alias("value")).write.text(path)
+    # Made-up broken lines: too few fields, a non-number, an empty line.
     extra = spark.createDataFrame([("(1,2,3)",), ("(x,1,2.0,3)",), ("",)], "value string")
     readings, rejected = parse_car_lines(spark.read.text(path).unionByName(extra))
     assert diff(rows_of_spark(readings), rows_of_spark(cars)) is None

@@ -41,6 +41,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Set the session time zone to UTC.
+
+    The tables hold UTC instants and the jobs define calendar days and
+    ``yyyy-MM-dd HH:mm:ss`` texts in UTC; Spark resolves both against the
+    session time zone, so every job pins it.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder configured for this session, if any.
 

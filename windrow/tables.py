@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.session import ensure_utc
+
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<root>/<name>.parquet`` (session time zone set to UTC)."""
+    ensure_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -18,6 +21,7 @@ def load_in_order(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
+    ensure_utc(spark)
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(
         "*",
