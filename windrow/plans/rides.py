@@ -169,6 +169,22 @@ def taxi_idle_gaps(events: DataFrame) -> DataFrame:
         F.floor(gap / F.lit(1_000_000)).cast("long").alias("idle_s"))
 
 
+def taxi_passenger_running_total(events: DataFrame) -> DataFrame:
+    """Per taxi, in pick-up order, the passengers carried so far, one row per ride.
+
+    Each ride's START row is taken once (as in ``trip_durations``); rides are
+    ordered per taxi by (start_time, ride_id) and summed with the skew-safe
+    running aggregate, so a taxi with a large share of all rides is spread
+    over many tasks.  A null passenger count adds nothing.
+    """
+    starts = _one_row_per_ride(events.where(F.col("is_start")), ["taxi_id", "start_time", "passenger_count"])
+    counted = starts.withColumn("_p", F.coalesce(F.col("passenger_count").cast("long"), F.lit(0)))
+    total = running_aggregate(counted, ["start_time", "ride_id"], ["taxi_id"], value="_p", op="sum",
+                              name="running_passengers")
+    return total.select("taxi_id", "ride_id", "start_time", "passenger_count",
+                        F.col("running_passengers").cast("long"))
+
+
 def ride_distance_km(events: DataFrame) -> DataFrame:
     """Great-circle km between pick-up and drop-off of each ride with a START row."""
     starts = _one_row_per_ride(events.where(F.col("is_start")), ["start_lon", "start_lat", "end_lon", "end_lat"])
@@ -267,6 +283,10 @@ def taxi_idle_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return taxi_idle_gaps(rides(spark, root))
 
 
+def taxi_passenger_running_total_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxi_passenger_running_total(rides(spark, root))
+
+
 def ride_distance_km_job(spark: SparkSession, root: str) -> DataFrame:
     return ride_distance_km(rides(spark, root))
 
@@ -402,6 +422,20 @@ TAXI_IDLE_GAPS_SQL = _TRIPS + """
       FROM trips) WHERE prev_ride_id IS NOT NULL
 """
 
+PASSENGER_RUNNING_TOTAL_SQL = """
+    WITH s AS (
+      SELECT ride_id,
+             first(taxi_id ORDER BY taxi_id, start_time, passenger_count NULLS FIRST) AS taxi_id,
+             first(start_time ORDER BY taxi_id, start_time, passenger_count NULLS FIRST) AS start_time,
+             first(passenger_count ORDER BY taxi_id, start_time, passenger_count NULLS FIRST) AS passenger_count
+      FROM ride_events WHERE is_start GROUP BY ride_id)
+    SELECT taxi_id, ride_id, start_time, passenger_count,
+           SUM(COALESCE(passenger_count, 0)) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT
+             AS running_passengers
+    FROM s
+"""
+
 UNFINISHED_RIDES_SQL = """
     SELECT ride_id,
            first(taxi_id ORDER BY taxi_id, start_time, start_lon, start_lat) AS taxi_id,
