@@ -66,6 +66,24 @@ def car_speed_median(df: DataFrame) -> DataFrame:
     )
 
 
+def car_count_windows(df: DataFrame, size: int = 50) -> DataFrame:
+    """Per car, one summary for every ``size`` readings in time order; a partial last window is not emitted.
+
+    Readings are ordered by time_ms, distance, then speed with nulls first.
+    Positions come from the skew-safe ordinal operator, so a car with a large
+    share of all readings is numbered across many tasks.
+    """
+    from windrow.operators.windows import count_windows
+
+    order = [F.col("time_ms"), F.col("distance"), F.col("speed").asc_nulls_first()]
+    out = count_windows(df.select("car_id", "speed", "distance", "time_ms"), ["car_id"], order, size, aggs=[
+        F.min("time_ms").alias("first_time_ms"), F.max("time_ms").alias("last_time_ms"),
+        F.avg("speed").alias("avg_speed"), (F.max("distance") - F.min("distance")).alias("metres"),
+    ])
+    return out.select("car_id", "window_no", "first_time_ms", "last_time_ms", F.col("cnt").alias("readings"),
+                      "avg_speed", "metres")
+
+
 def window_summary(rows: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
     """Per car and tumbling window: readings, avg/max speed and metres driven."""
     start = epoch_bucket_ms(F.col("time_ms"), window_ms)
@@ -90,6 +108,10 @@ def car_speed_windows_replay(ordered: DataFrame, window_ms: int = STREAM_WINDOW_
     return window_summary(kept, window_ms)
 
 
+def car_count_window_job(spark: SparkSession, root: str) -> DataFrame:
+    return car_count_windows(readings(spark, root))
+
+
 def top_speed_job(spark: SparkSession, root: str) -> DataFrame:
     return keyed_scan.top_speed(readings(spark, root), THRESHOLD_M, SPAN_MS)
 
@@ -145,4 +167,12 @@ SPEED_MEDIAN_SQL = """
     FROM car_readings WHERE speed IS NOT NULL GROUP BY car_id
 """
 
+CAR_COUNT_WINDOWS_SQL = """
+    SELECT car_id, (rn - 1) // 50 + 1 AS window_no, MIN(time_ms) AS first_time_ms, MAX(time_ms) AS last_time_ms,
+           COUNT(*) AS readings, AVG(speed) AS avg_speed, MAX(distance) - MIN(distance) AS metres
+    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY car_id ORDER BY time_ms, distance, speed NULLS FIRST) AS rn
+          FROM car_readings)
+    GROUP BY car_id, (rn - 1) // 50 HAVING COUNT(*) = 50
+"""
+
 CAR_READINGS_SQL = "SELECT car_id, speed, distance, time_ms FROM car_readings"
