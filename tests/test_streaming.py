@@ -193,3 +193,59 @@ def test_window_latency_stream_equals_batch(spark, sf001, scratch):
     run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
     got = spark.read.parquet(os.path.join(scratch, "out")).drop("window_end", "emitted_at")
     assert diff(rows_of_spark(got), rows_of_spark(latency.window_latency(records))) is None
+
+
+def _run_twice(spark, scratch, parts, like, build, split_at):
+    """Stream ``parts`` in one run, and again with a stop after ``split_at`` files; return both outputs."""
+    results = []
+    for name, cut in (("once", len(parts)), ("twice", split_at)):
+        folder, ck, out = (os.path.join(scratch, name, x) for x in ("in", "ck", "out"))
+        write_parts(parts[:cut], folder)
+        run_until_caught_up(build(stream_of(spark, folder, like)), ck, out)
+        if cut < len(parts):
+            write_parts(parts, folder)
+            for i in range(cut):
+                os.utime(os.path.join(folder, f"part-{i:04d}.parquet"), (1_700_000_000 + i,) * 2)
+            run_until_caught_up(build(stream_of(spark, folder, like)), ck, out)
+        results.append(spark.read.parquet(out))
+    return results
+
+
+def test_topic_places_and_car_windows_survive_a_restart(spark, sf001, scratch):
+    records = load(spark, sf001, "topic_records").where("topic = 'rides-cleansed'")
+    parts = split(records.toPandas(), ["published_at", "kafka_partition", "msg_offset"], 6)
+    once, twice = _run_twice(spark, os.path.join(scratch, "topic"), parts, records,
+                             srides.popular_places_from_topic_stream, 3)
+    assert once.count() > 0
+    assert diff(rows_of_spark(once), rows_of_spark(twice)) is None
+
+    readings = load(spark, sf001, "car_readings")
+    pdf = readings.toPandas()
+    pdf["speed"] = pdf["speed"].astype("Int32")
+    parts = [pdf.iloc[i:i + len(pdf) // 5 + 1] for i in range(0, len(pdf), len(pdf) // 5 + 1)]
+    once, twice = _run_twice(spark, os.path.join(scratch, "cars"), parts, readings, scars.car_windows_stream, 2)
+    assert once.count() > 0
+    assert diff(rows_of_spark(once), rows_of_spark(twice)) is None
+
+
+def test_running_totals_survive_a_restart(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "text_lines")
+    parts = split(lines.toPandas(), ["sent_at", "line_id"], 4)
+    once, twice = _run_twice(spark, scratch, parts, lines, swords.running_word_count_stream, 2)
+    assert diff(rows_of_spark(twice), rows_of_spark(words.running_word_count(lines))) is None
+    assert diff(rows_of_spark(once), rows_of_spark(twice)) is None
+
+
+def test_upsert_table_survives_a_restart(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "text_lines")
+    parts = split(lines.toPandas(), ["sent_at", "line_id"], 4)
+    folder = os.path.join(scratch, "in")
+    write_parts(parts[:2], folder)
+    ck, table = os.path.join(scratch, "ck"), os.path.join(scratch, "table")
+    swords.merge_word_totals(spark, stream_of(spark, folder, lines), ck, table)
+    write_parts(parts, folder)
+    for i in range(2):
+        os.utime(os.path.join(folder, f"part-{i:04d}.parquet"), (1_700_000_000 + i,) * 2)
+    final = swords.merge_word_totals(spark, stream_of(spark, folder, lines), ck, table)
+    assert diff(rows_of_spark(final.select("word", "total", "last_sent_at")),
+                rows_of_spark(words.word_totals(lines))) is None

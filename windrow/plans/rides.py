@@ -228,6 +228,14 @@ def hash_partition_rides(events: DataFrame, n: int = 16) -> DataFrame:
     return partition_by_hash(events.select(*RIDE_COLUMNS), ["taxi_id"], n)
 
 
+def write_hash_partitioned(partitioned: DataFrame, path: str) -> None:
+    """Write ``hash_partition_rides`` output with one folder per partition number.
+
+    The rows already sit in their partitions, so each task writes one folder.
+    """
+    partitioned.write.mode("errorifexists").partitionBy("partition").parquet(path)
+
+
 def partition_row_counts(events: DataFrame, n: int = 16) -> DataFrame:
     """Rows per partition after an even, key-less spread over ``n`` partitions."""
     return partition_counts(rebalance(events, n), n)
