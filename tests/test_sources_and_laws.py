@@ -193,3 +193,17 @@ def test_dedup_keeps_one_input_row_per_key(spark, odd):
     assert out.groupBy("ride_id", "is_start").count().where("count > 1").count() == 0
     source_rows = set(rows_of_spark(events))
     assert all(row in source_rows for row in rows_of_spark(out))
+
+
+def test_delimited_read_with_long_line_separator(spark, scratch):
+    path = os.path.join(scratch, "records.txt")
+    with open(path, "w") as fh:
+        fh.write("a;1;2.5<EOL>b;;<EOL>c;3;4.0")
+    schema = "name string, n int, x double"
+    rows = sorted(tuple(r) for r in read_delimited(spark, path, schema, sep=";", line_sep="<EOL>").collect())
+    assert rows == [("a", 1, 2.5), ("b", None, None), ("c", 3, 4.0)]
+    two = os.path.join(scratch, "two.txt")
+    with open(two, "w") as fh:
+        fh.write("a;1;2.5\r\nb;2;3.5\r\n")
+    short = read_delimited(spark, two, schema, sep=";", line_sep="\r\n")
+    assert sorted(tuple(r) for r in short.collect()) == [("a", 1, 2.5), ("b", 2, 3.5)]
