@@ -270,3 +270,20 @@ def test_trailing_max_across_chunk_edges(spark):
         frame = [v2 for k2, t2, v2 in rows if k2 == k and t - 10_000 < t2 <= t and v2 is not None]
         expect[(k, t, v, max(frame) if frame else None)] += 1
     assert got == expect
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
+    from windrow.operators.ordering import range_slices
+
+    n = 60_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("k"),
+        ((F.col("id") * 7919) % n).alias("t"),
+    )
+    sizes = [r["count"] for r in range_slices(df, ["t"], ["k"], partitions=12).groupBy("_wr_pid").count().collect()]
+    # Without the split the hot key alone would be a third of the rows in one slice.
+    assert max(sizes) < 2.0 * n / 12
+    hot_slices = range_slices(df, ["t"], ["k"], partitions=12).where("k = 'hot'").select("_wr_pid").distinct()
+    assert hot_slices.count() >= 3
+    numbered = ordinals(df, ["t"], ["k"], name="rn", partitions=12).where("k = 'hot'")
+    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, n // 3 + 1))

@@ -55,6 +55,26 @@ def _join_on_slices(big: DataFrame, prior: DataFrame, keys: Sequence[str]) -> Da
     return joined.drop("_p_pid", *[f"_p_{k}" for k in keys])
 
 
+def range_slices(
+    df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """Rows range-partitioned on ``keys + order`` with their slice number in ``_wr_pid``.
+
+    Range boundaries come from a sample of the sort keys, so slices have
+    similar sizes even when one key holds a large share of the rows.  Both
+    later passes (per-row and per-slice) must see the same slices, so the
+    result is written once to the shared checkpoint folder, which also cuts
+    the lineage.
+    """
+    n = _n_partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
+    return (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *_as_cols(order))
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+
 def running_aggregate(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -73,16 +93,7 @@ def running_aggregate(
     are numbered in an arbitrary order among themselves.
     """
     order_cols = _as_cols(order)
-    n = _n_partitions(df, partitions)
-    ensure_checkpoint_dir(df.sparkSession)
-    # Both the per-row pass and the slice totals must see the same slices, so
-    # the range-partitioned rows are written once to the shared checkpoint
-    # folder (this also cuts the lineage before the two passes).
-    ranged = (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = range_slices(df, order_cols, keys, partitions)
     val = F.lit(1) if op == "count" else (F.col(value) if isinstance(value, str) else value)
     agg = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[op]
     merge = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[op]
