@@ -249,3 +249,26 @@ def test_upsert_table_survives_a_restart(spark, sf0001, scratch):
     final = swords.merge_word_totals(spark, stream_of(spark, folder, lines), ck, table)
     assert diff(rows_of_spark(final.select("word", "total", "last_sent_at")),
                 rows_of_spark(words.word_totals(lines))) is None
+
+
+def test_time_helpers_and_watched_text_folder(spark, scratch):
+    from windrow.sources.text import watch_text_files
+    from windrow.streaming.time import ascending_event_time, bounded_out_of_order, processing_time_counts
+
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    for i, body in enumerate(["a b\nc\n", "d\n"]):
+        with open(os.path.join(folder, f"f{i}.txt"), "w") as fh:
+            fh.write(body)
+    with open(os.path.join(folder, "skip.log"), "w") as fh:
+        fh.write("ignored\n")
+    lines = watch_text_files(spark, folder, glob="*.txt", max_files_per_trigger=1)
+    run_until_caught_up(lines, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = sorted(r["line"] for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == ["a b", "c", "d"]
+
+    counts = processing_time_counts(watch_text_files(spark, folder, glob="*.txt"), [], "1 hour")
+    assert counts.isStreaming
+    batch = spark.createDataFrame([(1, 5_000)], "k int, ms long")
+    assert "event_time" in ascending_event_time(batch, "ms").columns
+    assert bounded_out_of_order(ascending_event_time(batch, "ms"), "event_time", "1 minute").count() == 1

@@ -27,3 +27,19 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
     """Write one line per row from ``column``."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def watch_text_files(spark: SparkSession, folder: str, glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``(file_name, line)`` for each new file appearing under ``folder``.
+
+    Files already read are recorded in the query checkpoint and never re-read;
+    a file is read once, when it first appears (later edits are not seen).
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
