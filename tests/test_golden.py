@@ -287,3 +287,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     assert hot_slices.count() >= 3
     numbered = ordinals(df, ["t"], ["k"], name="rn", partitions=12).where("k = 'hot'")
     assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, n // 3 + 1))
+
+
+def test_whole_row_max_breaks_ties_on_time(spark):
+    rows = [("a", 5, dt.datetime(2020, 1, 2), "late"), ("a", 5, dt.datetime(2020, 1, 1), "early"),
+            ("a", 1, dt.datetime(2019, 1, 1), "slow"), ("b", None, dt.datetime(2020, 1, 1), "none")]
+    df = spark.createDataFrame(rows, "k string, v int, t timestamp, tag string")
+    got = {r["k"]: r["tag"] for r in max_by_row(df, ["k"], "v", [F.col("t")]).collect()}
+    assert got == {"a": "early"}

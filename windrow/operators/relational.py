@@ -144,18 +144,25 @@ def max_by_row(df: DataFrame, keys: Sequence[str], value: str, tie_break: Sequen
     hot key is reduced before the shuffle.
     """
     others = [c for c in df.columns if c not in keys]
-    # Largest value first, then the smallest tie-break: negate tie-break by ordering on a
-    # struct where the value leads and tie-break columns are compared inverted.
+    # The largest value wins, then the smallest tie-break: the ordering struct
+    # holds the value followed by the tie-break columns inverted.
     best = F.max_by(
         F.struct(*[F.col(c) for c in others]),
-        F.struct(F.col(value), *[_descending_key(t) for t in tie_break]),
+        F.struct(F.col(value), *[_descending_key(df, t) for t in tie_break]),
     ).alias("_wr_best")
     out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_wr_best.{c}").alias(c) for c in others])
 
 
-def _descending_key(col: Column) -> Column:
-    """A Column whose ascending order is the descending order of ``col`` (numbers only)."""
+def _descending_key(df: DataFrame, col: Column) -> Column:
+    """A Column whose ascending order is the descending order of ``col`` (numbers, dates, timestamps)."""
+    from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+    dtype = df.select(col).schema.fields[0].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return -F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, DateType):
+        return -F.unix_date(col)
     return -col
 
 
