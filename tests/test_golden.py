@@ -100,13 +100,13 @@ def test_running_sum_and_count_windows(spark):
 def test_ordinals_spread_a_hot_key_and_stay_dense(spark):
     rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", 1, 1), ("cold", 1, 1), (None, 0, 5)]
     df = spark.createDataFrame(rows, "k string, t int, id int")
-    numbered = ordinals(df, ["t", "id"], ["k"], name="rn", partitions=8)
+    numbered = ordinals(df, ["t", "id"], ["k"], name="rn", partitions=8, max_rows_per_task=0)
     hot = numbered.where("k = 'hot'").orderBy("t", "id").select("rn").collect()
     assert [r["rn"] for r in hot] == list(range(1, 3001))
     assert sorted(r["rn"] for r in numbered.where("k = 'cold'").collect()) == [1, 2]
     assert numbered.where(F.col("k").isNull()).first()["rn"] == 1
     mx = running_aggregate(df.where("k = 'hot'"), ["id"], value="t", op="max", name="m", inclusive=False,
-                           partitions=8)
+                           partitions=8, max_rows_per_task=0)
     got = {r["id"]: r["m"] for r in mx.collect()}
     assert got[0] is None and got[1] == 0 and got[100] == 96
 
@@ -285,7 +285,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     assert max(sizes) < 2.0 * n / 12
     hot_slices = range_slices(df, ["t"], ["k"], partitions=12).where("k = 'hot'").select("_wr_pid").distinct()
     assert hot_slices.count() >= 3
-    numbered = ordinals(df, ["t"], ["k"], name="rn", partitions=12).where("k = 'hot'")
+    numbered = ordinals(df, ["t"], ["k"], name="rn", partitions=12, max_rows_per_task=0).where("k = 'hot'")
     assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, n // 3 + 1))
 
 
@@ -295,3 +295,19 @@ def test_whole_row_max_breaks_ties_on_time(spark):
     df = spark.createDataFrame(rows, "k string, v int, t timestamp, tag string")
     got = {r["k"]: r["tag"] for r in max_by_row(df, ["k"], "v", [F.col("t")]).collect()}
     assert got == {"a": "early"}
+
+
+def test_both_ordinal_paths_agree(spark, sf0001):
+    from windrow.plans.words import ORDER, tokens
+
+    toks = tokens(spark.read.parquet(f"{sf0001}/text_lines.parquet"), T.ascii_words, keep=("line_id", "sent_at"))
+    plain = ordinals(toks, ORDER, ["word"], name="rn")
+    sliced = ordinals(toks, ORDER, ["word"], name="rn", partitions=7, max_rows_per_task=0)
+    cols = ["word", "rn", "sent_at", "line_id"]
+    assert sorted(tuple(r) for r in plain.select(cols).collect()) == sorted(tuple(r) for r in sliced.select(cols).collect())
+    run_plain = running_aggregate(toks, ORDER, ["word"], value="position", op="sum", name="s")
+    run_sliced = running_aggregate(toks, ORDER, ["word"], value="position", op="sum", name="s", partitions=5,
+                                   max_rows_per_task=0)
+    key = ["word", "line_id", "position", "s"]
+    assert sorted(tuple(r) for r in run_plain.select(key).collect()) == \
+        sorted(tuple(r) for r in run_sliced.select(key).collect())

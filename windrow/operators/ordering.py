@@ -1,7 +1,8 @@
 """Order-dependent operators: positions, running aggregates, dense ids, top-k.
 
-Running values over an order are computed without putting a whole key (or the
-whole table) into one task:
+Running values over an order are computed without putting a large key (or the
+whole table) into one task.  The largest key group is measured first; keys that
+all fit a task use a plain per-key window, otherwise:
 
 1. range-partition the rows on ``keys + order``; a hot key is spread over
    several consecutive partitions, each of bounded size.  The result is
@@ -75,6 +76,16 @@ def range_slices(
     )
 
 
+# Largest key group numbered by a plain per-key window in one task.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest key group (a partial aggregate; one small result)."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
 def running_aggregate(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -84,6 +95,7 @@ def running_aggregate(
     name: str = "running",
     inclusive: bool = True,
     partitions: int | None = None,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``name``: the running ``op`` (count, sum, max, min) of ``value`` per key in ``order``.
 
@@ -91,13 +103,23 @@ def running_aggregate(
     With ``op="count"`` and ``inclusive=True`` this is the 1-based position of
     the row inside its key.  Rows that tie on ``keys + order`` in every column
     are numbered in an arbitrary order among themselves.
+
+    When every key group has at most ``max_rows_per_task`` rows (measured
+    first), a plain per-key window does the work; otherwise, and always for a
+    global order, the range-slice method spreads large keys over many tasks.
     """
     order_cols = _as_cols(order)
-    ranged = range_slices(df, order_cols, keys, partitions)
     val = F.lit(1) if op == "count" else (F.col(value) if isinstance(value, str) else value)
     agg = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[op]
     merge = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[op]
     upper = Window.currentRow if inclusive else -1
+    if keys and largest_group(df, keys) <= max_rows_per_task:
+        whole = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
+        out = df.withColumn(name, agg(val).over(whole))
+        if op == "count":
+            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+        return out
+    ranged = range_slices(df, order_cols, keys, partitions)
     local_w = Window.partitionBy(_PID, *keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, upper
     )
@@ -123,11 +145,11 @@ def ordinals(
     keys: Sequence[str] = (),
     name: str = "rn",
     partitions: int | None = None,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its key under ``order``."""
-    return running_aggregate(df, order, keys, op="count", name=name, partitions=partitions).withColumn(
-        name, F.col(name).cast("long")
-    )
+    return running_aggregate(df, order, keys, op="count", name=name, partitions=partitions,
+                             max_rows_per_task=max_rows_per_task).withColumn(name, F.col(name).cast("long"))
 
 
 def zip_with_index(df: DataFrame, name: str = "idx") -> DataFrame:
