@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.once import with_value
+
 
 def render_car_line(df: DataFrame) -> Column:
     """The ``(id,speed,distance,time)`` line of a reading; a null speed is an empty field."""
@@ -29,10 +31,10 @@ def parse_car_lines(lines: DataFrame, line_col: str = "value") -> tuple[DataFram
     """
     line = F.col(line_col)
     inner = F.expr(f"substring(`{line_col}`, 2, length(`{line_col}`) - 2)")
-    parts = F.split(inner, ",", -1)
+    lines = with_value(lines, F.split(inner, ",", -1), "_parts", keep=[line_col])
+    parts = F.col("_parts")
     speed_text = F.get(parts, 1)
-    parsed = lines.select(
-        line.alias("line"),
+    fields = F.struct(
         F.get(parts, 0).try_cast("long").alias("car_id"),
         F.when(speed_text == F.lit(""), F.lit(None).cast("int")).otherwise(speed_text.try_cast("int")).alias("speed"),
         F.get(parts, 2).try_cast("double").alias("distance"),
@@ -40,6 +42,7 @@ def parse_car_lines(lines: DataFrame, line_col: str = "value") -> tuple[DataFram
         ((F.size(parts) == 4) & (F.length(line) >= 2)
          & ((speed_text == F.lit("")) | speed_text.try_cast("int").isNotNull())).alias("_shape"),
     )
+    parsed = with_value(lines, fields, "_c", keep=[line_col]).select(F.col(line_col).alias("line"), "_c.*")
     ok = F.coalesce(
         F.col("_shape") & F.col("car_id").isNotNull() & F.col("distance").isNotNull() & F.col("time_ms").isNotNull(),
         F.lit(False),

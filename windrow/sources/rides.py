@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.dates import format_utc_seconds, parse_utc_seconds
+from windrow.functions.once import with_value
 from windrow.operators.ordering import ordinals
 
 RIDE_COLUMNS = [
@@ -54,7 +55,11 @@ def to_wire_line(df: DataFrame) -> Column:
 
 def parse_wire_fields(line: Column) -> Column:
     """Struct of the typed wire fields of ``line``; ``ok`` is false when it does not parse."""
-    parts = F.split(line, ",", -1)
+    return parse_wire_parts(F.split(line, ",", -1))
+
+
+def parse_wire_parts(parts: Column) -> Column:
+    """``parse_wire_fields`` over a line already split at commas."""
 
     def part(i: int) -> Column:
         return F.trim(F.get(parts, i))
@@ -96,7 +101,8 @@ def wire_to_events(lines: DataFrame, line_col: str = "value", keep: tuple[str, .
     Output: ``keep`` columns, ride_id, is_start, event_time, start_time,
     end_time, the four coordinates and passenger_count.
     """
-    p = lines.select(*keep, parse_wire_fields(F.col(line_col)).alias("_w")).where(F.col("_w.ok"))
+    split = with_value(lines, F.split(F.col(line_col), ",", -1), "_parts", keep=keep)
+    p = with_value(split, parse_wire_parts(F.col("_parts")), "_w", keep=keep).where(F.col("_w.ok"))
     is_start = F.col("_w.kind") == F.lit("START")
     placeholder = F.to_timestamp(F.lit(PLACEHOLDER_TIME))
     other = F.when(F.col("_w.other_time") == placeholder, F.lit(None)).otherwise(F.col("_w.other_time"))
@@ -118,7 +124,8 @@ def read_ride_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     lines that did not parse (count them with ``rejected.count()``).
     """
     lines = spark.read.text(path)
-    parsed = lines.select("value", parse_wire_fields(F.col("value")).alias("_w"))
+    split = with_value(lines, F.split(F.col("value"), ",", -1), "_parts", keep=["value"])
+    parsed = with_value(split, parse_wire_parts(F.col("_parts")), "_w", keep=["value"])
     rejected = parsed.where(~F.col("_w.ok")).select(F.col("value").alias("line"))
     events = wire_to_events(lines).drop("event_time")
     return events, rejected
@@ -146,13 +153,13 @@ def convert_trips(trip_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     numbered = ordinals(trip_lines, ["file_name", "line_no"], (), name="ride_id")
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parts = F.split(text, ",", -1)
+    numbered = with_value(numbered, F.split(text, ",", -1), "_parts", keep=["file_name", "line_no", "ride_id"])
+    parts = F.col("_parts")
 
     def field(i: int) -> Column:
         return F.trim(F.get(parts, i - 1))
 
-    f = numbered.select(
-        "file_name", "line_no", "ride_id",
+    fields = F.struct(
         F.size(parts).alias("_n"),
         parse_utc_seconds(field(TRIP_PICKUP)).alias("pickup"),
         parse_utc_seconds(field(TRIP_DROPOFF)).alias("dropoff"),
@@ -162,6 +169,8 @@ def convert_trips(trip_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field(TRIP_END_LON).try_cast("double").alias("end_lon"),
         field(TRIP_END_LAT).try_cast("double").alias("end_lat"),
     )
+    f = with_value(numbered, fields, "_t", keep=["file_name", "line_no", "ride_id"]).select(
+        "file_name", "line_no", "ride_id", "_t.*")
     ok = (
         (F.col("_n") >= 11)
         & F.col("pickup").isNotNull() & F.col("dropoff").isNotNull()
