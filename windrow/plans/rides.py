@@ -244,7 +244,7 @@ def partition_row_counts(events: DataFrame, n: int = 16) -> DataFrame:
 def sorted_ride_events(events: DataFrame) -> DataFrame:
     """Every event numbered 1..n by (event time, ride_id, END before START); null times first."""
     with_time = events.select(event_time(F.col("is_start")).alias("event_time"), *RIDE_COLUMNS)
-    # Rows that tie on the contract order but differ elsewhere are ordered by
+    # Rows that tie on (event time, ride_id, is_start) but differ elsewhere are ordered by
     # their remaining columns, so the numbering is deterministic.
     rest = [F.col(c) for c in RIDE_COLUMNS if c not in ("ride_id", "is_start")]
     seq = sort_events(with_time, [F.col("event_time"), F.col("ride_id"), F.col("is_start"), *rest], name="seq")
