@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.dates import day_of
 from windrow.functions.geo import CITY, CITY_GRID, Box, Grid, haversine_km, is_origin
-from windrow.operators.ordering import running_aggregate, sort_events, top_n_ranked
+from windrow.operators.ordering import first_per_group, running_aggregate, sort_events, top_n_ranked
 from windrow.operators.partitioning import partition_by_hash, partition_counts, rebalance
 from windrow.operators.relational import global_aggregate
 from windrow.sources.index import document_id
@@ -79,6 +79,21 @@ def popular_places(events: DataFrame, threshold: int = POPULAR_THRESHOLD) -> Dat
     return count_places(ride_event_points(ride_cleansing(events)), threshold)
 
 
+def top_places_per_window(events: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` busiest (cell, START/END) groups of every 15-minute window sliding by 5 minutes.
+
+    The ranking form of popular places: counts per cell and window as in
+    ``popular_places`` without a threshold, then the top ``n`` per window end
+    by count, ties to the smaller cell centre (longitude, then latitude), then
+    END before START.  The per-window top-k is planned as a group limit, so
+    only ``n`` rows per window leave each task before the final ranking.
+    """
+    counts = count_places(ride_event_points(ride_cleansing(events)), threshold=1)
+    order = [F.col("cnt").desc(), F.col("cell_lon"), F.col("cell_lat"), F.col("is_start")]
+    top = first_per_group(counts, ["window_end"], order, n, name="rank")
+    return top.select("window_end", F.col("rank").cast("int"), "cell_lon", "cell_lat", "is_start", "cnt")
+
+
 def place_documents(places: DataFrame) -> DataFrame:
     """Search documents of popular places: all fields strings, ``location`` is "lat,lon"."""
     location = F.format_string("%.4f,%.4f", F.col("cell_lat"), F.col("cell_lon"))
@@ -271,6 +286,10 @@ def popular_places_job(spark: SparkSession, root: str) -> DataFrame:
     return popular_places(rides(spark, root))
 
 
+def top_places_per_window_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_places_per_window(rides(spark, root))
+
+
 def popular_places_to_index_job(spark: SparkSession, root: str) -> DataFrame:
     return place_documents(popular_places(rides(spark, root)))
 
@@ -376,6 +395,18 @@ POPULAR_PLACES_SQL = f"""
     FROM win GROUP BY cell_lon, cell_lat, end_ms, is_start HAVING COUNT(*) >= 20
 """
 
+TOP_PLACES_PER_WINDOW_SQL = f"""
+    WITH pts AS ({_POINTS.format(source="(" + CLEANSED_RIDES_SQL + ")")}),
+    win AS (
+      SELECT cell_lon, cell_lat, is_start, (FLOOR(epoch_ms(event_time) / 300000)::BIGINT + 1 + k) * 300000 AS end_ms
+      FROM pts, (SELECT UNNEST([0, 1, 2]) AS k) ks
+      WHERE cell IS NOT NULL AND event_time IS NOT NULL),
+    counts AS (SELECT cell_lon, cell_lat, is_start, end_ms, COUNT(*) AS cnt FROM win GROUP BY ALL)
+    SELECT to_timestamp(end_ms / 1000) AS window_end, rank::INTEGER AS rank, cell_lon, cell_lat, is_start, cnt FROM (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY end_ms ORDER BY cnt DESC, cell_lon, cell_lat, is_start) AS rank
+      FROM counts) WHERE rank <= 3
+"""
+
 CLEANSED_WIRE_VALUES_SQL = f"""
     SELECT concat_ws(',', ride_id::VARCHAR, CASE WHEN is_start THEN 'START' ELSE 'END' END,
              strftime(CASE WHEN is_start THEN start_time ELSE end_time END AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
