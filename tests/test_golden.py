@@ -311,3 +311,38 @@ def test_both_ordinal_paths_agree(spark, sf0001):
     key = ["word", "line_id", "position", "s"]
     assert sorted(tuple(r) for r in run_plain.select(key).collect()) == \
         sorted(tuple(r) for r in run_sliced.select(key).collect())
+
+
+def _long_single_car(spark, root, copies=6):
+    """One real car's readings repeated later in time with its odometer continuing."""
+    base = spark.read.parquet(f"{root}/car_readings.parquet")
+    top = base.groupBy("car_id").count().orderBy(F.desc("count"), "car_id").first()["car_id"]
+    one = base.where(F.col("car_id") == top)
+    t_span, d_span = one.agg(F.max("time_ms") - F.min("time_ms") + 1000, F.max("distance") + 10).first()
+    parts = [one.select(F.lit(1).cast("long").alias("car_id"), "speed",
+                        (F.col("distance") + k * d_span).alias("distance"),
+                        (F.col("time_ms") + k * t_span).alias("time_ms")) for k in range(copies)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def test_sliced_delta_trigger_equals_the_sequential_scan(spark, sf0001, odd):
+    from windrow.operators import delta_trigger
+
+    hot = _long_single_car(spark, sf0001)
+    cases = [spark.read.parquet(f"{sf0001}/car_readings.parquet"), spark.read.parquet(f"{odd}/car_readings.parquet"),
+             hot, hot.unionByName(spark.read.parquet(f"{sf0001}/car_readings.parquet"))]
+    for df in cases:
+        seq_top = Counter(tuple(r) for r in keyed_scan.top_speed(df, max_rows_per_task=None).collect())
+        seq_ms = Counter(tuple(r) for r in keyed_scan.distance_milestones(df, max_rows_per_task=None).collect())
+        for parts, passes in ((5, 6), (5, 1)):
+            sliced = delta_trigger.top_speed_sliced(df, partitions=parts, max_passes=passes)
+            assert Counter(tuple(r) for r in sliced.collect()) == seq_top
+        ms = delta_trigger.distance_milestones_sliced(df, partitions=5)
+        assert Counter(tuple(r) for r in ms.collect()) == seq_ms
+    # The adaptive entry point takes the sliced path once a car exceeds the bound.
+    adaptive = keyed_scan.top_speed(hot, partitions=4, max_rows_per_task=100)
+    assert Counter(tuple(r) for r in adaptive.collect()) == \
+        Counter(tuple(r) for r in keyed_scan.top_speed(hot, max_rows_per_task=None).collect())

@@ -8,7 +8,8 @@ Rows are hash-partitioned by key and sorted inside each partition by Spark
 (an external sort that spills), then streamed through ``mapInPandas``.  State
 carried across Arrow batches is one anchor plus the rows of the last span
 (a monotonic queue for the trailing maximum), so memory stays bounded however
-many rows a key has.
+many rows a key has.  A car too large for one task (measured first) is
+instead scanned slice by slice in parallel (``delta_trigger``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.operators.ordering import MAX_ROWS_PER_TASK
+
 MILESTONE_SCHEMA = "car_id long, firing_no long, time_ms long, distance double, anchor_distance double"
 TOP_SPEED_SCHEMA = "car_id long, firing_no long, fire_time_ms long, time_ms long, speed int, distance double"
 
@@ -58,13 +61,29 @@ def _milestones(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[p
                   "distance": "float64", "anchor_distance": "float64"})
 
 
-def distance_milestones(df: DataFrame, threshold: float = 50.0, partitions: int | None = None) -> DataFrame:
+def _too_large(df: DataFrame, max_rows_per_task: int | None) -> bool:
+    """True when some car has more rows than one task should scan (measured)."""
+    if max_rows_per_task is None:
+        return False
+    from windrow.operators.ordering import largest_group
+
+    return largest_group(df, ["car_id"]) > max_rows_per_task
+
+
+def distance_milestones(df: DataFrame, threshold: float = 50.0, partitions: int | None = None,
+                        max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
     """Rows where a car's odometer advanced more than ``threshold`` past the anchor.
 
     Input columns: car_id, speed, distance, time_ms.  Per car, rows are taken in
     order of time_ms, distance, then speed with nulls first.  The first row is
     the anchor; a firing row becomes the next anchor.  The difference is signed.
+    When a car has more than ``max_rows_per_task`` rows, the sliced parallel
+    scan of ``windrow.operators.delta_trigger`` is used instead.
     """
+    if _too_large(df, max_rows_per_task):
+        from windrow.operators.delta_trigger import distance_milestones_sliced
+
+        return distance_milestones_sliced(df, threshold, partitions)
     order = [F.col("time_ms"), F.col("distance"), F.col("speed").asc_nulls_first()]
     src = _sorted_by_key(df.select("car_id", "speed", "distance", "time_ms"), "car_id", order, partitions)
     return src.mapInPandas(lambda it: _milestones(it, threshold), MILESTONE_SCHEMA)
@@ -107,7 +126,8 @@ def _top_speed(batches: Iterator[pd.DataFrame], threshold: float, span_ms: int)
 
 
 def top_speed(
-    df: DataFrame, threshold: float = 50.0, span_ms: int = 10_000, partitions: int | None = None
+    df: DataFrame, threshold: float = 50.0, span_ms: int = 10_000, partitions: int | None = None,
+    max_rows_per_task: int | None = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """At each delta-trigger firing, the fastest reading of the trailing span.
 
@@ -115,8 +135,14 @@ def top_speed(
     time_ms, distance, speed.  At a firing at time t the candidates are the rows
     processed so far (the firing row included) with time_ms > t - span; the
     fastest wins, the earliest in processing order on ties.  Firing does not
-    clear the candidates.
+    clear the candidates.  When a car has more than ``max_rows_per_task``
+    rows, the sliced parallel scan of ``windrow.operators.delta_trigger`` is
+    used instead.
     """
+    if _too_large(df.where(F.col("speed").isNotNull()), max_rows_per_task):
+        from windrow.operators.delta_trigger import top_speed_sliced
+
+        return top_speed_sliced(df, threshold, span_ms, partitions)
     order = [F.col("time_ms"), F.col("distance"), F.col("speed")]
     src = df.select("car_id", "speed", "distance", "time_ms").where(F.col("speed").isNotNull())
     src = _sorted_by_key(src, "car_id", order, partitions)
