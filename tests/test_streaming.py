@@ -272,3 +272,16 @@ def test_time_helpers_and_watched_text_folder(spark, scratch):
     batch = spark.createDataFrame([(1, 5_000)], "k int, ms long")
     assert "event_time" in ascending_event_time(batch, "ms").columns
     assert bounded_out_of_order(ascending_event_time(batch, "ms"), "event_time", "1 minute").count() == 1
+
+
+def test_upsert_restart_without_new_input_returns_the_newest_table(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "text_lines")
+    parts = split(lines.toPandas(), ["sent_at", "line_id"], 3)
+    folder = os.path.join(scratch, "in")
+    write_parts(parts, folder)
+    ck, table = os.path.join(scratch, "ck"), os.path.join(scratch, "table")
+    first = swords.merge_word_totals(spark, stream_of(spark, folder, lines), ck, table)
+    again = swords.merge_word_totals(spark, stream_of(spark, folder, lines), ck, table)
+    expect = rows_of_spark(words.word_totals(lines))
+    assert diff(rows_of_spark(first.select("word", "total", "last_sent_at")), expect) is None
+    assert diff(rows_of_spark(again.select("word", "total", "last_sent_at")), expect) is None

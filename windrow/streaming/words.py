@@ -111,19 +111,21 @@ def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, ta
     version plus the batch's totals (a full outer join on word), so a word
     never has two rows.  A replayed batch rebuilds its own version from the
     one before, which makes the merge idempotent across restarts.  Returns the
-    latest version.
+    latest version.  Older versions are kept; removing them is left to the
+    table's owner.
     """
     from windrow.streaming.sinks import run_batches
 
     root = table.rstrip("/")
 
     def latest_before(batch_id: int):
-        for previous in range(batch_id - 1, -1, -1):
-            try:
-                return spark.read.parquet(f"{root}/v={previous}")
-            except Exception:
-                continue
-        return None
+        try:
+            versions = spark.read.parquet(root)
+        except Exception:
+            return None
+        prior = versions.where(F.col("v") < batch_id)
+        newest = prior.agg(F.max("v")).first()[0]
+        return None if newest is None else prior.where(F.col("v") == newest).drop("v")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         words = batch.select("sent_at", F.explode(T.ascii_words(F.col("line"))).alias("word"))
@@ -140,11 +142,5 @@ def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, ta
             )
         merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
-    query = run_batches(lines, checkpoint, merge)
-    last = query.lastProgress["batchId"] if query.lastProgress else 0
-    for version in range(last, -1, -1):
-        try:
-            return spark.read.parquet(f"{root}/v={version}")
-        except Exception:
-            continue
-    raise RuntimeError("no table version was written")
+    run_batches(lines, checkpoint, merge)
+    return latest_snapshot(spark, root)
