@@ -62,3 +62,12 @@ def test_small_side_hint_is_checked_before_broadcast(spark):
 def test_sliding_windows_aggregate_partially(spark, sf001):
     plan = plan_of(rides.popular_places_job(spark, sf001))
     assert "Expand" in plan and plan.count("HashAggregate") >= 2
+
+
+def test_parsers_run_once_per_row(spark, sf001):
+    from windrow.plans import posts, ride_feeds
+
+    tracked = plan_of(posts.tracked_posts_job(spark, sf001))
+    assert tracked.count("from_json(") == 1
+    topic = plan_of(ride_feeds.merge_ride_feeds_job(spark, sf001))
+    assert topic.count("split(value") <= 1
