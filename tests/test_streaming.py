@@ -285,3 +285,36 @@ def test_upsert_restart_without_new_input_returns_the_newest_table(spark, sf0001
     expect = rows_of_spark(words.word_totals(lines))
     assert diff(rows_of_spark(first.select("word", "total", "last_sent_at")), expect) is None
     assert diff(rows_of_spark(again.select("word", "total", "last_sent_at")), expect) is None
+
+
+def test_sliding_count_stream_equals_batch(spark, sf001, scratch):
+    feed = load(spark, sf001, "status_feed")
+    posts = batch_posts.tracked_posts(batch_posts.posts(spark, sf001)).toPandas()
+    pdf = feed.toPandas().merge(posts[["feed_id", "created_at"]], on="feed_id", how="left")
+    pdf["created_at"] = pdf["created_at"].fillna(pd.Timestamp("1970-01-01"))
+    parts = [p.drop(columns="created_at") for p in split(pdf, ["created_at", "feed_id"], 4)]
+    folder = os.path.join(scratch, "in")
+    write_parts(parts, folder)
+    out = sposts.tweets_sliding_count_stream(stream_of(spark, folder, feed))
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    assert diff(rows_of_spark(got), rows_of_spark(batch_posts.tweets_sliding_count_job(spark, sf001))) is None
+
+
+def test_running_sum_stream_equals_batch(spark, sf0001, scratch):
+    from windrow.operators.windows import running_sum
+    from windrow.streaming.totals import running_sum_stream
+
+    rides_df = load(spark, sf0001, "ride_events").where("is_start").select("taxi_id", "ride_id", "start_time",
+                                                                           "passenger_count")
+    pdf = rides_df.toPandas()
+    pdf["passenger_count"] = pdf["passenger_count"].astype("Int32")
+    folder = os.path.join(scratch, "in")
+    write_parts(split(pdf, ["start_time", "ride_id"], 4), folder)
+    out = running_sum_stream(stream_of(spark, folder, rides_df), "taxi_id", ["start_time", "ride_id"],
+                             "passenger_count", "running", keep=["ride_id", "start_time"])
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out")).select("taxi_id", "ride_id", "running")
+    batch = running_sum(rides_df.fillna(0, ["passenger_count"]), ["taxi_id"], ["start_time", "ride_id"],
+                        "passenger_count", name="running").select("taxi_id", "ride_id", "running")
+    assert diff(rows_of_spark(got), rows_of_spark(batch)) is None

@@ -65,3 +65,44 @@ def tweets_count_window_stream(feed: DataFrame, size: int = 5, terms=TRACKED_TER
     tracked = tracked_posts(posts, terms).select("user_name", "created_at", "tweet_id", "feed_id")
     return tracked.groupBy("user_name").applyInPandasWithState(
         _count_window_state(size), COUNT_WINDOW_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+SLIDING_SCHEMA = ("user_name string, post_no long, cnt long, first_created_at timestamp, "
+                  "last_created_at timestamp")
+SLIDING_STATE_SCHEMA = "seen long, recent array<timestamp>"
+
+
+def _sliding_state(size: int, slide: int):
+    def step(key, batches, state):
+        import pandas as pd
+
+        rows = pd.concat(list(batches)).sort_values(["created_at", "tweet_id", "feed_id"], kind="stable")
+        seen, recent = state.get if state.exists else (0, [])
+        recent = list(recent)
+        out = []
+        for created in rows["created_at"].tolist():
+            seen += 1
+            recent.append(created)
+            if len(recent) > size:
+                recent.pop(0)
+            if seen % slide == 0:
+                out.append((key[0], seen, len(recent), recent[0], recent[-1]))
+        state.update((seen, recent))
+        yield pd.DataFrame(out, columns=["user_name", "post_no", "cnt", "first_created_at", "last_created_at"])
+
+    return step
+
+
+def tweets_sliding_count_stream(feed: DataFrame, size: int = 10, slide: int = 5, terms=TRACKED_TERMS) -> DataFrame:
+    """At every ``slide``-th tracked post of a user, the posts among the last ``size``, on a stream.
+
+    State per user is the post count and the creation times of the last
+    ``size`` posts (a ring of bounded length).  Posts must arrive in creation
+    order across micro-batches; within a batch they are sorted first.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    posts, _ = parse_statuses(feed)
+    tracked = tracked_posts(posts, terms).select("user_name", "created_at", "tweet_id", "feed_id")
+    return tracked.groupBy("user_name").applyInPandasWithState(
+        _sliding_state(size, slide), SLIDING_SCHEMA, SLIDING_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
