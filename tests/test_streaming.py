@@ -318,3 +318,19 @@ def test_running_sum_stream_equals_batch(spark, sf0001, scratch):
     batch = running_sum(rides_df.fillna(0, ["passenger_count"]), ["taxi_id"], ["start_time", "ride_id"],
                         "passenger_count", name="running").select("taxi_id", "ride_id", "running")
     assert diff(rows_of_spark(got), rows_of_spark(batch)) is None
+
+
+def test_windowed_word_count_stream_keeps_out_of_order_lines(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "text_lines")
+    pdf = lines.toPandas()
+    # A made-up closing line far in the future, only to close the last windows.
+    closer = pdf.iloc[[0]].copy()
+    closer["sent_at"] = pd.Timestamp("2031-01-01")
+    closer["line"] = "zzzclosing"
+    parts = [p for p in split(pdf, ["line_id"], 5)] + [closer]  # delivery order, not send order
+    folder = os.path.join(scratch, "in")
+    write_parts(parts, folder)
+    out = swords.windowed_word_count_stream(stream_of(spark, folder, lines))
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out")).where("word != 'zzzclosing'")
+    assert diff(rows_of_spark(got), rows_of_spark(words.windowed_word_count(lines))) is None

@@ -144,3 +144,18 @@ def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, ta
 
     run_batches(lines, checkpoint, merge)
     return latest_snapshot(spark, root)
+
+
+def windowed_word_count_stream(lines: DataFrame, size: str = "800 milliseconds",
+                               lateness: str = "5 minutes") -> DataFrame:
+    """Occurrences per word and tumbling window of send time, with the first send time, on a stream.
+
+    The watermark trails the newest send time by ``lateness`` (lines can arrive
+    minutes out of order), so no occurrence is dropped while its window may
+    still change; each window is emitted once, when it closes (append mode).
+    """
+    words = lines.select("sent_at", F.explode(T.ascii_words(F.col("line"))).alias("word")).withWatermark(
+        "sent_at", lateness)
+    out = words.groupBy("word", F.window("sent_at", size).alias("w")).agg(
+        F.min("sent_at").alias("first_sent_at"), F.count(F.lit(1)).alias("cnt"))
+    return out.select("word", F.col("w.start").alias("window_start"), "first_sent_at", "cnt")
