@@ -334,3 +334,14 @@ def test_windowed_word_count_stream_keeps_out_of_order_lines(spark, sf0001, scra
     run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
     got = spark.read.parquet(os.path.join(scratch, "out")).where("word != 'zzzclosing'")
     assert diff(rows_of_spark(got), rows_of_spark(words.windowed_word_count(lines))) is None
+
+
+def test_count_window_word_count_stream_equals_batch(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "text_lines")
+    folder = os.path.join(scratch, "in")
+    write_parts(split(lines.toPandas(), ["sent_at", "line_id"], 4), folder)
+    out = swords.count_window_word_count_stream(stream_of(spark, folder, lines))
+    run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    expect = words.count_window_word_count(lines)
+    assert diff(rows_of_spark(got.select(*expect.columns)), rows_of_spark(expect)) is None

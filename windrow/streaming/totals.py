@@ -40,3 +40,41 @@ def running_sum_stream(df: DataFrame, key: str, order: Sequence[str], value: str
     state_schema = StructType([StructField("total", total_type)])
     return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
                                                   GroupStateTimeout.NoTimeout)
+
+
+def count_window_stream(df: DataFrame, key: str, order: Sequence[str], time_col: str, size: int) -> DataFrame:
+    """One row per ``size`` rows of a key in ``order``: key, window_no, first and last time, cnt.
+
+    State per key is the number of windows emitted, the rows of the open
+    window and its first time, so it stays constant in size; a partial window
+    is never emitted.  Rows must arrive in ``order`` across micro-batches.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from pyspark.sql.types import TimestampType
+
+    key_field = df.schema[key]
+    out_schema = StructType([key_field, StructField("window_no", LongType()),
+                             StructField(f"first_{time_col}", TimestampType()),
+                             StructField(f"last_{time_col}", TimestampType()), StructField("cnt", LongType())])
+    state_schema = StructType([StructField("done", LongType()), StructField("pending", LongType()),
+                               StructField("first_at", TimestampType())])
+
+    def step(group_key, batches, state):
+        import pandas as pd
+
+        rows = pd.concat(list(batches)).sort_values(list(order), kind="stable")
+        done, pending, first_at = state.get if state.exists else (0, 0, None)
+        out = []
+        for t in rows[time_col].tolist():
+            if pending == 0:
+                first_at = t
+            pending += 1
+            if pending == size:
+                done += 1
+                out.append((group_key[0], done, first_at, t, size))
+                pending, first_at = 0, None
+        state.update((int(done), int(pending), first_at))
+        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
+                                                  GroupStateTimeout.NoTimeout)

@@ -159,3 +159,13 @@ def windowed_word_count_stream(lines: DataFrame, size: str = "800 milliseconds",
     out = words.groupBy("word", F.window("sent_at", size).alias("w")).agg(
         F.min("sent_at").alias("first_sent_at"), F.count(F.lit(1)).alias("cnt"))
     return out.select("word", F.col("w.start").alias("window_start"), "first_sent_at", "cnt")
+
+
+def count_window_word_count_stream(lines: DataFrame, size: int = 50) -> DataFrame:
+    """One row per ``size`` occurrences of a word in send order, on a stream of lines in send order."""
+    from windrow.streaming.totals import count_window_stream
+
+    toks = lines.select("line_id", "sent_at", F.posexplode(T.ascii_words(F.col("line"))).alias("position", "word"))
+    out = count_window_stream(toks, "word", ["sent_at", "line_id", "position"], "sent_at", size)
+    return out.withColumn("elapsed_ms", F.floor(
+        (F.unix_micros("last_sent_at") - F.unix_micros("first_sent_at")) / F.lit(1000)).cast("long"))
