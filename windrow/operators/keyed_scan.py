@@ -22,7 +22,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.ordering import MAX_ROWS_PER_TASK
+# Rows of one car scanned sequentially in one task (about two to three minutes
+# of scanning); the sorted scan streams with bounded memory, so only time limits it.
+MAX_ROWS_PER_TASK = 20_000_000
 
 MILESTONE_SCHEMA = "car_id long, firing_no long, time_ms long, distance double, anchor_distance double"
 TOP_SPEED_SCHEMA = "car_id long, firing_no long, fire_time_ms long, time_ms long, speed int, distance double"
