@@ -23,6 +23,11 @@ RIDE_COLUMNS = [
     "ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat",
     "end_lon", "end_lat", "passenger_count", "taxi_id", "driver_id",
 ]
+# Typed ride events as stored in tables and files (DDL).
+RIDE_EVENT_SCHEMA = (
+    "ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, start_lon double, "
+    "start_lat double, end_lon double, end_lat double, passenger_count int, taxi_id bigint, driver_id bigint"
+)
 WIRE_COLUMNS = [
     "ride_id", "kind", "event_time", "other_time", "start_lon", "start_lat",
     "end_lon", "end_lat", "passenger_count",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.plans.rides import POPULAR_THRESHOLD, count_places, ride_cleansing, ride_event_points
-from windrow.sources.rides import wire_to_events
+from windrow.sources.rides import RIDE_EVENT_SCHEMA, wire_to_events
 
 
 def popular_places_stream(events: DataFrame, delay: str = "60 seconds", threshold: int = POPULAR_THRESHOLD,
@@ -31,7 +31,8 @@ def popular_places_from_topic_stream(records: DataFrame, delay: str = "60 second
     return popular_places_stream(events, delay, threshold, cleanse=False)
 
 
-def ride_event_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ride_event_stream(spark: SparkSession, folder: str, schema: str = RIDE_EVENT_SCHEMA,
+                      max_files_per_trigger: int = 1) -> DataFrame:
     """Typed ride events from Parquet files arriving in ``folder``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
