@@ -23,7 +23,7 @@ from windrow.tables import load
 EDITS = 2
 #: Shorter lines repeat by nature, such as list items and single words.
 LEAST_CHARS = 24
-LETTERS = "etaoinsrhdluc"
+LETTERS = "abcdefghijklmnopqrstuvwxyzETAOINSéèäöüñ0123456789"
 
 
 def segment_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
@@ -41,9 +41,10 @@ def segment_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
     return F.array(*keys)
 
 
-def letter_counts(line: Column) -> Column:
-    """How often a line holds each of some common letters; an edit changes two of the counts at most, by one."""
-    return F.array(*[F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS])
+def letter_parity(line: Column) -> Column:
+    """One bit per letter: whether a line holds it an odd number of times.  An edit flips two of the bits at most."""
+    odd = [(F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))) % 2 for letter in LETTERS]
+    return reduce(lambda x, y: x + y, [F.shiftleft(bit.cast("long"), k) for k, bit in enumerate(odd)])
 
 
 def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -65,11 +66,11 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int =
 
     def texts(nodes: DataFrame) -> DataFrame:
         return lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")).select(
-            "node", F.struct(F.length("line").alias("length"), letter_counts(F.col("line")).alias("letters"), "line").alias("traits"))
+            "node", F.struct(F.length("line").alias("length"), letter_parity(F.col("line")).alias("odd_letters"), "line").alias("traits"))
 
     def within_edits(a: Column, b: Column) -> Column:
-        apart = reduce(lambda x, y: x + y, [F.abs(F.get(a["letters"], F.lit(k)) - F.get(b["letters"], F.lit(k))) for k in range(len(LETTERS))])
-        return (F.abs(a["length"] - b["length"]) <= edits) & (apart <= 2 * edits) & (F.levenshtein(a["line"], b["line"], edits) >= 0)
+        flipped = F.bit_count(a["odd_letters"].bitwiseXOR(b["odd_letters"]))
+        return (F.abs(a["length"] - b["length"]) <= edits) & (flipped <= 2 * edits) & (F.levenshtein(a["line"], b["line"], edits) >= 0)
 
     roots = linked_groups(members, texts, within_edits)
     grouped = places.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
