@@ -35,10 +35,10 @@ def test_jvm_split_edge_lines(spark):
 
 
 def test_word_count_small(spark):
-    df = spark.createDataFrame([(1, "hello world hello"), (2, "car tree"), (3, "data hello"), (4, "   ")],
+    df = spark.createDataFrame([(1, "Plum pear plum"), (2, "fig ΟΔΟΣ"), (3, "İ pLum"), (4, "   ")],
                                "line_id long, line string")
     got = {r["word"]: r["cnt"] for r in words.word_count(df).collect()}
-    assert got == {"hello": 3, "world": 1, "car": 1, "tree": 1, "data": 1}
+    assert got == {"plum": 3, "pear": 1, "fig": 1, "οδοσ": 1, "i": 1}
 
 
 def test_hashtags_and_tracking(spark):
@@ -346,3 +346,27 @@ def test_sliced_delta_trigger_equals_the_sequential_scan(spark, sf0001, odd):
     adaptive = keyed_scan.top_speed(hot, partitions=4, max_rows_per_task=100)
     assert Counter(tuple(r) for r in adaptive.collect()) == \
         Counter(tuple(r) for r in keyed_scan.top_speed(hot, max_rows_per_task=None).collect())
+
+
+def test_status_with_text_behind_it_is_set_aside(spark):
+    from windrow.sources.statuses import parse_statuses
+
+    # Made-up posts; only the first payload is one JSON object.
+    post = '{"id":1,"created_at":"Mon Jan 05 10:00:00 +0000 2015","text":"t","user":{"id":1,"screen_name":"n"}}'
+    feed = spark.createDataFrame([(1, post), (2, post + " tail"), (3, post + post), (4, f"[{post}]")], "feed_id long, payload string")
+    posts, aside = parse_statuses(feed.selectExpr("feed_id", "current_timestamp() AS received_at", "payload"))
+    assert [r["feed_id"] for r in posts.collect()] == [1]
+    assert sorted(r["feed_id"] for r in aside.collect()) == [2, 3, 4]
+
+
+def test_ride_without_end_time_keeps_its_fields(spark, odd):
+    from windrow.sources.rides import read_ride_files, to_wire_line
+    from windrow.session import scratch_path
+    from windrow.tables import load
+
+    rides, folder = load(spark, odd, "ride_events"), scratch_path(spark, "wire")
+    lines = rides.select(to_wire_line(rides).alias("value"))
+    assert lines.where("size(split(value, ',', -1)) <> 9").count() == 0
+    lines.write.text(folder)
+    events, rejected = read_ride_files(spark, folder)
+    assert (events.count(), rejected.count()) == (rides.count(), 0)

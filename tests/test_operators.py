@@ -93,7 +93,7 @@ def test_row_functions(spark, left):
 
 
 def test_partition_function_and_broadcast_set(spark, left):
-    tagged = U.map_partitions(left.repartition(2), lambda i, pdf: pdf.assign(p=i), "k int, v string, p int")
+    tagged = U.map_partitions(left.repartition(2), lambda i, frames: (pdf.assign(p=i) for pdf in frames), "k int, v string, p int")
     assert tagged.count() == 4 and set(r["p"] for r in tagged.collect()) <= {0, 1}
     side = spark.createDataFrame([("a",), ("b",)], "s string")
     out = U.with_broadcast_set(left, side, "s", "known").select("v", F.array_contains("known", F.col("v")).alias("hit"))
@@ -110,3 +110,11 @@ def test_ordering_helpers(spark):
     assert sorted((r["k"], r["rank"], r["v"]) for r in top.collect()) == [("a", 1, 3), ("a", 2, 2), ("b", 1, 5)]
     assert [r["rank"] for r in top_n_ranked(df, 3, ["v"]).orderBy("rank").collect()] == [1, 2, 3]
     assert sort_group(df, ["k"], ["v"]).count() == 4
+
+
+def test_partition_function_is_called_once_per_partition(spark):
+    def count_calls(index, frames):
+        yield pd.DataFrame({"index": [index], "n": [sum(len(frame) for frame in frames)]})
+
+    found = U.map_partitions(spark.range(50_000).repartition(2), count_calls, "index int, n long").collect()
+    assert sorted(row["index"] for row in found) == [0, 1] and sum(row["n"] for row in found) == 50_000

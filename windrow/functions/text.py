@@ -39,7 +39,7 @@ def ascii_words(line: Column) -> Column:
 
 def whitespace_words(line: Column) -> Column:
     """Array of lower-cased tokens split on runs of Unicode white space."""
-    return _non_empty(F.split(F.lower(line), UNICODE_SPACE_CLASS + "+", -1))
+    return _non_empty(F.split(F.lower(F.translate(line, "Σİ", "σi")), UNICODE_SPACE_CLASS + "+", -1))
 
 
 def jvm_whitespace_tokens(line: Column) -> Column:

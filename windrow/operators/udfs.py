@@ -58,14 +58,12 @@ def flat_map_rows(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: str
 
 
 def map_partitions(
-    df: DataFrame, fn: Callable[[int, pd.DataFrame], pd.DataFrame], schema: str
+    df: DataFrame, fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str
 ) -> DataFrame:
-    """Apply ``fn(partition_index, batch)`` to every Arrow batch of every partition."""
+    """Call ``fn(partition_index, batches)`` once per partition, with its rows as a stream of frames."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = TaskContext.get().partitionId()
-        for pdf in batches:
-            yield fn(index, pdf)
+        yield from fn(TaskContext.get().partitionId(), batches)
 
     return df.mapInPandas(run, schema)
 

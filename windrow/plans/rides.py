@@ -409,7 +409,7 @@ TOP_PLACES_PER_WINDOW_SQL = f"""
 
 CLEANSED_WIRE_VALUES_SQL = f"""
     SELECT concat_ws(',', ride_id::VARCHAR, CASE WHEN is_start THEN 'START' ELSE 'END' END,
-             strftime(CASE WHEN is_start THEN start_time ELSE end_time END AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
+             COALESCE(strftime(CASE WHEN is_start THEN start_time ELSE end_time END AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), ''),
              CASE WHEN is_start THEN '1970-01-01 00:00:00'
                   ELSE strftime(start_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') END,
              printf('%.6f', start_lon), printf('%.6f', start_lat), printf('%.6f', end_lon), printf('%.6f', end_lat),

@@ -13,7 +13,7 @@ Tokenizers (see ``windrow.functions.text``):
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,14 +137,15 @@ def number_lines(df: DataFrame) -> DataFrame:
 PARTITION_TAG_SCHEMA = "partition int, line_id long, n_chars int, n_words int"
 
 
-def _tag_partition(index: int, pdf: pd.DataFrame) -> pd.DataFrame:
-    text = pdf["line"].fillna("")
-    return pd.DataFrame({
-        "partition": index,
-        "line_id": pdf["line_id"].astype("int64"),
-        "n_chars": text.str.len().astype("int32"),
-        "n_words": text.str.split().str.len().fillna(0).astype("int32"),
-    })
+def _tag_partition(index: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in frames:
+        text = pdf["line"].fillna("")
+        yield pd.DataFrame({
+            "partition": index,
+            "line_id": pdf["line_id"].astype("int64"),
+            "n_chars": text.str.len().astype("int32"),
+            "n_words": text.str.split().str.len().fillna(0).astype("int32"),
+        })
 
 
 def partition_function_tags(df: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def event_time(is_start: Column | str = "is_start", start: str = "start_time", e
 
 
 def to_wire_line(df: DataFrame) -> Column:
-    """The wire-format line of each typed ride event row."""
+    """The wire-format line of each typed ride event row; a missing time is an empty field."""
     start = F.col("is_start")
     ev = format_utc_seconds(event_time(start))
     other = F.when(start, F.lit(PLACEHOLDER_TIME)).otherwise(format_utc_seconds(F.col("start_time")))
@@ -51,8 +51,8 @@ def to_wire_line(df: DataFrame) -> Column:
         ",",
         F.col("ride_id").cast("string"),
         F.when(start, F.lit("START")).otherwise(F.lit("END")),
-        ev,
-        other,
+        F.coalesce(ev, F.lit("")),
+        F.coalesce(other, F.lit("")),
         *coords,
         F.coalesce(F.col("passenger_count").cast("string"), F.lit("")),
     )
@@ -63,8 +63,8 @@ def parse_wire_fields(line: Column) -> Column:
     return parse_wire_parts(F.split(line, ",", -1))
 
 
-def parse_wire_parts(parts: Column) -> Column:
-    """``parse_wire_fields`` over a line already split at commas."""
+def parse_wire_parts(parts: Column, empty_times: bool = False) -> Column:
+    """``parse_wire_fields`` over a line already split at commas; ``empty_times`` accepts empty time fields."""
 
     def part(i: int) -> Column:
         return F.trim(F.get(parts, i))
@@ -89,8 +89,8 @@ def parse_wire_parts(parts: Column) -> Column:
         (F.size(parts) == F.lit(9))
         & fields["ride_id"].isNotNull()
         & kind.isin("START", "END")
-        & fields["event_time"].isNotNull()
-        & fields["other_time"].isNotNull()
+        & (fields["event_time"].isNotNull() | (F.lit(empty_times) & (part(2) == "")))
+        & (fields["other_time"].isNotNull() | (F.lit(empty_times) & (part(3) == "")))
         & fields["start_lon"].isNotNull()
         & fields["start_lat"].isNotNull()
         & fields["end_lon"].isNotNull()
@@ -100,14 +100,14 @@ def parse_wire_parts(parts: Column) -> Column:
     return F.struct(*[c.alias(n) for n, c in fields.items()], F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def wire_to_events(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def wire_to_events(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = (), empty_times: bool = False) -> DataFrame:
     """Parsed wire lines as ride events with ``event_time``; unparseable lines are dropped.
 
     Output: ``keep`` columns, ride_id, is_start, event_time, start_time,
     end_time, the four coordinates and passenger_count.
     """
     split = with_value(lines, F.split(F.col(line_col), ",", -1), "_parts", keep=keep)
-    p = with_value(split, parse_wire_parts(F.col("_parts")), "_w", keep=keep).where(F.col("_w.ok"))
+    p = with_value(split, parse_wire_parts(F.col("_parts"), empty_times), "_w", keep=keep).where(F.col("_w.ok"))
     is_start = F.col("_w.kind") == F.lit("START")
     placeholder = F.to_timestamp(F.lit(PLACEHOLDER_TIME))
     other = F.when(F.col("_w.other_time") == placeholder, F.lit(None)).otherwise(F.col("_w.other_time"))
@@ -130,9 +130,9 @@ def read_ride_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """
     lines = spark.read.text(path)
     split = with_value(lines, F.split(F.col("value"), ",", -1), "_parts", keep=["value"])
-    parsed = with_value(split, parse_wire_parts(F.col("_parts")), "_w", keep=["value"])
+    parsed = with_value(split, parse_wire_parts(F.col("_parts"), True), "_w", keep=["value"])
     rejected = parsed.where(~F.col("_w.ok")).select(F.col("value").alias("line"))
-    events = wire_to_events(lines).drop("event_time")
+    events = wire_to_events(lines, empty_times=True).drop("event_time")
     return events, rejected
 
 

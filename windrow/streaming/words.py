@@ -114,6 +114,8 @@ def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, ta
     latest version.  Older versions are kept; removing them is left to the
     table's owner.
     """
+    from pyspark.errors import AnalysisException
+
     from windrow.streaming.sinks import run_batches
 
     root = table.rstrip("/")
@@ -121,8 +123,10 @@ def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, ta
     def latest_before(batch_id: int):
         try:
             versions = spark.read.parquet(root)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
         prior = versions.where(F.col("v") < batch_id)
         newest = prior.agg(F.max("v")).first()[0]
         return None if newest is None else prior.where(F.col("v") == newest).drop("v")
