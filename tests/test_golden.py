@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from windrow.functions import text as T
-from windrow.operators import keyed_scan
+from windrow.operators import delta_trigger
 from windrow.operators.ordering import ordinals, running_aggregate, zip_with_index
 from windrow.operators.relational import agg_carrying, global_aggregate, max_by_row
 from windrow.operators.windows import count_windows, running_sum
@@ -98,22 +98,21 @@ def test_running_sum_and_count_windows(spark):
 
 
 def test_ordinals_spread_a_hot_key_and_stay_dense(spark):
-    rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", 1, 1), ("cold", 1, 1), (None, 0, 5)]
+    rows = [("hot", i % 97 * 10_000, i) for i in range(3000)] + [("cold", 1, 1), ("cold", 1, 1), (None, 0, 5)]
     df = spark.createDataFrame(rows, "k string, t int, id int")
-    numbered = ordinals(df, ["t", "id"], ["k"], name="rn", partitions=8, max_rows_per_task=0)
+    numbered = ordinals(df, ["t", "id"], ["k"], name="rn")
     hot = numbered.where("k = 'hot'").orderBy("t", "id").select("rn").collect()
     assert [r["rn"] for r in hot] == list(range(1, 3001))
     assert sorted(r["rn"] for r in numbered.where("k = 'cold'").collect()) == [1, 2]
     assert numbered.where(F.col("k").isNull()).first()["rn"] == 1
-    mx = running_aggregate(df.where("k = 'hot'"), ["id"], value="t", op="max", name="m", inclusive=False,
-                           partitions=8, max_rows_per_task=0)
+    mx = running_aggregate(df.where("k = 'hot'"), ["id"], value="t", op="max", name="m", inclusive=False)
     got = {r["id"]: r["m"] for r in mx.collect()}
-    assert got[0] is None and got[1] == 0 and got[100] == 96
+    assert got[0] is None and got[1] == 0 and got[100] == 960_000
 
 
 def test_zip_with_index_is_dense(spark):
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") % 13).alias("v"))
-    ids = sorted(r["idx"] for r in zip_with_index(df).collect())
+    ids = sorted(r["idx"] for r in zip_with_index(df, ["v"]).collect())
     assert ids == list(range(1000))
 
 
@@ -125,9 +124,9 @@ TOP_SPEED_CASE = [  # time_ms, speed, distance
 def test_top_speed_golden(spark):
     df = spark.createDataFrame([(7, s, d, t) for t, s, d in TOP_SPEED_CASE] + [(8, None, 0.0, 0)],
                                "car_id long, speed int, distance double, time_ms long")
-    got = [tuple(r) for r in keyed_scan.top_speed(df).orderBy("car_id", "firing_no").collect()]
+    got = [tuple(r) for r in delta_trigger.top_speed(df).orderBy("car_id", "firing_no").collect()]
     assert got == [(7, 1, 6000, 2000, 90, 30.0), (7, 2, 12000, 6000, 70, 51.0)]
-    ms = [tuple(r) for r in keyed_scan.distance_milestones(df).orderBy("car_id", "firing_no").collect()]
+    ms = [tuple(r) for r in delta_trigger.distance_milestones(df).orderBy("car_id", "firing_no").collect()]
     assert ms == [(7, 1, 6000, 51.0, 0.0), (7, 2, 12000, 102.0, 51.0)]
 
 
@@ -155,7 +154,7 @@ def test_top_speed_matches_a_plain_loop(spark, sf0001, odd):
     for root in (sf0001, odd):
         df = spark.read.parquet(f"{root}/car_readings.parquet")
         rows = [tuple(r) for r in df.select("car_id", "speed", "distance", "time_ms").collect()]
-        got = sorted(tuple(r) for r in keyed_scan.top_speed(df).collect())
+        got = sorted(tuple(r) for r in delta_trigger.top_speed(df).collect())
         assert got == _brute_top_speed(rows)
 
 
@@ -254,7 +253,7 @@ def test_distance_milestones_match_a_plain_loop(spark, sf0001, odd):
     for root in (sf0001, odd):
         df = spark.read.parquet(f"{root}/car_readings.parquet")
         rows = [tuple(r) for r in df.select("car_id", "speed", "distance", "time_ms").collect()]
-        got = sorted(tuple(r) for r in keyed_scan.distance_milestones(df).collect())
+        got = sorted(tuple(r) for r in delta_trigger.distance_milestones(df).collect())
         assert got == _brute_milestones(rows)
 
 
@@ -272,21 +271,18 @@ def test_trailing_max_across_chunk_edges(spark):
     assert got == expect
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
-    from windrow.operators.ordering import range_slices
+def test_a_key_with_a_third_of_the_rows_is_spread_over_slices(spark):
+    from windrow.operators.ordering import slices_of
 
     n = 60_000
     df = spark.range(n).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("k"),
-        ((F.col("id") * 7919) % n).alias("t"),
+        F.timestamp_seconds((F.col("id") * 7919) % n).alias("t"),
     )
-    sizes = [r["count"] for r in range_slices(df, ["t"], ["k"], partitions=12).groupBy("_wr_pid").count().collect()]
-    # Without the split the hot key alone would be a third of the rows in one slice.
-    assert max(sizes) < 2.0 * n / 12
-    hot_slices = range_slices(df, ["t"], ["k"], partitions=12).where("k = 'hot'").select("_wr_pid").distinct()
-    assert hot_slices.count() >= 3
-    numbered = ordinals(df, ["t"], ["k"], name="rn", partitions=12, max_rows_per_task=0).where("k = 'hot'")
-    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, n // 3 + 1))
+    hot = df.where("k = 'hot'")
+    assert hot.groupBy(slices_of(df, F.col("t"))).count().agg(F.max("count")).first()[0] <= 60
+    numbered = ordinals(df, ["t"], ["k"], name="rn").where("k = 'hot'").orderBy("t")
+    assert [r["rn"] for r in numbered.collect()] == list(range(1, n // 3 + 1))
 
 
 def test_whole_row_max_breaks_ties_on_time(spark):
@@ -297,20 +293,16 @@ def test_whole_row_max_breaks_ties_on_time(spark):
     assert got == {"a": "early"}
 
 
-def test_both_ordinal_paths_agree(spark, sf0001):
+def test_running_values_equal_a_plain_window(spark, sf0001, odd):
+    from pyspark.sql import Window
     from windrow.plans.words import ORDER, tokens
 
-    toks = tokens(spark.read.parquet(f"{sf0001}/text_lines.parquet"), T.ascii_words, keep=("line_id", "sent_at"))
-    plain = ordinals(toks, ORDER, ["word"], name="rn")
-    sliced = ordinals(toks, ORDER, ["word"], name="rn", partitions=7, max_rows_per_task=0)
-    cols = ["word", "rn", "sent_at", "line_id"]
-    assert sorted(tuple(r) for r in plain.select(cols).collect()) == sorted(tuple(r) for r in sliced.select(cols).collect())
-    run_plain = running_aggregate(toks, ORDER, ["word"], value="position", op="sum", name="s")
-    run_sliced = running_aggregate(toks, ORDER, ["word"], value="position", op="sum", name="s", partitions=5,
-                                   max_rows_per_task=0)
-    key = ["word", "line_id", "position", "s"]
-    assert sorted(tuple(r) for r in run_plain.select(key).collect()) == \
-        sorted(tuple(r) for r in run_sliced.select(key).collect())
+    plain = Window.partitionBy("word").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    for root in (sf0001, odd):
+        toks = tokens(spark.read.parquet(f"{root}/text_lines.parquet"), T.ascii_words, keep=("line_id", "sent_at")).distinct()
+        got = running_aggregate(ordinals(toks, ORDER, ["word"]), ORDER, ["word"], value="position", op="sum", name="s")
+        expected = toks.select("*", F.count(F.lit(1)).over(plain).alias("rn"), F.sum("position").over(plain).alias("s"))
+        assert got.select(expected.columns).exceptAll(expected).isEmpty() and got.count() == expected.count()
 
 
 def _long_single_car(spark, root, copies=6):
@@ -328,24 +320,27 @@ def _long_single_car(spark, root, copies=6):
     return out
 
 
-def test_sliced_delta_trigger_equals_the_sequential_scan(spark, sf0001, odd):
-    from windrow.operators import delta_trigger
+def _brute_milestones(rows, threshold=50.0):
+    out, car, anchor, fired = [], None, None, 0
+    for each, t, d, _ in sorted((r[0], r[3], r[2], -1 if r[1] is None else r[1]) for r in rows):
+        if each != car:
+            car, anchor, fired = each, d, 0
+        elif d - anchor > threshold:
+            fired += 1
+            out.append((car, fired, t, d, anchor))
+            anchor = d
+    return sorted(out)
+
 
+def test_delta_trigger_is_exact_over_any_slices(spark, sf0001):
     hot = _long_single_car(spark, sf0001)
-    cases = [spark.read.parquet(f"{sf0001}/car_readings.parquet"), spark.read.parquet(f"{odd}/car_readings.parquet"),
-             hot, hot.unionByName(spark.read.parquet(f"{sf0001}/car_readings.parquet"))]
-    for df in cases:
-        seq_top = Counter(tuple(r) for r in keyed_scan.top_speed(df, max_rows_per_task=None).collect())
-        seq_ms = Counter(tuple(r) for r in keyed_scan.distance_milestones(df, max_rows_per_task=None).collect())
-        for parts, passes in ((5, 6), (5, 1)):
-            sliced = delta_trigger.top_speed_sliced(df, partitions=parts, max_passes=passes)
-            assert Counter(tuple(r) for r in sliced.collect()) == seq_top
-        ms = delta_trigger.distance_milestones_sliced(df, partitions=5)
-        assert Counter(tuple(r) for r in ms.collect()) == seq_ms
-    # The adaptive entry point takes the sliced path once a car exceeds the bound.
-    adaptive = keyed_scan.top_speed(hot, partitions=4, max_rows_per_task=100)
-    assert Counter(tuple(r) for r in adaptive.collect()) == \
-        Counter(tuple(r) for r in keyed_scan.top_speed(hot, max_rows_per_task=None).collect())
+    # Two odometers under one id, taken in turn, keep chains from meeting again.
+    turns = spark.range(1200).selectExpr("3L car_id", "cast(id % 90 as int) speed", "id * 7.0D + (id % 2) * 1000 distance", "id * 1000 time_ms")
+    for df in (hot.unionByName(spark.read.parquet(f"{sf0001}/car_readings.parquet")), turns):
+        rows = [tuple(r) for r in df.select("car_id", "speed", "distance", "time_ms").collect()]
+        for slices in (1, 13):
+            assert sorted(tuple(r) for r in delta_trigger.distance_milestones(df, slices=slices).collect()) == _brute_milestones(rows)
+        assert sorted(tuple(r) for r in delta_trigger.top_speed(df, slices=13).collect()) == _brute_top_speed(rows)
 
 
 def test_status_with_text_behind_it_is_set_aside(spark):
@@ -370,3 +365,19 @@ def test_ride_without_end_time_keeps_its_fields(spark, odd):
     lines.write.text(folder)
     events, rejected = read_ride_files(spark, folder)
     assert (events.count(), rejected.count()) == (rides.count(), 0)
+
+
+def test_published_rides_give_the_same_popular_places(spark, sf0001):
+    from windrow.plans.ride_feeds import RIDES_TOPIC, popular_places_from_topic
+    from windrow.session import scratch_path
+    from windrow.sources.topic import read_topic, read_topic_stream, write_topic
+
+    target = "files:" + scratch_path(spark, "topics")
+    events = spark.read.parquet(f"{sf0001}/ride_events.parquet")
+    in_time = rides.ride_cleansing(events).orderBy(F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time")))
+    write_topic(rides.cleansed_wire_values(in_time.coalesce(1)), target, "rides")
+    back = read_topic(spark, target, "rides")
+    assert read_topic_stream(spark, target, "rides").schema == back.schema
+    got = popular_places_from_topic(back.withColumn("topic", F.lit(RIDES_TOPIC)), threshold=2)
+    expected = rides.popular_places(events, threshold=2)
+    assert got.count() > 0 and got.select(expected.columns).exceptAll(expected).isEmpty() and got.count() == expected.count()

@@ -26,9 +26,6 @@ def test_sequence_includes_both_ends(spark):
 
 def test_joins(spark, left, right):
     assert R.join_inner(left, right, ["k"], ["k"]).count() == 4
-    assert R.join_with_tiny(left, right, ["k"], ["k"], max_rows=10).count() == 4
-    assert R.join_with_tiny(left, right, ["k"], ["k"], max_rows=1).count() == 4
-    assert R.join_with_huge(left, right, ["k"], ["k"], max_rows=1).count() == 4
     pairs = R.join_using(left, right, ["k"], ["k"], lambda l, r: [l["v"], (r["w"] * 2).alias("w2")])
     assert sorted(tuple(x) for x in pairs.collect()) == [("b", 40), ("b", 42), ("b2", 40), ("b2", 42)]
     proj = R.join_project(left, right, ["k"], ["k"], first=["v"], second=["w"])
@@ -37,14 +34,6 @@ def test_joins(spark, left, right):
     assert sorted(r["v"] for r in R.semi_join(left, right, ["k"], ["k"]).collect()) == ["b", "b2"]
 
 
-def test_cross_forms_need_a_bounded_side(spark, left, right):
-    assert R.cross_with_tiny(left, right, max_rows=3).count() == 12
-    assert R.cross_with_huge(right, left, max_rows=3).count() == 12
-    assert R.cross_using(left, right, lambda l, r: [l["v"], r["w"]], max_rows=3).columns == ["v", "w"]
-    with pytest.raises(ValueError):
-        R.cross_with_tiny(left, right, max_rows=2)
-
-
 def test_co_group_and_its_pandas_form(spark, left, right):
     grouped = R.co_group(left, right, ["k"], [F.count(F.lit(1)).alias("n_left")], [F.sum("w").alias("sum_w")],
                          left_defaults={"n_left": F.lit(0)})
@@ -92,14 +81,9 @@ def test_row_functions(spark, left):
     assert sorted(tuple(r) for r in rows.where("k = 2").collect()) == [(2, 0, "b"), (2, 0, "b"), (2, 1, "2")]
 
 
-def test_partition_function_and_broadcast_set(spark, left):
+def test_partition_function(spark, left):
     tagged = U.map_partitions(left.repartition(2), lambda i, frames: (pdf.assign(p=i) for pdf in frames), "k int, v string, p int")
     assert tagged.count() == 4 and set(r["p"] for r in tagged.collect()) <= {0, 1}
-    side = spark.createDataFrame([("a",), ("b",)], "s string")
-    out = U.with_broadcast_set(left, side, "s", "known").select("v", F.array_contains("known", F.col("v")).alias("hit"))
-    assert sorted(r["v"] for r in out.where("hit").collect()) == ["a", "b"]
-    with pytest.raises(ValueError):
-        U.with_broadcast_set(left, side, "s", "known", max_rows=1)
 
 
 def test_ordering_helpers(spark):

@@ -48,17 +48,6 @@ def test_top_k_and_group_limit(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(top_n_ranked(df, 5, ["id"]))
 
 
-def test_small_side_hint_is_checked_before_broadcast(spark):
-    big = spark.range(1000).select(F.col("id").alias("k"))
-    small = spark.range(10).select(F.col("id").alias("k2"))
-    assert "BroadcastHashJoin" in plan_of(R.join_with_tiny(big, small, ["k"], ["k2"], max_rows=100))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_of(R.join_with_tiny(big, small, ["k"], ["k2"], max_rows=5))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_sliding_windows_aggregate_partially(spark, sf001):
     plan = plan_of(rides.popular_places_job(spark, sf001))
     assert "Expand" in plan and plan.count("HashAggregate") >= 2

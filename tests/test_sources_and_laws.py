@@ -91,7 +91,7 @@ def test_topic_files_round_trip(spark, sf0001, scratch):
     target = "files:" + os.path.join(scratch, "broker")
     write_topic(values, target, "rides-cleansed")
     back = read_topic(spark, target, "rides-cleansed")
-    assert back.where(F.col("key").isNotNull()).count() == 0
+    assert back.columns == ["topic", "kafka_partition", "msg_offset", "published_at", "value"]
     assert diff(rows_of_spark(back.select("value")), rows_of_spark(values)) is None
 
 

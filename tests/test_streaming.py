@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
-from windrow.operators import keyed_scan
+from windrow.operators import delta_trigger
 from windrow.plans import posts as batch_posts
 from windrow.plans import rides, words
 from windrow.streaming import cars as scars
@@ -101,7 +101,7 @@ def test_top_speed_stream_equals_batch(spark, sf0001, scratch):
     out = scars.top_speed_stream(stream_of(spark, folder, readings))
     run_until_caught_up(out, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
     got = spark.read.parquet(os.path.join(scratch, "out"))
-    assert diff(rows_of_spark(got), rows_of_spark(keyed_scan.top_speed(readings))) is None
+    assert diff(rows_of_spark(got), rows_of_spark(delta_trigger.top_speed(readings))) is None
 
 
 def test_final_counts_upsert_and_per_batch(spark, sf0001, scratch):

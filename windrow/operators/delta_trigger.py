@@ -1,204 +1,135 @@
-"""Delta trigger for cars too large for one task: slices scanned in parallel.
-
-The firing chain is sequential (each anchor is the previous firing), but the
-state carried from one stretch of rows to the next is a single number, the
-anchor distance.  Rows are range-partitioned on (car, processing order), so a
-large car spans several consecutive slices.  Every slice is scanned in
-parallel starting from a believed entry anchor (at first: its own first row),
-and each slice reports the anchor it ends with.  The next pass starts each
-continuing slice from the exit anchor of the slice before it.  Once a pass
-leaves every entry anchor unchanged, all slices were scanned from their true
-state and the result is exact.  Chains started from different anchors
-re-synchronise after a few firings on real odometers, so this takes two or
-three passes; cars whose slices do not settle within ``max_passes`` are
-rescanned sequentially, which is exact in every case.
-
-The trailing fastest reading of ``top_speed`` is computed with native windows:
-rows strictly earlier than the firing time within the span (chunked so a task
-holds a bounded stretch of a car), plus the rows at the same time up to the
-firing row in processing order.
+"""Delta trigger: a row fires when a car's odometer has advanced by more than a threshold since the last firing.
+
+The firing row becomes the next anchor, so firings form a chain.  All that one
+stretch of a car's rows needs from the stretch before it is a single number,
+the anchor's distance.  Rows are therefore sorted into slices by car and time,
+and all slices are followed at once, each from a believed anchor: at first its
+own first row, then the one that the slice before it ended with.  Slices whose
+anchor has changed are followed again.  Every pass settles at least one more
+slice of a car, and when nothing changes the firings are exact.  Chains that
+start apart meet again after a few firings, so real odometers take two or three
+passes.
+
+The fastest reading of a trailing span comes from Spark's own windows: rows
+strictly before the firing time, in chunks so that a task holds a bounded
+stretch of a car, and rows at the same time up to the firing one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.ordering import ordinals
 from windrow.session import ensure_checkpoint_dir
 
-_PID = "_wr_pid"
-SLICE_SCHEMA = ("_wr_pid int, car_id long, _wr_pos long, time_ms long, distance double, speed int, "
-                "anchor_distance double, fired boolean")
-EXIT_SCHEMA = "_wr_pid int, car_id long, exit_anchor double"
-# Number of passes each chain scan took (for inspection).
-LAST_PASSES: list[int] = []
-
-
-def _scan(batches: Iterator[pd.DataFrame], threshold: float, entries: dict, emit_rows: bool) -> Iterator[pd.DataFrame]:
-    """Scan one slice; with ``emit_rows`` yield every row with its firing flag, else the exit anchors."""
-    cur = None
-    anchor = None
-    pid = None
-    pos = 0
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        pids = pdf[_PID].to_numpy().tolist()
-        cars = pdf["car_id"].to_numpy().tolist()
-        times = pdf["time_ms"].to_numpy().tolist()
-        dists = pdf["distance"].to_numpy(dtype="float64").tolist()
-        speeds = pdf["speed"]
-        fired = [False] * len(cars)
-        anchors = [None] * len(cars)
-        positions = [0] * len(cars)
-        for i, (p, car, d) in enumerate(zip(pids, cars, dists)):
-            if pid is None:
-                pid = p
-            if car != cur:
-                cur = car
-                anchor = entries.get((p, car))
-                if anchor is None:
-                    anchor = d
-                    positions[i] = pos
-                    pos += 1
-                    continue
-            if d - anchor > threshold:
-                fired[i] = True
-                anchors[i] = anchor
-                anchor = d
-            positions[i] = pos
-            pos += 1
-        if emit_rows:
-            yield pd.DataFrame({
-                _PID: pd.Series(pids, dtype="int32"), "car_id": pd.Series(cars, dtype="int64"),
-                "_wr_pos": pd.Series(positions, dtype="int64"), "time_ms": pd.Series(times, dtype="int64"),
-                "distance": pd.Series(dists, dtype="float64"),
-                "speed": speeds.astype("Int32").reset_index(drop=True),
-                "anchor_distance": pd.Series(anchors, dtype="float64"), "fired": pd.Series(fired, dtype="bool"),
-            })
-    if not emit_rows and pid is not None:
-        # Only the slice's last car can continue into the next slice.
-        yield pd.DataFrame({_PID: pd.Series([pid], dtype="int32"), "car_id": pd.Series([cur], dtype="int64"),
-                            "exit_anchor": pd.Series([anchor], dtype="float64")})
-
-
-def _slice_bounds(ranged: DataFrame) -> list[tuple[int, int, int]]:
-    """(slice, first car, last car) for every non-empty slice: one row per slice."""
-    rows = ranged.groupBy(_PID).agg(F.min("car_id").alias("first"), F.max("car_id").alias("last")).collect()
-    return sorted((r[_PID], r["first"], r["last"]) for r in rows)
-
-
-def _next_entries(bounds: list[tuple[int, int, int]], exits: dict) -> dict:
-    """Entry anchor of each slice whose first car continues from the slice before it."""
-    entries = {}
-    for (prev_pid, _, prev_last), (pid, first, _) in zip(bounds, bounds[1:]):
-        if first == prev_last and (prev_pid, prev_last) in exits:
-            entries[(pid, first)] = exits[(prev_pid, prev_last)]
-    return entries
-
-
-def chain_firings(
-    df: DataFrame, order: Sequence[Column], threshold: float, partitions: int | None = None, max_passes: int = 6
-) -> tuple[DataFrame, list]:
-    """Rows of ``df`` (car_id, time_ms, distance, ...) with ``fired`` and ``anchor_distance``.
-
-    Returns the scanned rows (with a processing position ``_wr_pos`` that
-    increases along each car's order) and the list of cars whose slices did
-    not settle within ``max_passes`` (those rows are left out; rescan them).
+MILESTONE_SCHEMA = "car_id long, firing_no long, time_ms long, distance double, anchor_distance double"
+TOP_SPEED_SCHEMA = "car_id long, firing_no long, fire_time_ms long, time_ms long, speed int, distance double"
+_SLICE = "_wr_slice"
+_ROWS = ("car_id long, _wr_pos long, time_ms long, distance double, speed int, firing_no long, anchor_distance double")
+_ENDS = f"{_SLICE} int, car_id long, anchor double, firings long"
+
+
+def _follow(batches: Iterator[pd.DataFrame], threshold: float, entries: dict[int, float],
+            fired_before: dict[int, int] | None) -> Iterator[pd.DataFrame]:
+    """Follow one slice from its entry anchor.
+
+    Yields its last car with the anchor and number of firings there, or, given
+    the firings of each slice's first car in earlier slices, every row with its
+    firing number.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = car = anchor = None
+    fired = seen = 0
+    for rows in batches:
+        if not len(rows):
+            continue
+        numbers, anchors = [], []
+        for each, distance in zip(rows["car_id"].tolist(), rows["distance"].astype("float64").tolist()):
+            if each != car:
+                fired, anchor = 0, None
+                if part is None:
+                    part = int(rows[_SLICE].iloc[0])
+                    anchor, fired = entries.get(part), (fired_before or {}).get(part, 0)
+                car, anchor = each, distance if anchor is None else anchor
+            fires = distance - anchor > threshold
+            fired += fires
+            numbers.append(fired if fires else None)
+            anchors.append(anchor if fires else None)
+            anchor = distance if fires else anchor
+        if fired_before is not None:
+            yield rows.drop(columns=_SLICE).assign(
+                _wr_pos=range((part << 40) + seen, (part << 40) + seen + len(rows)), speed=rows["speed"].astype("Int32"),
+                firing_no=pd.array(numbers, "Int64"), anchor_distance=pd.array(anchors, "Float64"))
+        seen += len(rows)
+    if part is not None and fired_before is None:
+        yield pd.DataFrame({_SLICE: [part], "car_id": [car], "anchor": [anchor], "firings": [fired]})
+
+
+def followed(df: DataFrame, order: Sequence[Column], threshold: float, slices: int | None = None) -> DataFrame:
+    """Every row with ``firing_no`` and ``anchor_distance``, null where it doesn't fire, and its place ``_wr_pos``."""
     ensure_checkpoint_dir(df.sparkSession)
-    # Sorted slices are written once; every pass reads them in the same order.
-    ranged = (
-        df.repartitionByRange(n, F.col("car_id"), *order)
-        .withColumn(_PID, F.spark_partition_id())
-        .sortWithinPartitions(F.col("car_id"), *order)
-        .select(_PID, "car_id", "time_ms", "distance", "speed")
-        .checkpoint(eager=True)
-    )
-    bounds = _slice_bounds(ranged)
-    cols = ranged
-    entries: dict = {}
-    passes = 0
-    for _ in range(max_passes):
-        passes += 1
-        current = dict(entries)
-        exit_rows = cols.mapInPandas(lambda it, e=current: _scan(it, threshold, e, False), EXIT_SCHEMA).collect()
-        exits = {(r[_PID], r["car_id"]): r["exit_anchor"] for r in exit_rows}
-        entries = _next_entries(bounds, exits)
-        if entries == current:
-            break
-    settled = entries == current
-    final = dict(current)
-    scanned = cols.mapInPandas(lambda it, e=final: _scan(it, threshold, e, True), SLICE_SCHEMA)
-    # Positions restart in each slice; the slice number in the high bits keeps them ordered per car.
-    scanned = scanned.withColumn("_wr_pos", F.col(_PID).cast("long") * F.lit(1 << 40) + F.col("_wr_pos"))
-    unsettled = [] if settled else sorted({car for (_, car) in entries})
-    LAST_PASSES.append(passes)
-    if unsettled:
-        scanned = scanned.where(~F.col("car_id").isin(unsettled))
-    return scanned, unsettled
-
-
-def distance_milestones_sliced(df: DataFrame, threshold: float = 50.0, partitions: int | None = None,
-                               max_passes: int = 6) -> DataFrame:
-    """``keyed_scan.distance_milestones`` for large cars, scanned slice by slice in parallel."""
-    from windrow.operators import keyed_scan
-
-    order = [F.col("time_ms"), F.col("distance"), F.col("speed").asc_nulls_first()]
-    src = df.select("car_id", "speed", "distance", "time_ms")
-    scanned, unsettled = chain_firings(src, order, threshold, partitions, max_passes)
-    fired = ordinals(scanned.where("fired"), ["_wr_pos"], ["car_id"], name="firing_no")
-    out = fired.select("car_id", "firing_no", "time_ms", "distance", "anchor_distance")
-    if unsettled:
-        rest = src.where(F.col("car_id").isin(unsettled))
-        out = out.unionByName(keyed_scan.distance_milestones(rest, threshold, max_rows_per_task=None))
-    return out
-
-
-def _trailing_best(rows: DataFrame, span_ms: int, spans_per_chunk: int = 6) -> DataFrame:
-    """For each row, the fastest row of its car with time in (t - span, t] processed no later than it.
-
-    Ties go to the earliest in processing order.  Rows strictly earlier than t
-    come from a range window over time (chunked so a task holds a bounded
-    stretch of a car); rows at time t come from a window over the rows with
-    that exact time, up to the current one.
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, since every pass must see the same slices.
+    sliced = (df.repartitionByRange(n, F.col("car_id"), *order).sortWithinPartitions("car_id", *order)
+              .select(F.spark_partition_id().alias(_SLICE), "car_id", "time_ms", "distance", "speed").checkpoint())
+    cars = sorted(tuple(r) for r in sliced.groupBy(_SLICE).agg(F.min("car_id"), F.max("car_id")).collect())
+    continued = [(before, at, first) for (before, _, last), (at, first, _) in pairwise(cars) if first == last]
+    entries: dict[int, float] = {}
+    ends: dict = {}
+    changed = [at for at, _, _ in cars]
+    while changed:
+        found = sliced.where(F.col(_SLICE).isin(changed)).mapInPandas(
+            lambda batches, known=entries: _follow(batches, threshold, known, None), _ENDS)
+        ends |= {row[_SLICE]: row for row in found.collect()}  # one row per slice
+        believed = {at: ends[before]["anchor"] for before, at, _ in continued}
+        # Compared as text, so that a missing distance equals itself.
+        changed = [at for at, anchor in believed.items() if repr(anchor) != repr(entries.get(at))]
+        entries = believed
+    first_cars, fired_before = {at: first for at, first, _ in cars}, {}
+    for before, at, car in continued:
+        fired_before[at] = ends[before]["firings"] + (fired_before.get(before, 0) if first_cars[before] == car else 0)
+    return sliced.mapInPandas(lambda batches: _follow(batches, threshold, entries, fired_before), _ROWS)
+
+
+def distance_milestones(df: DataFrame, threshold: float = 50.0, slices: int | None = None) -> DataFrame:
+    """Rows where a car's odometer advanced more than ``threshold`` past the anchor.
+
+    Input columns: car_id, speed, distance, time_ms.  Per car, rows are taken in
+    order of time_ms, distance, then speed with nulls first.  The first row is
+    the anchor; a firing row becomes the next anchor.  The difference is signed.
     """
-    key = F.struct(F.col("speed"), (-F.col("_wr_pos")).alias("neg_pos"), F.col("time_ms").alias("t"),
-                   F.col("distance").alias("d"))
-    rows = rows.withColumn("_wr_key", key)
-    chunk_ms = span_ms * spans_per_chunk
-    t = F.col("time_ms")
-    chunk = F.floor(t / F.lit(chunk_ms)).cast("long")
-    own = rows.withColumn("_wr_chunk", chunk).withColumn("_wr_ctx", F.lit(False))
-    tail = (chunk + 1) * F.lit(chunk_ms) - F.lit(span_ms)
-    ctx = rows.where(t >= tail).withColumn("_wr_chunk", chunk + 1).withColumn("_wr_ctx", F.lit(True))
-    earlier_w = Window.partitionBy("car_id", "_wr_chunk").orderBy(t).rangeBetween(-(span_ms - 1), -1)
-    earlier = own.unionByName(ctx).withColumn("_wr_before", F.max("_wr_key").over(earlier_w)).where(~F.col("_wr_ctx"))
-    same_w = Window.partitionBy("car_id", "time_ms").orderBy("_wr_pos").rowsBetween(Window.unboundedPreceding, 0)
-    both = earlier.withColumn("_wr_same", F.max("_wr_key").over(same_w))
-    return both.withColumn("_wr_best", F.greatest("_wr_before", "_wr_same")).drop(
-        "_wr_key", "_wr_chunk", "_wr_ctx", "_wr_before", "_wr_same")
-
-
-def top_speed_sliced(df: DataFrame, threshold: float = 50.0, span_ms: int = 10_000, partitions: int | None = None,
-                     max_passes: int = 6) -> DataFrame:
-    """``keyed_scan.top_speed`` for large cars: sliced chain scan plus native trailing windows."""
-    from windrow.operators import keyed_scan
+    order = [F.col("time_ms"), F.col("distance"), F.col("speed").asc_nulls_first()]
+    rows = followed(df.select("car_id", "speed", "distance", "time_ms"), order, threshold, slices)
+    return rows.where("firing_no is not null").select("car_id", "firing_no", "time_ms", "distance", "anchor_distance")
 
+
+def _with_trailing_best(rows: DataFrame, span_ms: int, spans_per_chunk: int = 6) -> DataFrame:
+    """Add ``best``: the fastest row of the car with a time in (t - span, t], up to this row; the earliest of equals."""
+    chunk_ms, t = span_ms * spans_per_chunk, F.col("time_ms")
+    chunk = F.floor(t / F.lit(chunk_ms)).cast("long")
+    # The last span of a chunk is copied into the next one, whose first rows look back at it.
+    own, copy = F.struct(chunk.alias("chunk"), F.lit(False).alias("copied")), F.struct((chunk + 1).alias("chunk"), F.lit(True).alias("copied"))
+    dealt = rows.select("*", F.struct("speed", (-F.col("_wr_pos")).alias("earliest"), "time_ms", "distance").alias("reading"),
+                        F.explode(F.when(t >= (chunk + 1) * chunk_ms - span_ms, F.array(own, copy)).otherwise(F.array(own))).alias("at"))
+    in_chunk = Window.partitionBy("car_id", "at.chunk").orderBy("time_ms")
+    same_time = Window.partitionBy("car_id", "at.chunk", "time_ms").orderBy("_wr_pos").rowsBetween(Window.unboundedPreceding, 0)
+    before, now = F.max("reading").over(in_chunk.rangeBetween(-(span_ms - 1), -1)), F.max("reading").over(same_time)
+    return dealt.withColumn("best", F.greatest(before, now)).where("not at.copied")
+
+
+def top_speed(df: DataFrame, threshold: float = 50.0, span_ms: int = 10_000, slices: int | None = None) -> DataFrame:
+    """At each delta-trigger firing, the fastest reading of the trailing span.
+
+    Rows with a null speed are ignored.  Per car, rows are taken in order of
+    time_ms, distance, speed.  At a firing at time t the candidates are the rows
+    processed so far (the firing row included) with time_ms > t - span; the
+    fastest wins, the earliest in processing order on ties.  Firing does not
+    clear the candidates.
+    """
     order = [F.col("time_ms"), F.col("distance"), F.col("speed")]
-    src = df.select("car_id", "speed", "distance", "time_ms").where(F.col("speed").isNotNull())
-    scanned, unsettled = chain_firings(src, order, threshold, partitions, max_passes)
-    best = _trailing_best(scanned, span_ms).where("fired")
-    numbered = ordinals(best, ["_wr_pos"], ["car_id"], name="firing_no")
-    out = numbered.select(
-        "car_id", "firing_no", F.col("time_ms").alias("fire_time_ms"), F.col("_wr_best.t").alias("time_ms"),
-        F.col("_wr_best.speed").alias("speed"), F.col("_wr_best.d").alias("distance"))
-    if unsettled:
-        rest = src.where(F.col("car_id").isin(unsettled))
-        out = out.unionByName(keyed_scan.top_speed(rest, threshold, span_ms, max_rows_per_task=None))
-    return out
+    rows = followed(df.select("car_id", "speed", "distance", "time_ms").where("speed is not null"), order, threshold, slices)
+    return _with_trailing_best(rows, span_ms).where("firing_no is not null").select(
+        "car_id", "firing_no", F.col("time_ms").alias("fire_time_ms"), "best.time_ms", "best.speed", "best.distance")

@@ -1,19 +1,15 @@
 """Order-dependent operators: positions, running aggregates, dense ids, top-k.
 
 Running values over an order are computed without putting a large key (or the
-whole table) into one task.  The largest key group is measured first; keys that
-all fit a task use a plain per-key window, otherwise:
-
-1. range-partition the rows on ``keys + order``; a hot key is spread over
-   several consecutive partitions, each of bounded size.  The result is
-   checkpointed so that every later pass sees the same partitions;
-2. aggregate inside each (partition, key) slice with a window function;
-3. build the per-key prefix of the slice totals (a small table, at most one
-   row per partition and key) and add it back with a join.
-
-Dense row ids without an order use the partition layout that is already there:
-``monotonically_increasing_id`` numbers rows densely inside a partition, so only
-the per-partition counts (one row per partition) need a prefix sum.
+whole table) into one task:
+
+1. the leading order column is cut into fixed slices, such as minutes, so a hot
+   key is spread over as many tasks as it has slices;
+2. each slice of a key is totalled with a partial aggregate, and the totals of
+   the slices before it are summed up (one row per key and slice);
+3. rows are numbered inside their slice, and the total before it is added.
+
+Slices come from the data alone, so the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -22,68 +18,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
-from windrow.session import ensure_checkpoint_dir
-
-_PID = "_wr_pid"
+_SLOT = "_wr_slot"
 _LOCAL = "_wr_local"
 _PRIOR = "_wr_prior"
-_TOTAL = "_wr_total"
-
-
-def _n_partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Numbers are cut into slices of 2 ** 16: about a minute of milliseconds, or 65,536 lines.
+SLICE_BITS = 16
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _join_on_slices(big: DataFrame, prior: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach each slice's prior total to the rows of that slice."""
-    renamed = prior.select(
-        F.col(_PID).alias("_p_pid"), *[F.col(k).alias(f"_p_{k}") for k in keys], F.col(_PRIOR)
-    )
-    if not keys:
-        # One row per range partition: bounded by the partition count.
-        cond = [big[_PID] == renamed["_p_pid"]]
-        joined = big.join(F.broadcast(renamed), cond, "left")
-    else:
-        cond = [big[_PID] == renamed["_p_pid"]] + [big[k].eqNullSafe(renamed[f"_p_{k}"]) for k in keys]
-        joined = big.join(renamed, cond, "left")
-    return joined.drop("_p_pid", *[f"_p_{k}" for k in keys])
-
-
-def range_slices(
-    df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = (), partitions: int | None = None
-) -> DataFrame:
-    """Rows range-partitioned on ``keys + order`` with their slice number in ``_wr_pid``.
-
-    Range boundaries come from a sample of the sort keys, so slices have
-    similar sizes even when one key holds a large share of the rows.  Both
-    later passes (per-row and per-slice) must see the same slices, so the
-    result is written once to the shared checkpoint folder, which also cuts
-    the lineage.
-    """
-    n = _n_partitions(df, partitions)
-    ensure_checkpoint_dir(df.sparkSession)
-    return (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], *_as_cols(order))
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
+def slices_of(df: DataFrame, column: Column) -> Column:
+    """``column`` cut into minutes or runs of whole numbers; each value of another type is a slice."""
+    kind = df.select(column).schema[0].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return F.date_trunc("minute", column)
+    if isinstance(kind, IntegralType):
+        return F.shiftright(column.cast("long"), SLICE_BITS)
+    return column
 
-# Largest key group numbered by a plain per-key window in one task.
-MAX_ROWS_PER_TASK = 2_000_000
 
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest key group (a partial aggregate; one small result)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
+def file_slices(file: str, row: str) -> Column:
+    """Slices for rows in the order of their file and place in it."""
+    return F.struct(F.col(file).alias("file"), F.shiftright(F.col(row).cast("long"), SLICE_BITS).alias("part"))
 
 
 def running_aggregate(
@@ -94,8 +54,7 @@ def running_aggregate(
     op: str = "count",
     name: str = "running",
     inclusive: bool = True,
-    partitions: int | None = None,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the running ``op`` (count, sum, max, min) of ``value`` per key in ``order``.
 
@@ -104,77 +63,43 @@ def running_aggregate(
     the row inside its key.  Rows that tie on ``keys + order`` in every column
     are numbered in an arbitrary order among themselves.
 
-    When every key group has at most ``max_rows_per_task`` rows (measured
-    first), a plain per-key window does the work; otherwise, and always for a
-    global order, the range-slice method spreads large keys over many tasks.
+    ``slices`` never falls while rows follow ``order``; by default it is cut
+    from the first order column, which must then ascend with nulls first.
     """
     order_cols = _as_cols(order)
     val = F.lit(1) if op == "count" else (F.col(value) if isinstance(value, str) else value)
     agg = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[op]
     merge = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[op]
-    upper = Window.currentRow if inclusive else -1
-    if keys and largest_group(df, keys) <= max_rows_per_task:
-        whole = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
-        out = df.withColumn(name, agg(val).over(whole))
-        if op == "count":
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-        return out
-    ranged = range_slices(df, order_cols, keys, partitions)
-    local_w = Window.partitionBy(_PID, *keys).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, upper
-    )
-    numbered = ranged.withColumn(_LOCAL, agg(val).over(local_w))
-    totals = ranged.groupBy(_PID, *keys).agg(agg(val).alias(_TOTAL))
-    prior_w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.withColumn(_PRIOR, merge(F.col(_TOTAL)).over(prior_w)).drop(_TOTAL)
-    joined = _join_on_slices(numbered, prior, keys)
-    if op in ("count", "sum"):
-        combined = F.coalesce(F.col(_LOCAL), F.lit(0)) + F.coalesce(F.col(_PRIOR), F.lit(0))
-        if op == "sum":
-            combined = F.when(F.col(_LOCAL).isNull() & F.col(_PRIOR).isNull(), F.lit(None)).otherwise(combined)
-    elif op == "max":
-        combined = F.greatest(F.col(_LOCAL), F.col(_PRIOR))
-    else:
-        combined = F.least(F.col(_LOCAL), F.col(_PRIOR))
-    return joined.withColumn(name, combined).drop(_PID, _LOCAL, _PRIOR)
-
-
-def ordinals(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    keys: Sequence[str] = (),
-    name: str = "rn",
-    partitions: int | None = None,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
-) -> DataFrame:
+    cut = slices_of(df, order_cols[0]) if slices is None else slices
+    # A struct is never null itself, so rows with null keys or times meet their totals in a plain join.
+    placed = df.withColumn(_SLOT, F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], cut.alias("slice")))
+    slot = F.col(_SLOT)
+    earlier = Window.partitionBy(*[slot[f"k{i}"] for i in range(len(keys))]).orderBy(slot["slice"]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = placed.groupBy(_SLOT).agg(agg(val).alias("_wr_total"))
+    prior = totals.select(slot.alias("_wr_of"), merge("_wr_total").over(earlier).alias(_PRIOR))
+    inside = Window.partitionBy(_SLOT).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    joined = placed.withColumn(_LOCAL, agg(val).over(inside)).join(prior, slot == F.col("_wr_of"))
+    own, before = F.col(_LOCAL), F.col(_PRIOR)
+    combined = {
+        "count": F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0)),
+        "sum": F.coalesce(own + before, own, before),
+        "max": F.greatest(own, before),
+        "min": F.least(own, before),
+    }
+    return joined.withColumn(name, combined[op]).drop(_SLOT, "_wr_of", _LOCAL, _PRIOR)
+
+
+def ordinals(df: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = (), name: str = "rn",
+             slices: Column | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its key under ``order``."""
-    return running_aggregate(df, order, keys, op="count", name=name, partitions=partitions,
-                             max_rows_per_task=max_rows_per_task).withColumn(name, F.col(name).cast("long"))
-
+    return running_aggregate(df, order, keys, name=name, slices=slices).withColumn(name, F.col(name).cast("long"))
 
-def zip_with_index(df: DataFrame, name: str = "idx") -> DataFrame:
-    """Add dense ids ``0..n-1`` in the engine's current row order, without a sort.
 
-    The two passes (per-partition counts and numbering) read the same input
-    partitions; for a deterministic source (files) they agree.
-    """
-    tagged = df.withColumn("_wr_mid", F.monotonically_increasing_id()).withColumn(
-        _PID, F.spark_partition_id()
-    )
-    # Inside a partition the low 33 bits of the id count rows from 0.
-    tagged = tagged.withColumn(_LOCAL, F.col("_wr_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_TOTAL))
-    offsets = counts.withColumn(
-        _PRIOR,
-        F.coalesce(
-            F.sum(_TOTAL).over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select(F.col(_PID).alias("_p_pid"), _PRIOR)
-    # One row per input partition: bounded by the partition count.
-    joined = tagged.join(F.broadcast(offsets), tagged[_PID] == offsets["_p_pid"], "left")
-    return joined.withColumn(name, (F.col(_PRIOR) + F.col(_LOCAL)).cast("long")).drop(
-        "_wr_mid", _PID, _LOCAL, _PRIOR, "_p_pid"
-    )
+def zip_with_index(df: DataFrame, order: Sequence[str | Column], name: str = "idx", slices: Column | None = None) -> DataFrame:
+    """Add dense ids ``0..n-1`` that follow ``order``."""
+    return ordinals(df, order, name=name, slices=slices).withColumn(name, F.col(name) - 1)
 
 
 def sort_events(df: DataFrame, order: Sequence[str | Column], name: str = "seq") -> DataFrame:

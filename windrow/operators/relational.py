@@ -1,10 +1,7 @@
 """Relational operators: joins, co-groups, grouped reductions, distinct.
 
-Joins take the key columns of each side as names or Columns.  Size hints are
-honoured only after a bounded check: a side hinted as small is counted with a
-row limit first and broadcast only when the count stays under ``max_rows``;
-otherwise the join falls back to a shuffle join, which AQE may still turn into
-a broadcast once it has measured the side at run time.
+Joins take the key columns of each side by name.  None forces a broadcast: Spark
+picks one where it has measured a side's bytes.
 """
 
 from __future__ import annotations
@@ -14,8 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def _cond(left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str]) -> Column:
     cond = None
@@ -25,34 +20,11 @@ def _cond(left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequen
     return cond
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_inner(left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str]) -> DataFrame:
     """Inner equi-join; Catalyst and AQE pick the strategy."""
     return left.join(right, _cond(left, right, lkeys, rkeys), "inner")
 
 
-def join_with_tiny(
-    left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Inner join whose right side is expected to be small: broadcast it if it is."""
-    side = F.broadcast(right) if is_small(right, max_rows) else right
-    return left.join(side, _cond(left, side, lkeys, rkeys), "inner")
-
-
-def join_with_huge(
-    left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Inner join whose left side is expected to be much smaller than the right."""
-    side = F.broadcast(left) if is_small(left, max_rows) else left.hint("shuffle_hash")
-    return side.join(right, _cond(side, right, lkeys, rkeys), "inner")
-
-
 def join_using(
     left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str],
     fn: Callable[[DataFrame, DataFrame], list[Column]], how: str = "inner",
@@ -72,28 +44,6 @@ def join_project(
     return l.join(r, _cond(l, r, lkeys, rkeys), "inner").select(*cols)
 
 
-def cross_with_tiny(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Product with a right side of at most ``max_rows`` rows (checked), broadcast."""
-    if not is_small(right, max_rows):
-        raise ValueError(f"cross product side exceeds {max_rows} rows")
-    return left.crossJoin(F.broadcast(right))
-
-
-def cross_with_huge(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Product with a left side of at most ``max_rows`` rows (checked), broadcast."""
-    if not is_small(left, max_rows):
-        raise ValueError(f"cross product side exceeds {max_rows} rows")
-    return F.broadcast(left).crossJoin(right)
-
-
-def cross_using(
-    left: DataFrame, right: DataFrame, fn: Callable[[DataFrame, DataFrame], list[Column]], max_rows: int = 10_000
-) -> DataFrame:
-    """Product with a bounded right side, computing one row per pair with ``fn(left, right)``."""
-    l, r = left.alias("l"), right.alias("r")
-    return cross_with_tiny(l, r, max_rows).select(*fn(l, r))
-
-
 def anti_join(left: DataFrame, right: DataFrame, lkeys: Sequence[str], rkeys: Sequence[str]) -> DataFrame:
     """Left rows with no match on the right; repeated left rows stay repeated."""
     return left.join(right, _cond(left, right, lkeys, rkeys), "left_anti")

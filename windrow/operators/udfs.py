@@ -10,7 +10,6 @@ Use these only where Column expressions cannot state the logic:
 - ``reduce_associative``: an associative, commutative reduction run as
   partials inside each partition and a final merge per key.
 - ``co_group_apply``: a function over the two groups of each key.
-- ``with_broadcast_set``: a small side table made visible to every row.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from windrow.operators.relational import is_small
-
 
 def map_rows(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
     """Wrap a vectorized pandas function as a Column function."""
@@ -82,14 +79,17 @@ def reduce_associative(
 
     ``fn`` takes a frame with the key columns and the value columns of
     ``schema`` and returns one row per key with the same columns.  It runs
-    first on each Arrow batch (map side, so hot keys shrink before the
-    shuffle), then on the partials of each key.
+    first through each partition, so a key gives one partial per partition
+    however many rows it has, then on the partials of each key.
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for pdf in batches:
             if len(pdf):
-                yield fn(pdf)
+                held = fn(pdf if held is None else pd.concat([held, pdf], ignore_index=True))
+        if held is not None:
+            yield held
 
     partials = df.mapInPandas(partial, schema)
     return partials.groupBy(*keys).applyInPandas(fn, schema)
@@ -101,17 +101,3 @@ def co_group_apply(
 ) -> DataFrame:
     """Apply ``fn(left_group, right_group)`` for each key found on either side."""
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
-
-
-def with_broadcast_set(
-    df: DataFrame, side: DataFrame, column: str, name: str, max_rows: int = 100_000
-) -> DataFrame:
-    """Attach the values of ``side[column]`` as an array column ``name`` on every row.
-
-    The side is checked to hold at most ``max_rows`` rows, then packed into one
-    array by a scalar subquery that Spark evaluates once and ships with the plan.
-    """
-    if not is_small(side, max_rows):
-        raise ValueError(f"broadcast set larger than {max_rows} rows")
-    packed = side.select(F.collect_list(F.col(column))).scalar()
-    return df.withColumn(name, packed)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators import keyed_scan
-from windrow.operators.ordering import running_aggregate
+from windrow.operators import delta_trigger
+from windrow.operators.ordering import file_slices, running_aggregate
 from windrow.operators.relational import max_by_row
 from windrow.operators.windows import epoch_bucket_ms, trailing_range_max
 from windrow.tables import load, load_in_order
@@ -102,7 +102,8 @@ def car_speed_windows_replay(ordered: DataFrame, window_ms: int = STREAM_WINDOW_
     watermark before a row is the largest time_ms of all earlier rows; a row is
     dropped when its window ends at or before that watermark.
     """
-    wm = running_aggregate(ordered, ["_file", "_row"], value="time_ms", op="max", name="_wm", inclusive=False)
+    wm = running_aggregate(ordered, ["_file", "_row"], value="time_ms", op="max", name="_wm", inclusive=False,
+                           slices=file_slices("_file", "_row"))
     end = epoch_bucket_ms(F.col("time_ms"), window_ms) + F.lit(window_ms)
     kept = wm.where(F.col("_wm").isNull() | (end > F.col("_wm")))
     return window_summary(kept, window_ms)
@@ -113,11 +114,11 @@ def car_count_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_speed_job(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_scan.top_speed(readings(spark, root), THRESHOLD_M, SPAN_MS)
+    return delta_trigger.top_speed(readings(spark, root), THRESHOLD_M, SPAN_MS)
 
 
 def distance_milestones_job(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_scan.distance_milestones(readings(spark, root), THRESHOLD_M)
+    return delta_trigger.distance_milestones(readings(spark, root), THRESHOLD_M)
 
 
 def fastest_reading_per_car_job(spark: SparkSession, root: str) -> DataFrame:

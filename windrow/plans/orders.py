@@ -12,11 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.relational import is_small
 from windrow.tables import load
 
-NATION_BROADCAST_ROWS = 10_000
-
 SEGMENT = "AUTOMOBILE"
 PRIORITY_DATE = dt.date(1995, 3, 12)
 RETURNS_AFTER = dt.date(1990, 12, 31)
@@ -54,11 +51,8 @@ def returned_items(customer: DataFrame, orders: DataFrame, lineitem: DataFrame,
     per_cust = items.join(ords, items["l_orderkey"] == ords["o_orderkey"]).groupBy("o_custkey").agg(
         F.sum("rev").alias("revenue"))
     cust = customer.select("c_custkey", "c_name", "c_nationkey", "c_acctbal")
-    # nation has one row per country; it is broadcast once a bounded count confirms that.
-    nat = nation.select("n_nationkey", "n_name")
-    nat = F.broadcast(nat) if is_small(nat, NATION_BROADCAST_ROWS) else nat
     out = per_cust.join(cust, per_cust["o_custkey"] == cust["c_custkey"]).join(
-        nat, F.col("c_nationkey") == F.col("n_nationkey"))
+        nation.select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
     return out.select("c_custkey", "c_name", "n_name", "c_acctbal", "revenue")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import text as T
-from windrow.operators.ordering import first_per_group, ordinals, zip_with_index
+from windrow.operators.ordering import file_slices, first_per_group, ordinals, zip_with_index
 from windrow.operators.udfs import map_partitions
 from windrow.operators.windows import count_windows
 from windrow.tables import load
@@ -129,8 +129,9 @@ def stopword_share_per_file(df: DataFrame, words: Sequence[str] = STOP_WORDS) ->
 
 
 def number_lines(df: DataFrame) -> DataFrame:
-    """Dense indexes 0..n-1 over all rows, in the engine's row order."""
-    return zip_with_index(df.select("line_id", "file_name", "line_no")).select(
+    """Dense indexes 0..n-1 over all rows, in the order of files and their lines."""
+    lines = df.select("line_id", "file_name", "line_no")
+    return zip_with_index(lines, ["file_name", "line_no", "line_id"], slices=file_slices("file_name", "line_no")).select(
         "idx", "line_id", "file_name", "line_no")
 
 

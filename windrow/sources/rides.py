@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.dates import format_utc_seconds, parse_utc_seconds
 from windrow.functions.once import with_value
-from windrow.operators.ordering import ordinals
+from windrow.operators.ordering import file_slices, ordinals
 
 RIDE_COLUMNS = [
     "ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat",
@@ -156,7 +156,7 @@ def convert_trips(trip_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``yyyy-MM-dd HH:mm:ss`` times, field 4 an integer and fields 6, 7, 10, 11
     numbers.  Returns ``(events, rejected)``.
     """
-    numbered = ordinals(trip_lines, ["file_name", "line_no"], (), name="ride_id")
+    numbered = ordinals(trip_lines, ["file_name", "line_no"], name="ride_id", slices=file_slices("file_name", "line_no"))
     text = F.regexp_replace(F.col("line"), "\r$", "")
     numbered = with_value(numbered, F.split(text, ",", -1), "_parts", keep=["file_name", "line_no", "ride_id"])
     parts = F.col("_parts")

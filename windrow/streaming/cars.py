@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from windrow.operators.keyed_scan import TOP_SPEED_SCHEMA
+from windrow.operators.delta_trigger import TOP_SPEED_SCHEMA
 from windrow.plans.cars import STREAM_WINDOW_MS
 
 STATE_SCHEMA = "anchor double, fired long, times array<long>, speeds array<int>, dists array<double>"
