@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from windrow.llm import (ans_coding, cutting_stock, language_id, line_dedup, mixing, packing, quality_rules, shingle_join,
                          token_files, tokens, toxicity, vector_search, web_archive)
@@ -195,10 +196,9 @@ def test_lines_within_edits_share_a_key(spark):
             other[at:at + rng.randint(0, 1)] = rng.choice([[], ["d"]])
         rows.append(("".join(line), "".join(other)))
     pairs = spark.createDataFrame(rows, "a string, b string").where("levenshtein(a, b) <= 2")
-    keys = lambda c: f"{c}_keys"
-    both = pairs.select(line_dedup.segment_keys(pairs.a, line_dedup.F.length("a")).alias(keys("a")),
-                        line_dedup.segment_keys(pairs.b, line_dedup.F.length("b")).alias(keys("b")))
-    assert both.where("not arrays_overlap(a_keys, b_keys)").count() == 0
+    keys = lambda c: line_dedup.segment_keys(pairs.select(F.col(c).alias("line"), F.xxhash64("a", "b").alias("node"), F.length(c).alias("length")))
+    found = keys("a").join(keys("b"), ["key", "node"]).select("node").distinct()
+    assert found.count() == pairs.distinct().count() > 100
 
 
 def test_repeated_lines_go_and_first_ones_stay(spark, nothing):

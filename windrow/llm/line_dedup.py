@@ -23,22 +23,23 @@ from windrow.tables import load
 EDITS = 2
 #: Shorter lines repeat by nature, such as list items and single words.
 LEAST_CHARS = 24
+MARK_BITS = 20
 LETTERS = "abcdefghijklmnopqrstuvwxyzETAOINSéèäöüñ0123456789"
 
 
-def segment_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
-    """The join keys of a line: hashed pieces where lines of nearly its length would have their segments."""
-    keys = []
-    for shorter in range(edits + 1):
-        size = length - shorter
-        base, long_from = (size / (edits + 1)).cast("int"), edits + 1 - size % (edits + 1)
-        for k in range(edits + 1):
-            start = base * k + F.greatest(F.lit(k) - long_from, F.lit(0))
-            width = base + (long_from <= k).cast("int")
-            rest = edits - k
-            for moved in range(max(-k, shorter - rest), min(k, shorter + rest) + 1):
-                keys.append(F.xxhash64(size, F.lit(k), F.substring(line, start + moved + 1, width)))
-    return F.array(*keys)
+def segment_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``key, node`` of ``lines`` (``line, length, node``): hashed pieces where lines of nearly its length would have their segments.
+
+    The places are rows before they are looked up, since one expression for all
+    of them grows past what Java compiles.
+    """
+    places = [F.struct(F.lit(shorter).alias("shorter"), F.lit(k).alias("k"), F.lit(moved).alias("moved"))
+              for shorter in range(edits + 1) for k in range(edits + 1)
+              for moved in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1)]
+    tried = lines.select("line", "node", "length", F.inline(F.array(*places))).withColumn("size", F.col("length") - F.col("shorter"))
+    base, long_from = F.call_function("div", "size", F.lit(edits + 1)).cast("int"), edits + 1 - F.col("size") % (edits + 1)
+    start = base * F.col("k") + F.greatest(F.col("k") - long_from, F.lit(0)) + F.col("moved")
+    return tried.select(F.xxhash64("size", "k", F.substring("line", start + 1, base + (long_from <= F.col("k")).cast("int"))).alias("key"), "node")
 
 
 def letter_parity(line: Column) -> Column:
@@ -49,10 +50,24 @@ def letter_parity(line: Column) -> Column:
 
 def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """``doc_id, doc, line_no, line, length, node`` of each line long enough to count; ``doc`` and ``node`` are hashes."""
-    lines = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    cut = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.split("text", "\n").alias("lines"))  # hashes a text once, not for each line
+    lines = cut.select("doc_id", "doc", F.posexplode("lines").alias("line_no", "line"))
     return lines.where(F.length("line") >= least_chars).select("*", F.length("line").alias("length"), F.xxhash64("line").alias("node"))
 
 
+def perhaps_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``node`` is in ``nodes``, and few others.
+
+    The nodes are marked in a bit table of at most ``2 ** MARK_BITS`` rows of 16
+    bytes, which every task gets.  So most texts that a join with ``nodes`` would
+    turn down are never shuffled.  A full table lets more rows pass, but loses none.
+    """
+    slot = F.pmod("node", F.lit(1 << MARK_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("node", 58).cast("int"))
+    marks = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("marks"))
+    return lines.join(F.broadcast(marks), slot == F.col("slot")).where(F.col("marks").bitwiseAND(bit) != 0).drop("slot", "marks")
+
+
 def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``doc, line_nos``: the lines of each document that repeat a line before them.
 
@@ -62,10 +77,10 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int =
     """
     lines = document_lines(docs.select("doc_id", "text"), least_chars)
     places = stored(lines.select("doc_id", "doc", "line_no", "node"), "line_places")
-    members = lines.select(F.explode(segment_keys(F.col("line"), F.col("length"), edits)).alias("key"), "node")
+    members = segment_keys(lines, edits)
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")).select(
+        return perhaps_among(lines, nodes).join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")).select(
             "node", F.struct(F.length("line").alias("length"), letter_parity(F.col("line")).alias("odd_letters"), "line").alias("traits"))
 
     def within_edits(a: Column, b: Column) -> Column:
