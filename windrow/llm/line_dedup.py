@@ -80,7 +80,8 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int =
     members = segment_keys(lines, edits)
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return perhaps_among(lines, nodes).join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")).select(
+        # An inner join, since Spark moves a semi join ahead of the bit table.
+        return perhaps_among(lines, nodes).join(nodes, "node").groupBy("node").agg(F.first("line").alias("line")).select(
             "node", F.struct(F.length("line").alias("length"), letter_parity(F.col("line")).alias("odd_letters"), "line").alias("traits"))
 
     def within_edits(a: Column, b: Column) -> Column:
