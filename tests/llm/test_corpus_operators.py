@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from windrow.llm import (ans_coding, cutting_stock, language_id, line_dedup, mixing, packing, quality_rules, shingle_join,
+from windrow.llm import (ans_coding, cutting_stock, language_id, line_dedup, linking, mixing, packing, quality_rules, shingle_join,
                          token_files, tokens, toxicity, vector_search, web_archive)
 from windrow.session import scratch_path
 
@@ -148,6 +148,39 @@ def test_quality_counts_equal_brute_force(docs, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def smallest_reachable(links):
+    """Each node's smallest reachable node, by union-find."""
+    parent = {node: node for link in links for node in link}
+
+    def root(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for a, b in links:
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    return {node: root(node) for node in parent}
+
+
+def random_links(rng, shape, start):
+    """A chain, a tree or two hubs with a common neighbour, over randomly numbered nodes."""
+    ids = rng.sample(range(start, start + 12), 12)
+    if shape == "chain":
+        return list(zip(ids, ids[1:]))
+    if shape == "tree":
+        return [(ids[rng.randrange(i)], ids[i]) for i in range(1, 12)]
+    return [(ids[0], other) for other in ids[2:8]] + [(ids[1], other) for other in ids[7:]]
+
+
+@pytest.mark.parametrize("links", [
+    [(1, 5), (5, 3), (3, 6), (6, 2)],
+    *[[link for k in range(30) for link in random_links(random.Random(k), shape, 100 * k)] for shape in ("chain", "tree", "hubs")]])
+def test_components_equal_union_find(spark, links):
+    rows = linking.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((row["node"], row["root"]) for row in rows) == sorted(smallest_reachable(links).items())
+
+
 def jaccard_groups(rows, width, percent):
     sets = {}
     for doc_id, text in rows:

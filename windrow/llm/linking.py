@@ -21,8 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a, b``); the root is the component's smallest node.
 
     Each round hangs every node's larger neighbours, then its smaller ones, onto
-    the smallest of them, until all hang directly on their root.  The number of
-    rounds grows with the logarithm of the component's size.
+    the smallest of them, until each hangs on one node only and that node on none.
+    The number of rounds grows with the logarithm of the component's size.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
@@ -33,8 +33,8 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
         edges = stored(small.select("x.*").where("a <> b").distinct(), "small_star")
-        hung = edges.select(F.col("a").alias("b")).distinct()
-        if edges.join(hung, "b", "left_semi").isEmpty():
+        hung = edges.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("parents"))
+        if hung.where("parents > 1").isEmpty() and edges.join(hung, "b", "left_semi").isEmpty():
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
