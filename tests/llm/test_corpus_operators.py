@@ -246,6 +246,12 @@ def test_repeated_lines_go_and_first_ones_stay(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "All rights reserved.\n版权所有翻印必究\n- apples\nstep 1 of 9"), (2, "- apples\nAll rights reserved.\nstep 2 of 9\n版权所有翻印必究\n} else {"), (3, "} else {\n苹果")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["row"]["doc_id"]: row["kept_text"] for row in found} == {1: rows[0][1], 2: "- apples\nstep 2 of 9\n} else {", 3: rows[2][1]}
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

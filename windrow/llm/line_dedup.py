@@ -4,7 +4,8 @@ A line within ``edits`` edits of another shares one of edits + 1 segments with
 it.  Lines are therefore joined on hashed segments: each line looks for the
 segments that a line of its own or a slightly smaller length would have, at the
 few places where they can have moved to.  Pairs are checked inside the join by an
-edit distance that follows a band around the diagonal.
+edit distance that follows a band around the diagonal.  In short lines a few edits
+make another phrase, so these are grouped only if they are equal.
 
 Everything runs inside Spark's own functions.
 """
@@ -21,8 +22,11 @@ from windrow.llm.linking import linked_groups
 from windrow.tables import load
 
 EDITS = 2
-#: Shorter lines repeat by nature, such as list items and single words.
+#: Shorter lines are compared as a whole.
 LEAST_CHARS = 24
+#: Single words repeat by nature, as list items do.  Scripts without spaces need more letters than a word has.
+SEVERAL_WORDS = (r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|(?:[\p{IsHan}\p{IsHiragana}].*?){5}"
+                 r"|(?:[\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}].*?){12}")
 MARK_BITS = 20
 LETTERS = "abcdefghijklmnopqrstuvwxyzETAOINSéèäöüñ0123456789"
 
@@ -49,10 +53,10 @@ def letter_parity(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``doc_id, doc, line_no, line, length, node`` of each line long enough to count; ``doc`` and ``node`` are hashes."""
+    """``doc_id, doc, line_no, line, length, node`` of each line with several words or ``least_chars``; ``doc`` and ``node`` are hashes."""
     cut = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.split("text", "\n").alias("lines"))  # hashes a text once, not for each line
     lines = cut.select("doc_id", "doc", F.posexplode("lines").alias("line_no", "line"))
-    return lines.where(F.length("line") >= least_chars).select("*", F.length("line").alias("length"), F.xxhash64("line").alias("node"))
+    return lines.where((F.length("line") >= least_chars) | F.col("line").rlike(SEVERAL_WORDS)).select("*", F.length("line").alias("length"), F.xxhash64("line").alias("node"))
 
 
 def perhaps_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -73,15 +77,17 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int =
 
     Lines count in the order of ``doc_id`` and place.  Lines are one group if a
     chain of lines, each within ``edits`` edits of the next, joins them; the
-    first line of a group stays.
+    first line of a group stays.  Lines under ``least_chars`` are one group if
+    they are equal, and single words among them always stay.
     """
     lines = document_lines(docs.select("doc_id", "text"), least_chars)
     places = stored(lines.select("doc_id", "doc", "line_no", "node"), "line_places")
-    members = segment_keys(lines, edits)
+    long = lines.where(F.col("length") >= least_chars)
+    members = segment_keys(long, edits)
 
     def texts(nodes: DataFrame) -> DataFrame:
         # An inner join, since Spark moves a semi join ahead of the bit table.
-        return perhaps_among(lines, nodes).join(nodes, "node").groupBy("node").agg(F.first("line").alias("line")).select(
+        return perhaps_among(long, nodes).join(nodes, "node").groupBy("node").agg(F.first("line").alias("line")).select(
             "node", F.struct(F.length("line").alias("length"), letter_parity(F.col("line")).alias("odd_letters"), "line").alias("traits"))
 
     def within_edits(a: Column, b: Column) -> Column:
