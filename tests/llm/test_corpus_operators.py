@@ -252,6 +252,18 @@ def test_short_lines_repeat_only_if_equal(spark):
     assert {row["row"]["doc_id"]: row["kept_text"] for row in found} == {1: rows[0][1], 2: "- apples\nstep 2 of 9\n} else {", 3: rows[2][1]}
 
 
+@pytest.mark.parametrize("noise", [0, 1e-4])
+def test_copies_leave_room_for_other_neighbours(spark, noise):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(500, 16))
+    vectors[:12] = vectors[0] + noise * rng.normal(size=(12, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {row["vec_id"] for row in vector_search.nearest_neighbours(table, table.where("vec_id = 0"), k=20).collect()}
+    best = [i for i in np.argsort(-(vectors @ vectors[0])) if i][:20]
+    assert len(found) == 20 and len(found & set(best)) >= 18
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

@@ -56,27 +56,32 @@ class Forest:
                                for part in np.array_split(even, len(even) // 1024 + 1)])
 
     def candidates(self, queries, entries: int):
-        """For each query, which vectors share prefixes with it, the longest that hold ``entries`` entries in all trees."""
+        """For each query, which vectors share prefixes with it, the longest that hold ``entries`` entries in all trees.
+
+        Copies of a query, or nearly so, have an entry in every tree.  So prefixes
+        are shortened further until they also hold half as many different vectors,
+        or all there are; other queries have these by then.
+        """
         import numpy as np
 
         strings = self.strings(np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)).T
-        low, high = np.zeros(strings.shape, np.int64), np.full(strings.shape, self.order.shape[1])
-        open_ = np.ones(strings.shape[1], bool)
+        shared = np.zeros((strings.shape[1], self.order.shape[1]), bool)
+        different = min(entries // 2, self.order.shape[1])
+        open_ = np.arange(strings.shape[1])
         for cut in range(BITS):
             head = strings[:, open_] >> cut << cut
             first = np.stack([np.searchsorted(own, h) for own, h in zip(self.sorted, head)])
             last = np.stack([np.searchsorted(own, h + (1 << cut)) for own, h in zip(self.sorted, head)])
             enough = (last - first).sum(axis=0) >= entries
-            done = np.flatnonzero(open_)[enough]
-            low[:, done], high[:, done] = first[:, enough], last[:, enough]
-            open_[done] = False
-            if not open_.any():
+            full = open_[enough]
+            for own, a, b in zip(self.order, first[:, enough], last[:, enough]):
+                size = b - a
+                starts = np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
+                shared[np.repeat(full, size), own[starts + np.arange(len(starts))]] = True
+            open_ = np.concatenate([open_[~enough], full[shared[full].sum(axis=1) < different]])
+            if not len(open_):
                 break
-        shared = np.zeros((strings.shape[1], self.order.shape[1]), bool)
-        for own, a, b in zip(self.order, low, high):
-            size = b - a
-            starts = np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-            shared[np.repeat(np.arange(len(a)), size), own[starts + np.arange(len(starts))]] = True
+        shared[open_] = True
         return shared
 
     def nearest(self, queries, k: int, entries: int):
