@@ -148,6 +148,19 @@ def test_quality_counts_equal_brute_force(docs, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def test_texts_without_common_words_of_their_language_fail(spark):
+    """All texts are made up for the test, the one of random letters too."""
+    rng = random.Random(6)
+    common = {"en": ["the", "of", "and", "to", "in", "is"], "fr": ["de", "la", "et", "les", "en", "des"]}
+    prose = lambda lang: " ".join(rng.choice(common[lang]) if rng.random() < 0.25 else invented(rng, lang, 1) + "ver" for _ in range(200))
+    letters = lambda: " ".join("".join(rng.choices("bcdfghjklmnpqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(200))
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en", "fr"] * 40)]
+    rows += [(i, " ".join(invented(rng, words=1) + "ingver" for _ in range(200)), "unspaced") for i in range(80, 120)]  # no short words at all
+    rows += [(200, letters(), "en"), (201, prose("fr").replace("é", "e"), "en"), (202, letters() + " the", "en"), (203, letters(), "rare")]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {row["doc_id"] for row in found if not row["kept"]} == {200, 201, 202}
+
+
 def smallest_reachable(links):
     """Each node's smallest reachable node, by union-find."""
     parent = {node: node for link in links for node in link}

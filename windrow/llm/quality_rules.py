@@ -3,8 +3,9 @@
 The rules count words, repeated lines and repeated five-word windows.  The
 distribution check compares two histograms of a document with those of its
 language: character classes, and the language's most common short words.  Both
-distances are Jensen-Shannon distances, between 0 (alike) and 1.  Texts too
-short for a histogram are left to the rules.
+distances are Jensen-Shannon distances, between 0 (alike) and 1.  A text that
+should hold common words of its language but has next to none is gibberish or in
+another language.  Texts too short for a histogram are left to the rules.
 
 Everything runs inside Spark's own functions.
 """
@@ -28,6 +29,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 #: Documents under this many words have no usable histogram; languages under so many are compared with all documents.
 GUARD_WORDS, GUARD_LANGUAGE_WORDS = 40, 5000
 MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.30, 0.45
+#: Texts that should hold so many common words need this share of them.  Fewer can be missing by chance, or where words aren't spaced.
+GUARD_COMMON, LEAST_COMMON_SHARE = 8, 0.1
 
 
 def repeated_words(words: Column) -> Column:
@@ -124,18 +127,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, class_distance, word_distance, kept, row``.
     A null or empty text has no words and fails.  A document whose language is
-    null or rare is compared with all documents.  An empty table gives an empty
-    result.
+    null or rare is compared with all documents, and may lack common words.  An
+    empty table gives an empty result.
     """
     references = stored(language_references(docs), "language_references")
+    none_common = js_distance(F.transform("word_shares", lambda _, k: (k == F.size("common")).cast("double")), F.col("word_shares"))
     own = references.where(F.col("lang").isNotNull() & (F.col("language_words") >= GUARD_LANGUAGE_WORDS)).select(
-        F.col("lang").alias("of_lang"), F.struct("common", "word_shares", "class_shares").alias("own"))
+        F.col("lang").alias("of_lang"), F.struct("common", "word_shares", "class_shares", none_common.alias("none_common")).alias("own"))
     pooled = references.where("lang is null").select("common", "word_shares", "class_shares").first()
     if pooled is None:
         fallback = F.lit(None).cast(own.schema["own"].dataType)
     else:
         fallback = F.struct(F.array(*map(F.lit, pooled["common"])).cast("array<string>").alias("common"),
-                            F.array(*map(F.lit, pooled["word_shares"])).alias("word_shares"), F.array(*map(F.lit, pooled["class_shares"])).alias("class_shares"))
+                            F.array(*map(F.lit, pooled["word_shares"])).alias("word_shares"), F.array(*map(F.lit, pooled["class_shares"])).alias("class_shares"),
+                            F.lit(None).cast("double").alias("none_common"))
     rows = docs.select("doc_id", "lang", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     found = features(rows.join(own, F.col("lang") == F.col("of_lang"), "left").withColumn("language", F.coalesce("own", fallback)))
     words, reference = F.col("found.words"), F.col("language")
@@ -148,10 +153,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         F.get("found.classes", F.lit(len(CLASSES) - 1)).alias("n_symbols"), repeated_lines(F.col("found.text")).alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
         js_distance(F.transform("found.classes", lambda n: n.cast("double")), reference["class_shares"]).alias("class_distance"),
-        let(bins, lambda b: js_distance(b, reference["word_shares"])).alias("word_distance"))
+        let(bins, lambda b: F.struct(js_distance(b, reference["word_shares"]).alias("distance"), (F.col("found.n_words") - F.element_at(b, -1)).alias("n"))).alias("common"),
+        (F.col("found.n_words") * (1 - F.element_at(reference["word_shares"], -1))).alias("usual_common"), reference["none_common"].alias("none_common"))
+    counted = counted.withColumn("word_distance", F.col("common.distance"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    foreign = (F.col("none_common").isNotNull() & (F.col("usual_common") >= GUARD_COMMON)
+               & ((F.col("word_distance") >= F.col("none_common")) | (F.col("common.n") < LEAST_COMMON_SHARE * F.col("usual_common"))))
     alike = ((F.col("n_words") < GUARD_WORDS) | F.col("class_distance").isNull() | F.col("word_distance").isNull()
-             | ((F.col("class_distance") <= MOST_CLASS_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE)))
+             | ((F.col("class_distance") <= MOST_CLASS_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE) & ~foreign))
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                           "class_distance", "word_distance", (~failed & alike).alias("kept"), "row")
 
