@@ -232,6 +232,13 @@ def test_one_document_of_each_group_stays(docs):
     assert {5, 7, 106} <= ids and not {100, 101, 102, 107} & ids
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    first, second, third = (invented(random.Random(k), words=30) for k in range(3))
+    rows = [(1, first), (1, first), (2, second), (3, second), (3, third), (None, first), (None, "own words"), (None, "own words"), (4, None), (4, None)]
+    kept = shingle_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, first), (2, second), (3, third), (None, "own words"), (4, None), (4, None)]))
+
+
 def test_lines_within_edits_share_a_key(spark):
     rng, rows = random.Random(2), []
     for _ in range(400):

@@ -25,7 +25,7 @@ from windrow.tables import load
 
 BAND_RATIO = 1.4
 SKETCH_BITS = 512
-SETS = "doc_id long, n_shingles long, node long, sketch array<long>, keys array<long>"
+SETS = "doc_id long, row_key long, n_shingles long, node long, sketch array<long>, keys array<long>"
 
 
 class WordHashes(dict):
@@ -130,6 +130,11 @@ def may_be_similar(a: Column, b: Column, percent: int) -> Column:
             & ((100 + percent) * flipped <= (100 - percent) * (a["n"] + b["n"])))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of a document's id and text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def shingle_sets(docs: DataFrame, words_each: int, percent: int | None) -> DataFrame:
     """Each document's set size and hash, and its join keys, or the set itself if ``percent`` is None."""
     def describe(batches):
@@ -138,30 +143,23 @@ def shingle_sets(docs: DataFrame, words_each: int, percent: int | None) -> DataF
         import xxhash
 
         for batch in batches:
-            ids, at = batch.column(0), 0
-            for texts in byte_texts(batch.column(1)):
+            ids, row_keys, at = batch.column(0), batch.column(1), 0
+            for texts in byte_texts(batch.column(2)):
                 sets = [shingle_set(text, words_each) for text in texts]
                 lists = [s if percent is None or not len(s) else block_keys(s, percent) for s in sets]
                 offsets = np.concatenate([[0], np.cumsum([len(own) for own in lists])]).astype(np.int32)
                 nodes = [int.from_bytes(xxhash.xxh3_64_digest(s.tobytes()), "big", signed=True) if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays([ids.slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                yield pa.RecordBatch.from_arrays([ids.slice(at, len(texts)), row_keys.slice(at, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                                                   pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64())),
                                                   pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint64), *lists]).view(np.int64)))],
-                                                 ["doc_id", "n_shingles", "node", "sketch", "keys"])
+                                                 ["doc_id", "row_key", "n_shingles", "node", "sketch", "keys"])
                 at += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, SETS)
-
+    return docs.select(F.col("doc_id").cast("long"), row_key(docs).alias("row_key"), "text").mapInArrow(describe, SETS)
 
-def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    Returns ``doc_id, n_shingles, component_id`` for every row: the smallest
-    ``doc_id`` reachable over links.  Letters A to Z count as lower case.  Null
-    and empty texts have no shingles and are linked with nothing.  Equal sets are
-    one node of the join, so thousands of copies cost one comparison.  Documents
-    without an id join the groups of equal documents only.
-    """
+def document_groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, root`` for every row; linked documents have one ``root``, those without words none."""
     described = stored(shingle_sets(docs, words_each, percent), "shingle_sets")
     nodes = stored(described.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.struct(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).alias("traits")), "nodes")
@@ -177,16 +175,36 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
 
     members = described.select(F.explode("keys").alias("key"), "node")
     roots = linked_groups(members, lambda wanted: nodes.join(wanted, "node").select("node", "traits"), lambda a, b: may_be_similar(a, b, percent), full_sets, similar)
-    grouped = described.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return described.select("doc_id", "row_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("node")
+
+
+def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
+
+    Returns ``doc_id, n_shingles, component_id`` for every row: the smallest
+    ``doc_id`` reachable over links.  Letters A to Z count as lower case.  Null
+    and empty texts have no shingles and are linked with nothing.  Equal sets are
+    one node of the join, so thousands of copies cost one comparison.  Documents
+    without an id join the groups of equal documents only.
+    """
+    grouped = document_groups(docs, words_each, percent)
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of each group, with the columns of ``docs``."""
-    groups = similar_documents(docs, words_each, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    """Keep the document with the smallest id of each group, with the columns of ``docs``.
+
+    Rows are told apart by id and text, so ids may repeat or be null.  Of rows
+    equal in both one stays; only these few are shuffled with their texts.
+    """
+    groups = stored(document_groups(docs, words_each, percent).where("root is not null").select("doc_id", "row_key", "root"), "document_groups")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = groups.groupBy("root").agg(F.min(place)["row_key"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = groups.join(first, "root").where("row_key <> first").select("row_key").distinct()
+    again = groups.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
+    rows = docs.select(row_key(docs).alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(dropped, "row_key", "left_anti")
+    return rows.join(again, "row_key", "left_anti").unionAll(rows.join(again, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
