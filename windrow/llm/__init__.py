@@ -12,4 +12,7 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 - ``vector_search``  nearest neighbours through a forest of hash prefixes
 - ``language_id``    language by code length under byte-context trees
 - ``web_archive``    WARC records in seekable Zstandard bundles
+- ``fill_in_middle`` texts rearranged so that a model learns to fill in their middle
+- ``source_divergence``  how far the wording of the sources differs
+- ``near_vectors``   nearly equal embeddings, one of each group kept
 """

@@ -87,6 +87,17 @@ def byte_texts(column, step: int = 512) -> Iterator[list[bytes | None]]:
         yield raw.slice(at, step).to_pylist()
 
 
+def bounded_slices(batch, column: str, most_bytes: int = 1 << 24) -> Iterator:
+    """An Arrow batch in slices whose texts in ``column`` take about ``most_bytes``, or hold one longer text."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // most_bytes, prepend=-1))
+    for at, end in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(at, end - at)
+
+
 def smallest_by_hash(df: DataFrame, rows: int, key: str) -> DataFrame:
     """A repeatable sample of at most ``rows`` rows."""
     return df.orderBy(F.xxhash64(key, F.lit(11)), key).limit(rows)
