@@ -19,6 +19,7 @@ from windrow.tables import load, load_in_order
 THRESHOLD_M = 50.0
 SPAN_MS = 10_000
 STREAM_WINDOW_MS = 10_000
+SPEED_LIMIT = 100
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +85,23 @@ def car_count_windows(df: DataFrame, size: int = 50) -> DataFrame:
                       "avg_speed", "metres")
 
 
+def speeding_episodes(df: DataFrame, limit: int = SPEED_LIMIT, pause_ms: int = SPAN_MS) -> DataFrame:
+    """Each unbroken stretch of readings above ``limit`` km/h, at most ``pause_ms`` apart, with its length and top speed.
+
+    Readings of a car at one time count as one, with the highest speed; those
+    without a speed don't count.  The reading before each one, and then the start
+    of the stretch that it belongs to, are running maxima over slices of time, so
+    a car is spread over many tasks.
+    """
+    merged = df.where("speed is not null").groupBy("car_id", "time_ms").agg(F.max("speed").alias("speed"))
+    before = running_aggregate(merged, ["time_ms"], ["car_id"], value=F.struct("time_ms", "speed"), op="max", name="before", inclusive=False)
+    goes_on = (F.col("before.speed") > limit) & (F.col("time_ms") - F.col("before.time_ms") <= pause_ms)
+    fast = before.where(F.col("speed") > limit).select("car_id", "time_ms", "speed", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("time_ms")).alias("start"))
+    within = running_aggregate(fast, ["time_ms"], ["car_id"], value="start", op="max", name="started_ms")
+    return within.groupBy("car_id", "started_ms").agg(
+        F.max("time_ms").alias("ended_ms"), F.count("*").alias("readings"), F.max("speed").alias("top_speed"))
+
+
 def window_summary(rows: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
     """Per car and tumbling window: readings, avg/max speed and metres driven."""
     start = epoch_bucket_ms(F.col("time_ms"), window_ms)
@@ -113,6 +131,10 @@ def car_count_window_job(spark: SparkSession, root: str) -> DataFrame:
     return car_count_windows(readings(spark, root))
 
 
+def speeding_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    return speeding_episodes(readings(spark, root))
+
+
 def top_speed_job(spark: SparkSession, root: str) -> DataFrame:
     return delta_trigger.top_speed(readings(spark, root), THRESHOLD_M, SPAN_MS)
 
@@ -176,4 +198,13 @@ CAR_COUNT_WINDOWS_SQL = """
     GROUP BY car_id, (rn - 1) // 50 HAVING COUNT(*) = 50
 """
 
+SPEEDING_EPISODES_SQL = """
+    WITH merged AS (SELECT car_id, time_ms, MAX(speed) AS speed FROM car_readings WHERE speed IS NOT NULL GROUP BY ALL),
+    marked AS (SELECT *, speed > 100 AND NOT COALESCE(LAG(speed) OVER car > 100 AND time_ms - LAG(time_ms) OVER car <= 10000, FALSE) AS starts
+               FROM merged WINDOW car AS (PARTITION BY car_id ORDER BY time_ms)),
+    numbered AS (SELECT *, SUM(starts::INTEGER) OVER (PARTITION BY car_id ORDER BY time_ms) AS episode FROM marked)
+    SELECT car_id, MIN(time_ms) AS started_ms, MAX(time_ms) AS ended_ms, COUNT(*) AS readings, MAX(speed) AS top_speed
+    FROM numbered WHERE speed > 100 GROUP BY car_id, episode
+"""
+
 CAR_READINGS_SQL = "SELECT car_id, speed, distance, time_ms FROM car_readings"

@@ -9,11 +9,14 @@ each triangle is found exactly once, from its apex.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.render import render_tuple_lines
-from windrow.tables import load
+from windrow.tables import load, written
+
+#: Rounds between two written results of the core numbers.
+ROUNDS_AT_ONCE = 4
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -70,6 +73,34 @@ def vertex_triangle_counts(edges: DataFrame) -> DataFrame:
     return counts.join(deg, "vertex").select("vertex", "degree", "triangles")
 
 
+def _supported(ends: DataFrame, bounds: DataFrame) -> DataFrame:
+    """For each vertex, the largest k such that k neighbours have a bound of at least k."""
+    theirs = ends.join(bounds.withColumnRenamed("vertex", "neighbour"), "neighbour").groupBy("vertex", "core").agg(F.count("*").alias("n"))
+    at_least = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
+    return theirs.select("vertex", F.least("core", at_least).alias("core")).groupBy("vertex").agg(F.max("core").alias("core"))
+
+
+def vertex_core_numbers(edges: DataFrame) -> DataFrame:
+    """The core number of every vertex: the largest k with a set around it in which all have k neighbours.
+
+    A vertex's degree is an upper bound.  Each round lowers a bound to what the
+    neighbours' bounds support; once none changes, all are exact.  Neighbours are
+    counted per bound before they meet, so a hub costs as many rows as its
+    neighbours have different bounds.
+    """
+    clean = clean_edges(edges)
+    both = [F.struct(F.col(a).alias("vertex"), F.col(b).alias("neighbour")) for a, b in (("v1", "v2"), ("v2", "v1"))]
+    ends = written(clean.select(F.inline(F.array(*both))), "edge_ends")
+    bounds, total = ends.groupBy("vertex").agg(F.count("*").alias("core")), None
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            bounds = _supported(ends, bounds)
+        bounds = written(bounds, "core_bounds")
+        before, total = total, bounds.agg(F.sum("core")).first()[0]
+        if total == before:
+            return bounds
+
+
 def triangle_lines(edges: DataFrame) -> DataFrame:
     """Triangles rendered as ``(apex, low, high)`` text lines."""
     return render_tuple_lines(triangles(edges), "line")
@@ -93,6 +124,10 @@ def vertex_triangle_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return vertex_triangle_counts(load(spark, root, "graph_edges"))
 
 
+def vertex_core_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    return vertex_core_numbers(load(spark, root, "graph_edges"))
+
+
 def write_text_tuples_job(spark: SparkSession, root: str) -> DataFrame:
     return triangle_lines(load(spark, root, "graph_edges"))
 

@@ -69,6 +69,19 @@ def url_activity(ranks: DataFrame, visits: DataFrame) -> DataFrame:
                       "revenue", F.col("distinct_ips").cast("long"))
 
 
+def visitor_revenue_and_rank(visits: DataFrame, ranks: DataFrame, year: int = YEAR) -> DataFrame:
+    """Per visitor address: visits in ``year`` to ranked pages, their ad revenue and the pages' average rank.
+
+    A page with several rank rows has the largest of its ranks, so it doesn't
+    multiply visits.  Visits are summed per address and page before they meet the
+    ranks, which keeps a much visited page small.
+    """
+    rank = ranks.groupBy("url").agg(F.max("page_rank").alias("page_rank"))
+    seen = visits_in_year(visits, year).groupBy("source_ip", "url").agg(F.count("*").alias("visits"), F.sum("ad_revenue").alias("revenue"))
+    return seen.join(rank, "url").groupBy("source_ip").agg(
+        F.sum("visits").alias("visits"), F.sum("revenue").alias("revenue"), (F.sum(F.col("page_rank") * F.col("visits")) / F.sum("visits")).alias("avg_rank"))
+
+
 def write_weblog_report(result: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write ``page_rank|url|avg_duration`` lines without a header; returns the lines."""
     return write_delimited(result, path, RANK_COLUMNS, "|", overwrite)
@@ -88,6 +101,10 @@ def weblog_analysis_job(spark, root):
     return weblog_analysis(*_tables(spark, root))
 
 
+def visitor_revenue_and_rank_job(spark, root):
+    return visitor_revenue_and_rank(load(spark, root, "page_visits"), load(spark, root, "page_ranks"))
+
+
 def keyword_pages_job(spark, root):
     return keyword_pages(load(spark, root, "web_docs"))
 
@@ -152,3 +169,9 @@ URL_ACTIVITY_SQL = """
 """
 
 REPORT_LINES_SQL = f"SELECT page_rank || '|' || url || '|' || avg_duration AS line FROM ({WEBLOG_ANALYSIS_SQL})"
+
+VISITOR_REVENUE_SQL = f"""
+    WITH ranked AS (SELECT url, MAX(page_rank) AS page_rank FROM page_ranks GROUP BY url)
+    SELECT source_ip, COUNT(*) AS visits, SUM(ad_revenue) AS revenue, AVG(page_rank) AS avg_rank
+    FROM ({VISITS_IN_YEAR_SQL}) JOIN ranked USING (url) GROUP BY source_ip
+"""

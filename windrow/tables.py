@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.session import ensure_utc
+from windrow.session import ensure_utc, scratch_path
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,14 @@ def load_in_order(spark: SparkSession, root: str, name: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    Later steps neither repeat the work before it nor depend on the executors
+    that did it.  The files stay until the folder is cleaned.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
