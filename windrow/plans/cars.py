@@ -102,29 +102,37 @@ def speeding_episodes(df: DataFrame, limit: int = SPEED_LIMIT, pause_ms: int = S
         F.max("time_ms").alias("ended_ms"), F.count("*").alias("readings"), F.max("speed").alias("top_speed"))
 
 
-def window_summary(rows: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
-    """Per car and tumbling window: readings, avg/max speed and metres driven."""
-    start = epoch_bucket_ms(F.col("time_ms"), window_ms)
-    return rows.groupBy("car_id", F.timestamp_millis(start).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("speed").alias("avg_speed"),
-        F.max("speed").alias("max_speed"),
-        (F.max("distance") - F.min("distance")).alias("metres"),
-    )
+def window_parts(rows: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
+    """Per car and tumbling window, sums and bounds that can be merged with those of further rows."""
+    return rows.groupBy("car_id", epoch_bucket_ms(F.col("time_ms"), window_ms).alias("start_ms")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("speed").alias("speeds"), F.sum("speed").alias("total_speed"), F.max("speed").alias("max_speed"),
+        F.min("distance").alias("least"), F.max("distance").alias("most"), F.max("time_ms").alias("latest_ms"))
 
 
-def car_speed_windows_replay(ordered: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
-    """Window summaries as a stream with ascending event time would give them.
+def window_summary(parts: DataFrame) -> DataFrame:
+    """Per car and window: readings, average and largest speed and metres driven."""
+    return parts.select("car_id", F.timestamp_millis("start_ms").alias("window_start"), "readings",
+                        F.when(F.col("speeds") > 0, F.col("total_speed") / F.col("speeds")).alias("avg_speed"), "max_speed", (F.col("most") - F.col("least")).alias("metres"))
+
+
+def readings_in_time(ordered: DataFrame, window_ms: int = STREAM_WINDOW_MS, seen_before: int | None = None) -> DataFrame:
+    """The readings whose window was still open when they came, as a stream with ascending event time has them.
 
     ``ordered`` carries the delivery order in ``_file`` and ``_row``.  The
-    watermark before a row is the largest time_ms of all earlier rows; a row is
-    dropped when its window ends at or before that watermark.
+    watermark before a row is the largest time_ms of all earlier rows, those up
+    to ``seen_before`` included; a row is dropped when its window ends at or
+    before that watermark.
     """
     wm = running_aggregate(ordered, ["_file", "_row"], value="time_ms", op="max", name="_wm", inclusive=False,
                            slices=file_slices("_file", "_row"))
+    wm = wm.withColumn("_wm", F.greatest("_wm", F.lit(seen_before).cast("long")))
     end = epoch_bucket_ms(F.col("time_ms"), window_ms) + F.lit(window_ms)
-    kept = wm.where(F.col("_wm").isNull() | (end > F.col("_wm")))
-    return window_summary(kept, window_ms)
+    return wm.where(F.col("_wm").isNull() | (end > F.col("_wm")))
+
+
+def car_speed_windows_replay(ordered: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
+    """Window summaries of readings in delivery order, late ones dropped."""
+    return window_summary(window_parts(readings_in_time(ordered, window_ms), window_ms))
 
 
 def car_count_window_job(spark: SparkSession, root: str) -> DataFrame:

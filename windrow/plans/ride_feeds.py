@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from windrow.functions.geo import CITY_GRID, Grid
 from windrow.operators.ordering import running_aggregate
-from windrow.plans.rides import POPULAR_THRESHOLD
+from windrow.plans.rides import CLEANSED_WIRE_VALUES_SQL, POPULAR_THRESHOLD, cleansed_wire_values, count_places, ride_event_points
 from windrow.sources.rides import RIDE_COLUMNS, convert_trips, event_time, wire_to_events
-from windrow.sources.topic import topic_records
+from windrow.sources.topic import read_topic, topic_records, write_topic
 from windrow.tables import load
 
 RIDES_TOPIC = "rides-cleansed"
@@ -32,40 +32,48 @@ def topic_ride_events(records: DataFrame, topic: str = RIDES_TOPIC) -> DataFrame
     return wire_to_events(recs, "value", keep=("published_at", "kafka_partition", "msg_offset"))
 
 
-def popular_places_from_topic(
-    records: DataFrame, threshold: int = POPULAR_THRESHOLD, delay_ms: int = OUT_OF_ORDER_MS,
-    grid: Grid = CITY_GRID,
-) -> DataFrame:
-    """Popular places over the topic on event time with a bounded out-of-order delay."""
-    events = topic_ride_events(records)
-    ordered = running_aggregate(
-        events.withColumn("_ms", F.unix_millis("event_time")),
-        ["published_at", "kafka_partition", "msg_offset"],
-        value="_ms", op="max", name="_seen", inclusive=False,
-    )
-    watermark = F.col("_seen") - F.lit(delay_ms)
+def open_topic_windows(records: DataFrame, delay_ms: int = OUT_OF_ORDER_MS, grid: Grid = CITY_GRID, seen_before: int | None = None) -> DataFrame:
+    """``cell, is_start, end_ms, cnt``: records per window that was still open when they came.
+
+    The watermark before a record is ``delay_ms`` behind the largest event time of
+    the records before it, those up to ``seen_before`` included.
+    """
+    events = topic_ride_events(records).withColumn("_ms", F.unix_millis("event_time"))
+    ordered = running_aggregate(events, ["published_at", "kafka_partition", "msg_offset"], value="_ms", op="max", name="_seen", inclusive=False)
+    watermark = F.greatest("_seen", F.lit(seen_before).cast("long")) - F.lit(delay_ms)
     start = F.col("is_start")
     lon = F.when(start, F.col("start_lon")).otherwise(F.col("end_lon"))
     lat = F.when(start, F.col("start_lat")).otherwise(F.col("end_lat"))
-    pts = ordered.select("is_start", "_ms", watermark.alias("_wm"), grid.cell(lon, lat).alias("cell"))
-    pts = pts.where(F.col("cell").isNotNull())
-    # Each record lies in size/slide windows; window k ends at the first slide
-    # boundary after the record, plus k slides.
-    n_windows = SIZE_MS // SLIDE_MS
+    points = ordered.select(grid.cell(lon, lat).alias("cell"), "is_start", "_ms", watermark.alias("_wm")).where(F.col("cell").isNotNull())
+    # Window k of a record ends at the first slide boundary after it, plus k slides.
     first_end = (F.floor(F.col("_ms") / F.lit(SLIDE_MS)).cast("long") + 1) * F.lit(SLIDE_MS)
-    ends = F.transform(F.sequence(F.lit(0), F.lit(n_windows - 1)), lambda k: first_end + k * F.lit(SLIDE_MS))
-    exploded = pts.select("cell", "is_start", "_wm", F.explode(ends).alias("_end"))
-    open_windows = exploded.where(F.col("_wm").isNull() | (F.col("_end") > F.col("_wm")))
-    counted = (
-        open_windows.groupBy("cell", "is_start", "_end").agg(F.count(F.lit(1)).alias("cnt"))
-        .where(F.col("cnt") >= threshold)
-    )
-    return counted.select(
-        grid.centre_lon(F.col("cell")).alias("cell_lon"),
-        grid.centre_lat(F.col("cell")).alias("cell_lat"),
-        F.timestamp_millis(F.col("_end")).alias("window_end"),
-        "is_start", "cnt",
-    )
+    ends = F.array(*[first_end + F.lit(k * SLIDE_MS) for k in range(SIZE_MS // SLIDE_MS)])
+    windows = points.select("cell", "is_start", "_wm", F.explode(ends).alias("end_ms")).where(F.col("_wm").isNull() | (F.col("end_ms") > F.col("_wm")))
+    return windows.groupBy("cell", "is_start", "end_ms").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def places_of_windows(windows: DataFrame, threshold: int = POPULAR_THRESHOLD, grid: Grid = CITY_GRID) -> DataFrame:
+    """Popular places from counts per cell, flag and end of window."""
+    return windows.where(F.col("cnt") >= threshold).select(
+        grid.centre_lon(F.col("cell")).alias("cell_lon"), grid.centre_lat(F.col("cell")).alias("cell_lat"),
+        F.timestamp_millis(F.col("end_ms")).alias("window_end"), "is_start", "cnt")
+
+
+def popular_places_from_topic(records: DataFrame, threshold: int = POPULAR_THRESHOLD, delay_ms: int = OUT_OF_ORDER_MS,
+                              grid: Grid = CITY_GRID) -> DataFrame:
+    """Popular places over the topic on event time with a bounded out-of-order delay."""
+    return places_of_windows(open_topic_windows(records, delay_ms, grid), threshold, grid)
+
+
+def publish_cleansed_rides(events: DataFrame, target: str, topic: str = RIDES_TOPIC) -> None:
+    """Publish the events inside the city to the ride topic, beside what it holds."""
+    write_topic(cleansed_wire_values(events), target, topic)
+
+
+def popular_places_all_feeds(spark: SparkSession, source: str, topic: str = RIDES_TOPIC, threshold: int = POPULAR_THRESHOLD) -> DataFrame:
+    """Popular places over every record of the ride topic from the earliest offset, whoever published it and however late."""
+    events = topic_ride_events(read_topic(spark, source, topic))
+    return count_places(ride_event_points(events.where("event_time is not null")), threshold)
 
 
 def merge_ride_feeds(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -119,6 +127,21 @@ _TOPIC_EVENTS = """
       AND end_lon IS NOT NULL AND end_lat IS NOT NULL AND (p_text = '' OR passenger_count IS NOT NULL)
 """
 
+POPULAR_PLACES_ALL_FEEDS_SQL = f"""
+    WITH feeds AS (SELECT NULL AS published_at, 0 AS kafka_partition, 0 AS msg_offset, value FROM topic_records WHERE topic = 'rides-cleansed'
+                   UNION ALL SELECT NULL, 0, 0, value FROM ({CLEANSED_WIRE_VALUES_SQL})),
+    ev AS ({_TOPIC_EVENTS.replace("topic_records WHERE topic = 'rides-cleansed'", "feeds")}),
+    places AS (
+      SELECT is_start, epoch_ms(event_time) AS ms, (LEAST(FLOOR((lat - 40.50::DOUBLE) / 0.005::DOUBLE), 89) * 120
+             + LEAST(FLOOR((lon + 74.30::DOUBLE) / 0.005::DOUBLE), 119))::INTEGER AS cell
+      FROM (SELECT *, CASE WHEN is_start THEN start_lon ELSE end_lon END AS lon, CASE WHEN is_start THEN start_lat ELSE end_lat END AS lat FROM ev)
+      WHERE lon BETWEEN -74.30::DOUBLE AND -73.70::DOUBLE AND lat BETWEEN 40.50::DOUBLE AND 40.95::DOUBLE)
+    SELECT -74.30::DOUBLE + (cell % 120 + 0.5::DOUBLE) * 0.005::DOUBLE AS cell_lon,
+           40.50::DOUBLE + (cell // 120 + 0.5::DOUBLE) * 0.005::DOUBLE AS cell_lat,
+           to_timestamp((ms // 300000 + 1 + k) * 300) AS window_end, is_start, COUNT(*) AS cnt
+    FROM places, (SELECT UNNEST([0, 1, 2]) AS k) GROUP BY ALL HAVING COUNT(*) >= 20
+"""
+
 POPULAR_PLACES_FROM_TOPIC_SQL = f"""
     WITH ev AS ({_TOPIC_EVENTS}),
     wm AS (

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from windrow.operators.delta_trigger import TOP_SPEED_SCHEMA
-from windrow.plans.cars import STREAM_WINDOW_MS
+from windrow.plans.cars import STREAM_WINDOW_MS, readings_in_time, window_parts, window_summary
+from windrow.streaming.sinks import merged_table
 
 STATE_SCHEMA = "anchor double, fired long, times array<long>, speeds array<int>, dists array<double>"
 
@@ -74,3 +75,24 @@ def top_speed_stream(readings: DataFrame, threshold: float = 50.0, span_ms: int
         _top_speed_state(threshold, span_ms), TOP_SPEED_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def car_speed_windows(spark: SparkSession, readings: DataFrame, checkpoint: str, table: str, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
+    """Window summaries of a stream of readings whose event time ascends; those whose window had closed are dropped.
+
+    Whether a reading is late is decided row by row in delivery order (``_file``,
+    ``_row``), so the result doesn't depend on how rows fall into batches.  The
+    table holds a window's sums; the largest time in it is the largest seen, since
+    a reading that advances the time is never late.  Returns all windows at the
+    end of the input.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        seen = None if current is None else current.agg(F.max("latest_ms")).first()[0]
+        new = window_parts(readings_in_time(batch, window_ms, seen), window_ms)
+        if current is None:
+            return new
+        return current.unionByName(new).groupBy("car_id", "start_ms").agg(
+            *[F.sum(c).alias(c) for c in ("readings", "speeds", "total_speed")], F.max("max_speed").alias("max_speed"),
+            F.min("least").alias("least"), F.max("most").alias("most"), F.max("latest_ms").alias("latest_ms"))
+
+    return window_summary(merged_table(spark, readings, checkpoint, table, merge))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.plans.posts import TRACKED_TERMS, tracked_posts
-from windrow.sources.statuses import parse_statuses
+from windrow.sources.statuses import POST_COLUMNS, parse_deletions, parse_statuses
+from windrow.streaming.sinks import merged_table
 
 
 def tweets_per_user_stream(feed: DataFrame, size: str = "30 seconds", lateness: str = "30 minutes",
@@ -23,6 +24,29 @@ def tweets_per_user_stream(feed: DataFrame, size: str = "30 seconds", lateness:
     return out.select("user_name", F.col("w.start").alias("window_start"), "cnt")
 
 
+# ---------------------------------------------------------------- table of posts
+
+def surviving_posts(spark: SparkSession, feed: DataFrame, checkpoint: str, table: str) -> DataFrame:
+    """The posts of a stream of raw statuses that nobody has deleted, one row per post.
+
+    The table holds a row for every post and every deletion notice seen.  A
+    notice takes the post's content out of the table for good, also if the post
+    arrives after it.  Of several deliveries of a post the latest counts, so
+    neither the order of messages nor repeats matter.  Returns the latest version
+    without the marks of deleted posts.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        posts, _ = parse_statuses(batch)
+        found = posts.select("tweet_id", F.struct("received_at", "feed_id", *[c for c in POST_COLUMNS if c not in ("received_at", "feed_id", "tweet_id")]).alias("post"), F.lit(False).alias("deleted"))
+        known = found.unionByName(parse_deletions(batch).withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+        known = known if current is None else current.unionByName(known)
+        latest = F.max_by("post", F.when(F.col("post").isNotNull(), F.struct("post.received_at", "post.feed_id")))
+        return known.groupBy("tweet_id").agg(latest.alias("post"), F.max("deleted").alias("deleted")).withColumn("post", F.when(~F.col("deleted"), F.col("post")))
+
+    kept = merged_table(spark, feed, checkpoint, table, merge).where("post is not null")
+    return kept.select("tweet_id", *[f"post.{c}" for c in POST_COLUMNS if c not in ("feed_id", "tweet_id")])
+
+
 # ---------------------------------------------------------------- stateful count windows
 
 COUNT_WINDOW_SCHEMA = ("user_name string, window_no long, first_created_at timestamp, "

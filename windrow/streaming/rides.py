@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.plans.ride_feeds import OUT_OF_ORDER_MS, open_topic_windows, places_of_windows, topic_ride_events
 from windrow.plans.rides import POPULAR_THRESHOLD, count_places, ride_cleansing, ride_event_points
 from windrow.sources.rides import RIDE_EVENT_SCHEMA, wire_to_events
+from windrow.streaming.sinks import merged_table
 
 
 def popular_places_stream(events: DataFrame, delay: str = "60 seconds", threshold: int = POPULAR_THRESHOLD,
@@ -43,3 +45,22 @@ def topic_record_stream(spark: SparkSession, folder: str, max_files_per_trigger:
               "msg_key string, value string")
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder).where(F.col("topic") == "rides-cleansed"))
+
+
+def popular_places_from_topic(spark: SparkSession, records: DataFrame, checkpoint: str, table: str,
+                              threshold: int = POPULAR_THRESHOLD, delay_ms: int = OUT_OF_ORDER_MS) -> DataFrame:
+    """Popular places over a stream of topic records, which miss the windows that the watermark has closed.
+
+    The watermark moves record by record in the order of publication, so the
+    result doesn't depend on how records fall into batches.  The table holds the
+    counts of all windows and, in a row without a cell, the largest event time
+    seen.  Returns the places at the end of the input.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        seen = None if current is None else current.agg(F.max("latest_ms")).first()[0]
+        latest = topic_ride_events(batch).agg(F.unix_millis(F.max("event_time")).alias("latest_ms"))
+        new = open_topic_windows(batch, delay_ms, seen_before=seen).unionByName(latest, allowMissingColumns=True)
+        known = new if current is None else current.unionByName(new)
+        return known.groupBy("cell", "is_start", "end_ms").agg(F.sum("cnt").alias("cnt"), F.max("latest_ms").alias("latest_ms"))
+
+    return places_of_windows(merged_table(spark, records, checkpoint, table, merge), threshold)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -55,8 +57,6 @@ def versioned_snapshot(path: str) -> Callable[[DataFrame, int], None]:
 
 def latest_snapshot(spark, path: str) -> DataFrame:
     """The newest version written by ``versioned_snapshot`` under ``path``."""
-    from pyspark.sql import functions as F
-
     versions = spark.read.parquet(path)
     newest = versions.agg(F.max("v")).first()[0]
     return versions.where(F.col("v") == newest).drop("v")
@@ -69,3 +69,31 @@ def append_by_batch(path: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
+
+
+def merged_table(spark: SparkSession, stream: DataFrame, checkpoint: str, table: str,
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Keep a table up to date by merging every micro-batch into it; returns its latest version.
+
+    ``merge(current, batch)`` gives the next version; ``current`` is None at first.
+    It is written as ``table/v=<batch_id>``.  A replayed batch is merged into the
+    version before it again, so nothing counts twice after a stop.  Older versions
+    are kept; removing them is left to the table's owner.
+    """
+    root = table.rstrip("/")
+
+    def version_before(batch_id: int) -> DataFrame | None:
+        try:
+            versions = spark.read.parquet(root).where(F.col("v") < batch_id)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        newest = versions.agg(F.max("v")).first()[0]
+        return None if newest is None else versions.where(F.col("v") == newest).drop("v")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        merge(version_before(batch_id), batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+    run_batches(stream, checkpoint, step)
+    return latest_snapshot(spark, root)

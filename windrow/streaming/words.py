@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import text as T
-from windrow.streaming.sinks import latest_snapshot, versioned_snapshot
+from windrow.streaming.sinks import latest_snapshot, merged_table, versioned_snapshot
 
 
 def folder_word_totals(spark: SparkSession, folder: str, tokenizer=T.whitespace_words,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming frame of word totals over new files arriving in ``folder``."""
     lines = (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -23,7 +23,7 @@ def folder_word_totals(spark: SparkSession, folder: str, tokenizer=T.whitespace_
 
 def watched_folder_word_count(spark: SparkSession, folder: str, checkpoint: str, output: str,
                               tokenizer=T.whitespace_words) -> DataFrame:
-    """Count words over every file in ``folder``, one file per micro-batch, then stop.
+    """Count words over every file in ``folder`` that is not counted yet, then stop.
 
     The file source records which files it has read in the checkpoint, so a
     restart neither misses nor re-reads a file; the complete totals are
@@ -105,49 +105,17 @@ def per_batch_counts(lines: DataFrame, checkpoint: str, output: str) -> None:
 # ---------------------------------------------------------------- keyed upsert table
 
 def merge_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str, table: str) -> DataFrame:
-    """Keep a table of word totals keyed by word, merging each micro-batch into it.
-
-    Each batch produces version ``table/v=<batch_id>`` from the previous
-    version plus the batch's totals (a full outer join on word), so a word
-    never has two rows.  A replayed batch rebuilds its own version from the
-    one before, which makes the merge idempotent across restarts.  Returns the
-    latest version.  Older versions are kept; removing them is left to the
-    table's owner.
-    """
-    from pyspark.errors import AnalysisException
+    """Keep a table of word totals (``word, total, last_sent_at``), merging each micro-batch of lines into it.
 
-    from windrow.streaming.sinks import run_batches
+    A word never has two rows, and a batch replayed after a stop counts once.
+    Returns the latest version.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        words = batch.select(F.explode(T.ascii_words(F.col("line"))).alias("word"), F.lit(1).cast("long").alias("total"), F.col("sent_at").alias("last_sent_at"))
+        known = words if current is None else current.unionByName(words)
+        return known.groupBy("word").agg(F.sum("total").alias("total"), F.max("last_sent_at").alias("last_sent_at"))
 
-    root = table.rstrip("/")
-
-    def latest_before(batch_id: int):
-        try:
-            versions = spark.read.parquet(root)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-        prior = versions.where(F.col("v") < batch_id)
-        newest = prior.agg(F.max("v")).first()[0]
-        return None if newest is None else prior.where(F.col("v") == newest).drop("v")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        words = batch.select("sent_at", F.explode(T.ascii_words(F.col("line"))).alias("word"))
-        delta = words.groupBy("word").agg(F.count(F.lit(1)).alias("d_total"), F.max("sent_at").alias("d_last"))
-        current = latest_before(batch_id)
-        if current is None:
-            merged = delta.select("word", F.col("d_total").alias("total"), F.col("d_last").alias("last_sent_at"))
-        else:
-            joined = current.join(delta, "word", "full_outer")
-            merged = joined.select(
-                "word",
-                (F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0))).alias("total"),
-                F.greatest("last_sent_at", "d_last").alias("last_sent_at"),
-            )
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-
-    run_batches(lines, checkpoint, merge)
-    return latest_snapshot(spark, root)
+    return merged_table(spark, lines, checkpoint, table, merge)
 
 
 def windowed_word_count_stream(lines: DataFrame, size: str = "800 milliseconds",
