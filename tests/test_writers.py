@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
 from windrow.plans import graph, latency, posts, ride_feeds, rides
+from windrow.operators.udfs import reduce_associative
+from windrow.sources.index import read_bulk, write_bulk
 from windrow.sources.rides import convert_trips
 from windrow.sources.statuses import parse_statuses
 from windrow.tables import load
@@ -74,3 +76,16 @@ def test_sorted_events_are_written_in_seq_order(spark, sf0001, scratch):
     for f in sorted(glob.glob(os.path.join(path, "part-*.parquet"))):
         values.extend(pq.read_table(f, columns=["seq"]).column("seq").to_pylist())
     assert values == list(range(1, len(values) + 1)) and len(values) == seq.count()
+
+
+def test_loading_the_same_documents_twice_leaves_one_of_each(spark, scratch):
+    docs = spark.createDataFrame([("a|1", 'quote " and {"index":', "x"), ("b|1", "line\nbreak", None)], "doc_id string, text string, other string")
+    path = os.path.join(scratch, "bulk")
+    write_bulk(docs.unionAll(docs), path, "i", "t", ["text", "other"])
+    assert diff(rows_of_spark(read_bulk(spark, path, ["text", "other"])), rows_of_spark(docs)) is None
+
+
+def test_a_fold_without_keys_merges_all_partials(spark):
+    rows = spark.range(0, 1000, numPartitions=9).selectExpr("id AS total")
+    whole = reduce_associative(rows, [], lambda part: part.agg(["sum"]).reset_index(drop=True), "total long")
+    assert [row["total"] for row in whole.collect()] == [499_500]

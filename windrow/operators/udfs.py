@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
+#: Lots in which the partial results of a key are merged first.
+STEPS = 64
+
+
 def map_rows(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
     """Wrap a vectorized pandas function as a Column function."""
     return pandas_udf(fn, return_type)
@@ -80,7 +84,9 @@ def reduce_associative(
     ``fn`` takes a frame with the key columns and the value columns of
     ``schema`` and returns one row per key with the same columns.  It runs
     first through each partition, so a key gives one partial per partition
-    however many rows it has, then on the partials of each key.
+    however many rows it has.  These are merged in ``STEPS`` lots per key and the
+    lots at the end, so that no task meets all partials; without ``keys`` the
+    whole input is one group.
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +98,9 @@ def reduce_associative(
             yield held
 
     partials = df.mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(fn, schema)
+    lots = partials.withColumn("_lot", F.pmod(F.spark_partition_id(), F.lit(STEPS))).groupBy(*keys, "_lot")
+    merged = lots.applyInPandas(lambda rows: fn(rows.drop(columns="_lot")), schema)
+    return merged.groupBy(*keys).applyInPandas(fn, schema)
 
 
 def co_group_apply(

@@ -7,12 +7,14 @@ or windowing.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators import delta_trigger
 from windrow.operators.ordering import file_slices, running_aggregate
 from windrow.operators.relational import max_by_row
+from windrow.operators.udfs import reduce_associative
 from windrow.operators.windows import epoch_bucket_ms, trailing_range_max
 from windrow.tables import load, load_in_order
 
@@ -102,6 +104,26 @@ def speeding_episodes(df: DataFrame, limit: int = SPEED_LIMIT, pause_ms: int = S
         F.max("time_ms").alias("ended_ms"), F.count("*").alias("readings"), F.max("speed").alias("top_speed"))
 
 
+def merge_spreads(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row per car from rows of ``readings, mean, squares`` over separate readings.
+
+    ``squares`` is the sum of squared distances from the mean.  Merging it this way
+    stays exact to rounding, where sums of squares of large values would not.
+    """
+    total = parts.assign(weighted=parts["readings"] * parts["mean"]).groupby("car_id", as_index=False).agg(readings=("readings", "sum"), weighted=("weighted", "sum"))
+    total["mean"] = total["weighted"] / total["readings"]
+    apart = parts.merge(total[["car_id", "mean"]], on="car_id", suffixes=("", "_all"))
+    squares = (apart["squares"] + apart["readings"] * (apart["mean"] - apart["mean_all"]) ** 2).groupby(apart["car_id"]).sum()
+    return total.assign(squares=total["car_id"].map(squares))[["car_id", "readings", "mean", "squares"]]
+
+
+def car_speed_spread(df: DataFrame) -> DataFrame:
+    """Per car: readings with a speed, their mean and standard deviation, by a user-defined fold."""
+    single = df.where("speed is not null").select("car_id", F.lit(1).cast("long").alias("readings"), F.col("speed").cast("double").alias("mean"), F.lit(0.0).alias("squares"))
+    merged = reduce_associative(single, ["car_id"], merge_spreads, "car_id long, readings long, mean double, squares double")
+    return merged.select("car_id", "readings", F.col("mean").alias("avg_speed"), F.sqrt(F.col("squares") / F.col("readings")).alias("speed_spread"))
+
+
 def window_parts(rows: DataFrame, window_ms: int = STREAM_WINDOW_MS) -> DataFrame:
     """Per car and tumbling window, sums and bounds that can be merged with those of further rows."""
     return rows.groupBy("car_id", epoch_bucket_ms(F.col("time_ms"), window_ms).alias("start_ms")).agg(
@@ -139,6 +161,10 @@ def car_count_window_job(spark: SparkSession, root: str) -> DataFrame:
     return car_count_windows(readings(spark, root))
 
 
+def car_speed_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    return car_speed_spread(readings(spark, root))
+
+
 def speeding_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     return speeding_episodes(readings(spark, root))
 
@@ -206,6 +232,11 @@ CAR_COUNT_WINDOWS_SQL = """
     GROUP BY car_id, (rn - 1) // 50 HAVING COUNT(*) = 50
 """
 
+SPEED_SPREAD_SQL = """
+    SELECT car_id, COUNT(*) AS readings, AVG(speed) AS avg_speed, stddev_pop(speed) AS speed_spread
+    FROM car_readings WHERE speed IS NOT NULL GROUP BY car_id
+"""
+
 SPEEDING_EPISODES_SQL = """
     WITH merged AS (SELECT car_id, time_ms, MAX(speed) AS speed FROM car_readings WHERE speed IS NOT NULL GROUP BY ALL),
     marked AS (SELECT *, speed > 100 AND NOT COALESCE(LAG(speed) OVER car > 100 AND time_ms - LAG(time_ms) OVER car <= 10000, FALSE) AS starts

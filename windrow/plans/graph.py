@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.render import render_tuple_lines
+from windrow.session import scratch_path
 from windrow.tables import load, written
 
 #: Rounds between two written results of the core numbers.
@@ -129,7 +130,10 @@ def vertex_core_numbers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_text_tuples_job(spark: SparkSession, root: str) -> DataFrame:
-    return triangle_lines(load(spark, root, "graph_edges"))
+    """The lines of the written text files."""
+    path = scratch_path(spark, "triangle-lines")
+    write_triangle_lines(load(spark, root, "graph_edges"), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from windrow.functions.geo import CITY_GRID, Grid
 from windrow.operators.ordering import running_aggregate
-from windrow.plans.rides import CLEANSED_WIRE_VALUES_SQL, POPULAR_THRESHOLD, cleansed_wire_values, count_places, ride_event_points
+from windrow.plans.rides import CLEANSED_WIRE_VALUES_SQL, POPULAR_THRESHOLD, RIDES_TOPIC, cleansed_wire_values, count_places, ride_event_points
 from windrow.sources.rides import RIDE_COLUMNS, convert_trips, event_time, wire_to_events
 from windrow.sources.topic import read_topic, topic_records, write_topic
 from windrow.tables import load
 
-RIDES_TOPIC = "rides-cleansed"
 OUT_OF_ORDER_MS = 60_000
 SIZE_MS = 15 * 60_000
 SLIDE_MS = 5 * 60_000

@@ -15,13 +15,16 @@ from windrow.functions.geo import CITY, CITY_GRID, Box, Grid, haversine_km, is_o
 from windrow.operators.ordering import first_per_group, running_aggregate, sort_events, top_n_ranked
 from windrow.operators.partitioning import partition_by_hash, partition_counts, rebalance
 from windrow.operators.relational import global_aggregate
-from windrow.sources.index import document_id
+from windrow.session import scratch_path
+from windrow.sources.index import document_id, read_bulk, write_bulk
 from windrow.sources.rides import RIDE_COLUMNS, event_time, to_wire_line
+from windrow.sources.topic import FILE_PREFIX, read_topic, write_topic
 from windrow.tables import load
 
 POPULAR_THRESHOLD = 20
 WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
+RIDES_TOPIC = "rides-cleansed"
 INDEX_NAME = "nyc-places"
 INDEX_TYPE = "popular-locations"
 
@@ -291,11 +294,17 @@ def top_places_per_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popular_places_to_index_job(spark: SparkSession, root: str) -> DataFrame:
-    return place_documents(popular_places(rides(spark, root)))
+    """The documents of the written bulk files."""
+    path, fields = scratch_path(spark, "place-documents"), ["time", "location", "is_start", "cnt"]
+    write_bulk(place_documents(popular_places(rides(spark, root))), path, INDEX_NAME, INDEX_TYPE, fields)
+    return read_bulk(spark, path, fields)
 
 
 def ride_cleansing_to_topic_job(spark: SparkSession, root: str) -> DataFrame:
-    return cleansed_wire_values(rides(spark, root))
+    """The values of the topic that the rides were published to."""
+    target = FILE_PREFIX + scratch_path(spark, "topics")
+    write_topic(cleansed_wire_values(rides(spark, root)), target, RIDES_TOPIC)
+    return read_topic(spark, target, RIDES_TOPIC).select("value")
 
 
 def busy_taxis_job(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +352,10 @@ def partition_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_ride_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return sorted_ride_events(rides(spark, root))
+    """The events as written for replay."""
+    path = scratch_path(spark, "sorted-events")
+    write_sorted_events(sorted_ride_events(rides(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def trip_durations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from windrow.functions.dates import strict_iso_date
 from windrow.functions.text import contains_all
 from windrow.operators.relational import anti_join, co_group, semi_join
+from windrow.session import scratch_path
 from windrow.sources.delimited import write_delimited
 from windrow.tables import load
 
@@ -87,12 +88,6 @@ def write_weblog_report(result: DataFrame, path: str, overwrite: bool = False) -
     return write_delimited(result, path, RANK_COLUMNS, "|", overwrite)
 
 
-def report_lines(result: DataFrame) -> DataFrame:
-    """The lines ``write_weblog_report`` writes."""
-    return result.select(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RANK_COLUMNS])
-                         .alias("line"))
-
-
 def _tables(spark: SparkSession, root: str):
     return load(spark, root, "web_docs"), load(spark, root, "page_ranks"), load(spark, root, "page_visits")
 
@@ -126,7 +121,10 @@ def url_activity_job(spark, root):
 
 
 def write_csv_report_job(spark, root):
-    return report_lines(weblog_analysis(*_tables(spark, root)))
+    """The lines of the written report files."""
+    path = scratch_path(spark, "weblog-report")
+    write_weblog_report(weblog_analysis(*_tables(spark, root)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,16 @@ def write_bulk(docs: DataFrame, path: str, index: str, doc_type: str, fields: Se
     """
     mode = "overwrite" if overwrite else "errorifexists"
     bulk_lines(docs, index, doc_type, fields, id_col).write.mode(mode).text(path)
+
+
+def read_bulk(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """``doc_id`` and the string ``fields`` of every document in bulk-API files, the last one of each id.
+
+    An action opens each document's lines.  Its first characters can't occur
+    inside a document, where quotes are escaped, so files are split there.
+    """
+    opening = '{"index":'
+    parts = spark.read.option("lineSep", opening).text(path).where("value <> ''").select(F.split("value", "\n", 3).alias("lines"))
+    action = F.from_json(F.concat(F.lit(opening), F.get("lines", F.lit(0))), "index struct<_id:string>")
+    source = F.from_json(F.get("lines", F.lit(1)), ", ".join(f"`{f}` string" for f in fields))
+    return parts.select(action["index"]["_id"].alias("doc_id"), source.alias("source")).select("doc_id", "source.*").dropDuplicates(["doc_id"])
