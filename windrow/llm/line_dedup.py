@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm.common import stored
+from windrow.llm.common import let, stored, words_of
 from windrow.llm.linking import linked_groups
 from windrow.tables import load
 
@@ -72,8 +72,8 @@ def perhaps_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(marks), slot == F.col("slot")).where(F.col("marks").bitwiseAND(bit) != 0).drop("slot", "marks")
 
 
-def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``doc, line_nos``: the lines of each document that repeat a line before them.
+def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``doc, line_no, source`` for every line that repeats a line before it; ``source`` is the document with the first one.
 
     Lines count in the order of ``doc_id`` and place.  Lines are one group if a
     chain of lines, each within ``edits`` edits of the next, joins them; the
@@ -98,17 +98,53 @@ def repeated_line_places(docs: DataFrame, edits: int = EDITS, least_chars: int =
     grouped = places.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     place = F.struct("doc_id", "doc", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("group", "first")
-    return (grouped.join(first, "group").where(~F.struct("doc_id", "doc", "line_no").eqNullSafe(F.col("first")))
-            .groupBy("doc").agg(F.collect_set("line_no").alias("line_nos")))
+    return grouped.join(first, "group").where(~F.struct("doc_id", "doc", "line_no").eqNullSafe(F.col("first"))).select("doc", "line_no", F.col("first.doc").alias("source"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def shingles(text: Column, words_each: int) -> Column:
+    """Hashes of a text's different runs of ``words_each`` words, in lower case."""
+    return let(words_of(F.lower(text)), lambda words: F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - words_each, F.lit(0))), lambda k: F.xxhash64(F.slice(words, k + 1, words_each)))))
+
+
+def copies_with_changes(docs: DataFrame, repeats: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``doc, source`` of documents that share ``percent`` of their shingles with the one whose lines they repeat most.
+
+    Only documents that repeat at least a tenth of their lines from it are
+    compared, and none that would lose all of them.
+    """
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("node"), "text")
+    shared = repeats.where("doc <> source").groupBy("doc", "source").agg(F.count_distinct("line_no").alias("lines"))
+    most = shared.groupBy("doc").agg(F.max_by("source", F.struct("lines", "source")).alias("source"), F.max("lines").alias("lines"))
+    lengths = texts.select(F.col("node").alias("doc"), F.size(F.split("text", "\n")).alias("of")).distinct()
+    pairs = stored(most.join(lengths, "doc").where("lines * 10 >= of and lines < of").select("doc", "source"), "line_sharers")
+
+    def with_text(pairs: DataFrame, key: str) -> DataFrame:
+        wanted = pairs.select(F.col(key).alias("node")).distinct()
+        return pairs.join(perhaps_among(texts, wanted).dropDuplicates(["node"]).select(F.col("node").alias(key), F.col("text").alias(f"{key}_text")), key)
+
+    sets = [shingles(F.col(c), words_each) for c in ("doc_text", "source_text")]
+    alike = let(F.struct(*[own.alias(c) for own, c in zip(sets, "ab")]), lambda x: let(
+        F.size(F.array_intersect(x["a"], x["b"])), lambda common: 100 * common >= percent * (F.size(x["a"]) + F.size(x["b"]) - common)))
+    length = [F.length(c) for c in ("doc_text", "source_text")]
+    return with_text(with_text(pairs, "doc"), "source").where((2 * F.least(*length) >= F.greatest(*length)) & alike).select("doc", "source")
+
+
+def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS, leave_copies: bool = False) -> DataFrame:
     """``row`` (the document's columns), ``kept_text``, ``n_lines`` and ``n_removed`` for each document row.
 
     Null texts stay null and empty ones empty.  Rows that repeat a document
     with the same id and text count as that document and keep the same lines.
+
+    A changed copy of a document would be left with its changed lines only, and
+    nothing would tell that it is a copy.  With ``leave_copies`` it keeps the lines
+    that it shares with that document, for a later search for near copies.
     """
-    drops = repeated_line_places(docs, edits, least_chars).withColumnRenamed("doc", "of_doc")
+    repeats = repeated_lines(docs, edits, least_chars)
+    if leave_copies:
+        repeats = stored(repeats, "repeated_lines")
+        repeats = repeats.join(stored(copies_with_changes(docs, repeats), "changed_copies"), ["doc", "source"], "left_anti")
+    drops = repeats.groupBy(F.col("doc").alias("of_doc")).agg(F.collect_set("line_no").alias("line_nos"))
     rows = docs.select("text", F.xxhash64("doc_id", "text").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     lines = F.split("text", "\n")
     kept = F.when(F.col("line_nos").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("line_nos", i)), "\n"))
@@ -116,9 +152,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int
         "row", kept.alias("kept_text"), F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).alias("n_lines"), F.coalesce(F.size("line_nos"), F.lit(0)).alias("n_removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS, leave_copies: bool = False) -> DataFrame:
     """The documents without repeated lines, with the columns of ``docs``; those that lose all their text go."""
-    found = without_repeated_lines(docs, edits, least_chars)
+    found = without_repeated_lines(docs, edits, least_chars, leave_copies)
     left = found.where((F.col("n_removed") == 0) | (F.length(F.trim("kept_text")) > 0))
     return left.select(*[(F.col("kept_text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
