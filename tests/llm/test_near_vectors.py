@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from windrow.llm import near_vectors as nv
+from windrow.llm.vector_search import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -71,3 +72,11 @@ def test_repeated_rows_and_no_rows(spark):
     found = nv.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found)) == [(2, 0, 2, True), (4, 3, 4, True), (4, 3, 4, True), (4, 3, 4, True), (9, 3, 4, False)]
     assert nv.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_rows_take_no_place_among_the_nearest(spark):
+    rows = [(k, [float(np.cos(k / 9)), float(np.sin(k / 9))]) for k in range(30)]
+    vectors = spark.createDataFrame(rows + rows[:12], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 7).collect()
+    assert sorted({(row["query_id"], row["rank"]) for row in found}) == [(q, rank) for q in range(0, 30, 5) for rank in range(1, 8)]
+    assert len(found) == 42 == len({(row["query_id"], row["vec_id"]) for row in found})

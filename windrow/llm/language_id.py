@@ -96,13 +96,14 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
     """``(languages, costs)`` learned from ``lang`` and ``text``; costs has a column per language.
 
     About ``docs_per_language`` whole documents of each language are drawn by
-    hash.  Only their summed counts reach the driver.
+    hash.  Every task gets the number of documents per language, so no text is
+    shuffled, and only summed counts reach the driver.
     """
     import numpy as np
 
     labelled = docs.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().select(F.col("lang").alias("of_lang"), "count")
-    drawn = labelled.join(sizes, F.col("lang") == F.col("of_lang")).where(hash_fraction("doc_id") * F.col("count") < docs_per_language)
+    drawn = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of_lang")).where(hash_fraction("doc_id") * F.col("count") < docs_per_language)
     found = gram_counts(drawn).toArrow()
     names = np.array(found.column("lang").to_pylist(), dtype=object)
     codes, n = found.column("gram").to_numpy(), found.column("n").to_numpy()

@@ -103,8 +103,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
 
 def shingles(text: Column, words_each: int) -> Column:
     """Hashes of a text's different runs of ``words_each`` words, in lower case."""
-    return let(words_of(F.lower(text)), lambda words: F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - words_each, F.lit(0))), lambda k: F.xxhash64(F.slice(words, k + 1, words_each)))))
+    hashes = F.transform(words_of(F.lower(text)), lambda word: F.xxhash64(word))
+    return let(hashes, lambda own: F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(own) - words_each, F.lit(0))), lambda k: F.xxhash64(*[F.get(own, k + place) for place in range(words_each)]))))
 
 
 def copies_with_changes(docs: DataFrame, repeats: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
