@@ -103,14 +103,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, entr
     no neighbour of it, and ties go to the smaller id.  Null vectors and those
     with null, non-finite or only zero components take no part, nor do vectors
     of another length than the query's.  Of equal vectors only the k + 1 with
-    the smallest ids can be among the nearest, so only these are indexed.  Repeated
-    rows count once.
+    the smallest ids can be among the nearest, so only these are indexed.  Rows
+    that are equal in both columns count once.
     """
     parts = ["vec_id", "embedding"]
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    base = stored(vectors.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).withColumn("place", place)
+    base = stored(vectors.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct().withColumn("place", place)
                   .where(F.col("place") <= k + 1).select(*parts), "vectors")
-    asked = stored(queries.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))), "queries")
+    asked = stored(queries.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct(), "queries")
     shards, blocks = -(-base.count() // SHARD_ROWS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -134,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, entr
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table({"query_id": columns[0], "vec_id": columns[1], "score": columns[2]})
 
-    found = indexed.groupBy(*key).cogroup(asking.groupBy(*key)).applyInArrow(search, FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = indexed.groupBy(*key).cogroup(asking.groupBy(*key)).applyInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
