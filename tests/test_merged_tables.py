@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 
 import pytest
 
@@ -13,6 +14,7 @@ from windrow.sources.statuses import parse_deletions, parse_statuses
 from windrow.streaming import cars as car_streams
 from windrow.streaming import posts as post_streams
 from windrow.streaming import rides as ride_streams
+from windrow.streaming.topics import record_close_delays
 from windrow.streaming.words import merge_word_totals
 from windrow.tables import load, load_in_order
 
@@ -88,3 +90,19 @@ def test_places_over_a_topic_with_two_feeds(spark, sf001, scratch):
     write_topic(topic_records(load(spark, sf001, "topic_records"), "rides-cleansed"), target, "rides-cleansed")
     problem = diff(rows_of_spark(popular_places_all_feeds(spark, target)), rows_of_duck(duck(sf001), ride_feeds.POPULAR_PLACES_ALL_FEEDS_SQL))
     assert problem is None, problem
+
+
+def test_each_closed_window_is_recorded_once(spark, scratch):
+    """Made-up records arrive while the stream runs."""
+    schema = "topic string, value string"
+    query = record_close_delays(spark.readStream.schema(schema).json(f"{scratch}/in-*"), f"{scratch}/checkpoint", f"{scratch}/delays")
+    try:
+        for lot in range(4):
+            spark.createDataFrame([("a", "x"), ("b", "y"), ("a", "z")], schema).coalesce(1).write.json(f"{scratch}/in-{lot}")
+            query.processAllAvailable()
+            time.sleep(1.1)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{scratch}/delays").collect()
+    assert len({(row["topic"], row["window_end"]) for row in rows}) == len(rows) >= 4
+    assert all(row["delay_ms"] >= 0 and row["cnt"] == (2 if row["topic"] == "a" else 1) for row in rows)
