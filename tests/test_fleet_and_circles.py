@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -89,3 +90,28 @@ def test_a_page_with_two_ranks_counts_a_visit_once(spark):
     ranks = spark.createDataFrame([(10, "x", 1), (40, "x", 1), (1, "y", 1)], "page_rank long, url string, avg_duration long")
     got = weblog.visitor_revenue_and_rank(visits, ranks).collect()
     assert sorted(map(tuple, got)) == [("a", 3, 3.0, 27.0), ("c", 1, None, 1.0)]
+
+
+def corner_points(points):
+    """Points with a line through them that has all others on its left, or ahead on the line."""
+    def sees(p, q, r):
+        turn = (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+        return turn > 0 or turn == 0 and (q[0] - p[0]) * (r[0] - p[0]) + (q[1] - p[1]) * (r[1] - p[1]) > 0
+    return {p for p in points if len(points) == 1 or any(all(sees(p, q, r) for r in points if r != p) for q in points if q != p)}
+
+
+def test_areas_have_only_real_corners(spark):
+    """Made-up pick-ups on a coarse grid, where many points lie on straight sides."""
+    rng = random.Random(4)
+    points = {taxi: [(rng.randint(0, 6), rng.randint(0, 6)) for _ in range(taxi * 4 + 1)] for taxi in range(9)}
+    points |= {20: [(1, 1)] * 3, 21: [(0, 0), (2, 2), (1, 1), (3, 3)], 22: [(5, 1), (5, 4), (5, 2)]}
+    rows = [(k, True, clock("10:00"), None, -74 + x / 1e5, 40.7 + y / 1e5, -74.0, 40.7, 1, taxi, 1) for taxi, own in points.items() for k, (x, y) in enumerate(own)]
+    found = defaultdict(list)
+    for row in fleet.taxi_service_areas(spark.createDataFrame(rows, RIDE_EVENT_SCHEMA).repartition(5)).orderBy("taxi_id", "corner_no").collect():
+        found[row["taxi_id"]].append((round((row["lon"] + 74) * 1e5), round((row["lat"] - 40.7) * 1e5)))
+        assert row["corner_no"] == len(found[row["taxi_id"]]) and row["lon"] == round(row["lon"], 6)
+    for taxi, own in points.items():
+        corners = found[taxi]
+        assert set(corners) == corner_points(set(own)) and len(set(corners)) == len(corners) and corners[0] == min(own)
+        area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(corners, corners[1:] + corners[:1]))
+        assert area > 0 or len(corners) < 3

@@ -82,7 +82,7 @@ def reduce_associative(
     """Associative reduction: ``fn`` folds any frame of rows (or partials) per key.
 
     ``fn`` takes a frame with the key columns and the value columns of
-    ``schema`` and returns one row per key with the same columns.  It runs
+    ``schema`` and returns one row per key, or few, with the same columns.  It runs
     first through each partition, so a key gives one partial per partition
     however many rows it has.  These are merged in ``STEPS`` lots per key and the
     lots at the end, so that no task meets all partials; without ``keys`` the

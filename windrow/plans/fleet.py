@@ -6,11 +6,13 @@ are equal in every column count once.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.geo import CITY_GRID, Grid
 from windrow.operators.ordering import running_aggregate
+from windrow.operators.udfs import reduce_associative
 from windrow.plans.rides import CLEANSED_RIDES_SQL, ride_cleansing, ride_event_points, rides
 from windrow.sources.rides import RIDE_COLUMNS
 
@@ -74,10 +76,55 @@ def occupied_cabs_map(events: DataFrame, step_s: int = MAP_STEP_S, grid: Grid =
     return cabs.select(grid.centre_lon(F.col("cell")).alias("cell_lon"), grid.centre_lat(F.col("cell")).alias("cell_lat"), F.timestamp_micros("at").alias("moment"), "cabs")
 
 
+def outline(points: pd.DataFrame) -> pd.DataFrame:
+    """``taxi_id, corner_no, x, y``: corners of the smallest convex polygon around each taxi's points (whole ``x, y``).
+
+    They are numbered anticlockwise from the westernmost one.  The outline of several
+    outlines is that of all their points, so parts can be merged in any order.
+    """
+    # Only the lowest and the highest point of each longitude can be a corner.
+    ends = points.groupby(["taxi_id", "x"])["y"].agg(["min", "max"]).reset_index()
+    corners = []
+    for taxi, own in ends.groupby("taxi_id"):
+        across = sorted({(x, y) for x, *ys in own[["x", "min", "max"]].itertuples(index=False) for y in ys})
+
+        def side(ordered: list) -> list:
+            turned = []
+            for x, y in ordered:
+                while len(turned) > 1:
+                    (ax, ay), (bx, by) = turned[-2:]
+                    if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
+                        break
+                    turned.pop()  # no left turn
+                turned.append((x, y))
+            return turned
+
+        south, north = side(across), side(across[::-1])
+        corners += [(taxi, number, *point) for number, point in enumerate(south[:-1] + north[:-1] or south, 1)]
+    return pd.DataFrame(corners, columns=["taxi_id", "corner_no", "x", "y"]).astype("int64")
+
+
+def taxi_service_areas(events: DataFrame) -> DataFrame:
+    """The outline of each taxi's pick-up points, one row per corner.
+
+    Degrees are rounded to six decimals and compared as whole numbers, so that
+    points on a straight side are told exactly.  Each task keeps the corners of its
+    own rows only, however many points a taxi has.
+    """
+    whole = lambda c: F.round(F.round(c, 6) * 1_000_000).cast("long")
+    starts = ride_cleansing(events.where("is_start")).select("taxi_id", F.lit(0).cast("long").alias("corner_no"), whole("start_lon").alias("x"), whole("start_lat").alias("y"))
+    corners = reduce_associative(starts, ["taxi_id"], outline, "taxi_id long, corner_no long, x long, y long")
+    return corners.select("taxi_id", F.col("corner_no").cast("int"), (F.col("x") / 1_000_000).alias("lon"), (F.col("y") / 1_000_000).alias("lat"))
+
+
 def peak_rides_under_way_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_rides_under_way(rides(spark, root))
 
 
+def taxi_service_areas_job(spark: SparkSession, root: str) -> DataFrame:
+    return taxi_service_areas(rides(spark, root))
+
+
 def cab_shortages_job(spark: SparkSession, root: str) -> DataFrame:
     return cab_shortages(rides(spark, root))
 
