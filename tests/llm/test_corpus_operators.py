@@ -341,6 +341,17 @@ def test_toxic_texts_held_out_are_found(spark):
     assert all(row["score"] < toxicity.DECISION for row in toxicity.score_toxicity(docs, blank).collect())
 
 
+def test_toxicity_verdict_follows_the_threshold_of_the_language(spark):
+    docs = spark.createDataFrame([(k, "the same words", lang) for k, lang in enumerate(["en", "fr", "de", None])], "doc_id long, text string, lang string")
+    model = toxicity.train_classifier(toxicity.training_rows(docs, spark.createDataFrame([], "doc_id long, toxic int")))
+    score = toxicity.score_toxicity(docs, model).first()["score"]
+    model.thresholds = {"en": score / 2, "fr": score * 2}
+    found = {row["doc_id"]: (row["threshold"], row["toxic"]) for row in toxicity.judge_toxicity(docs, model).collect()}
+    assert found == {0: (score / 2, True), 1: (score * 2, False), 2: (toxicity.DECISION, False), 3: (toxicity.DECISION, False)}
+    model.thresholds = {}
+    assert not any(row["toxic"] for row in toxicity.judge_toxicity(docs, model).collect())
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2\r\nx: y", "<p>é</p>"), (3, None, "<p>é</p>"), (4, "u", None), (5, "u", ""), (6, "u", "a\r\n\r\nb"),
             (None, "u", "<p>é</p>")]
