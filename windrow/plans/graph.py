@@ -18,6 +18,7 @@ from windrow.tables import load, written
 
 #: Rounds between two written results of the core numbers.
 ROUNDS_AT_ONCE = 4
+SUGGESTIONS, LEAST_COMMON = 10, 2
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -102,6 +103,33 @@ def vertex_core_numbers(edges: DataFrame) -> DataFrame:
             return bounds
 
 
+def friend_suggestions(edges: DataFrame, most: int = SUGGESTIONS, least_common: int = LEAST_COMMON) -> DataFrame:
+    """For each vertex, up to ``most`` others that it isn't joined to and shares at least ``least_common`` neighbours with.
+
+    Pairs are found through their common neighbours.  The ``least_common - 1``
+    vertices with the most neighbours would give by far the most pairs, yet none of
+    these pairs is a result unless another vertex gives it too.  So those few only
+    add to the pairs that others give.
+    """
+    clean = clean_edges(edges)
+    ends = clean.select(F.inline(F.array(F.struct(F.col("v1").alias("middle"), F.col("v2").alias("vertex")),
+                                         F.struct(F.col("v2").alias("middle"), F.col("v1").alias("vertex")))))
+    busiest = [row["v"] for row in degrees(clean).orderBy(F.desc("d"), "v").limit(least_common - 1).collect()]
+    is_busy = F.col("middle").isin(busiest)
+    of_busy = ends.where(is_busy).groupBy("vertex").agg(F.collect_list("middle").alias("busy"))
+    around = ends.where(~is_busy).join(of_busy, "vertex", "left")
+    a, b = around.alias("a"), around.alias("b")
+    shared = F.coalesce(F.size(F.array_intersect("a.busy", "b.busy")), F.lit(0))
+    pairs = a.join(b, (F.col("a.middle") == F.col("b.middle")) & (F.col("a.vertex") < F.col("b.vertex"))).groupBy(
+        F.col("a.vertex").alias("v1"), F.col("b.vertex").alias("v2")).agg((F.count("*") + F.max(shared)).alias("common"))
+    strangers = pairs.where(F.col("common") >= least_common).join(clean, ["v1", "v2"], "left_anti")
+    both = strangers.select(F.inline(F.array(F.struct(F.col("v1").alias("vertex"), F.col("v2").alias("suggested"), "common"),
+                                             F.struct(F.col("v2").alias("vertex"), F.col("v1").alias("suggested"), "common"))))
+    best_first = Window.partitionBy("vertex").orderBy(F.desc("common"), "suggested")
+    ranked = both.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= most)
+    return ranked.select("vertex", "position", "suggested", "common")
+
+
 def triangle_lines(edges: DataFrame) -> DataFrame:
     """Triangles rendered as ``(apex, low, high)`` text lines."""
     return render_tuple_lines(triangles(edges), "line")
@@ -129,6 +157,10 @@ def vertex_core_numbers_job(spark: SparkSession, root: str) -> DataFrame:
     return vertex_core_numbers(load(spark, root, "graph_edges"))
 
 
+def friend_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    return friend_suggestions(load(spark, root, "graph_edges"))
+
+
 def write_text_tuples_job(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the written text files."""
     path = scratch_path(spark, "triangle-lines")
@@ -173,3 +205,12 @@ VERTEX_TRIANGLE_COUNTS_SQL = f"""
 """
 
 TRIANGLE_LINES_SQL = f"SELECT '(' || apex || ', ' || low || ', ' || high || ')' AS line FROM ({TRIANGLES_SQL})"
+
+FRIEND_SUGGESTIONS_SQL = f"""
+    WITH {_CLEAN},
+    ends AS (SELECT v1 AS a, v2 AS b FROM clean UNION ALL SELECT v2, v1 FROM clean),
+    pairs AS (SELECT x.b AS vertex, y.b AS suggested, COUNT(*) AS common FROM ends x JOIN ends y ON x.a = y.a AND x.b <> y.b
+              GROUP BY ALL HAVING COUNT(*) >= 2)
+    SELECT vertex, ROW_NUMBER() OVER (PARTITION BY vertex ORDER BY common DESC, suggested)::INTEGER AS position, suggested, common
+    FROM pairs WHERE (vertex, suggested) NOT IN (SELECT (a, b) FROM ends) QUALIFY position <= 10
+"""
