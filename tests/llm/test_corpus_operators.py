@@ -239,7 +239,8 @@ def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, first), (2, second), (3, third), (None, "own words"), (4, None), (4, None)]))
 
 
-def test_lines_within_edits_share_a_key(spark):
+@pytest.mark.parametrize("keys_of", [line_dedup.segment_keys, line_dedup.segment_pair_keys])
+def test_lines_within_edits_share_a_key(spark, keys_of):
     rng, rows = random.Random(2), []
     for _ in range(400):
         line = [rng.choice("abc") for _ in range(rng.randint(8, 30))]
@@ -249,7 +250,7 @@ def test_lines_within_edits_share_a_key(spark):
             other[at:at + rng.randint(0, 1)] = rng.choice([[], ["d"]])
         rows.append(("".join(line), "".join(other)))
     pairs = spark.createDataFrame(rows, "a string, b string").where("levenshtein(a, b) <= 2")
-    keys = lambda c: line_dedup.segment_keys(pairs.select(F.col(c).alias("line"), F.xxhash64("a", "b").alias("node"), F.length(c).alias("length")))
+    keys = lambda c: keys_of(pairs.select(F.col(c).alias("line"), F.xxhash64("a", "b").alias("node"), F.length(c).alias("length")))
     found = keys("a").join(keys("b"), ["key", "node"]).select("node").distinct()
     assert found.count() == pairs.distinct().count() > 100
 
@@ -266,6 +267,16 @@ def test_repeated_lines_go_and_first_ones_stay(spark, nothing):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_changed_lines_among_many_with_one_beginning(spark):
+    """Made-up notices that begin alike; every tenth is repeated with two edits."""
+    rng = random.Random(6)
+    notices = ["Copyright 2015 by " + "".join(rng.choice("abcdefgh ") for _ in range(30)) + "." for _ in range(1500)]
+    changed = [line[:20] + "X" + line[20:40] + line[41:] for line in notices[::10]]
+    docs = spark.createDataFrame(list(enumerate(notices + changed)), "doc_id long, text string")
+    removed = {row["row"]["doc_id"] for row in line_dedup.without_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert removed == set(range(1500, 1650))
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     rows = [(1, "All rights reserved.\n版权所有翻印必究\n- apples\nstep 1 of 9"), (2, "- apples\nAll rights reserved.\nstep 2 of 9\n版权所有翻印必究\n} else {"), (3, "} else {\n苹果")]
     found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -41,9 +41,33 @@ def segment_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
               for shorter in range(edits + 1) for k in range(edits + 1)
               for moved in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1)]
     tried = lines.select("line", "node", "length", F.inline(F.array(*places))).withColumn("size", F.col("length") - F.col("shorter"))
-    base, long_from = F.call_function("div", "size", F.lit(edits + 1)).cast("int"), edits + 1 - F.col("size") % (edits + 1)
-    start = base * F.col("k") + F.greatest(F.col("k") - long_from, F.lit(0)) + F.col("moved")
-    return tried.select(F.xxhash64("size", "k", F.substring("line", start + 1, base + (long_from <= F.col("k")).cast("int"))).alias("key"), "node")
+    return tried.select(F.xxhash64("size", "k", segment(edits + 1, F.col("k"), F.col("moved"))).alias("key"), "node")
+
+
+def segment(parts: int, k: Column, moved: Column) -> Column:
+    """Where a line of ``size`` letters in ``parts`` pieces has its piece ``k``, the part of ``line`` that lies ``moved`` letters further on."""
+    base, long_from = F.call_function("div", "size", F.lit(parts)).cast("int"), parts - F.col("size") % parts
+    start = base * k + F.greatest(k - long_from, F.lit(0)) + moved
+    return F.substring("line", start + 1, base + (long_from <= k).cast("int"))
+
+
+def segment_pair_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``node, key`` of ``lines`` as in ``segment_keys``, but for two segments at once.
+
+    Of ``edits + 2`` segments two stay whole.  Lines that only begin alike rarely
+    share two, so these keys serve where one segment is common to many lines.
+    Letters before, between and after the two can only move them by as many places
+    as there are edits, and only forwards where nothing lies that could go.
+    """
+    parts = edits + 2
+    moves = range(-edits, edits + 1)
+    places = [F.struct(F.lit(shorter).alias("shorter"), F.lit(k).alias("k"), F.lit(moved).alias("moved"), F.lit(k2).alias("k2"), F.lit(moved2).alias("moved2"))
+              for shorter in range(edits + 1) for k in range(parts) for k2 in range(k + 1, parts) for moved in moves for moved2 in moves
+              if abs(moved) + abs(moved2 - moved) + abs(shorter - moved2) <= edits
+              and (k > 0 or moved >= 0) and (k2 > k + 1 or moved2 >= moved) and (k2 < parts - 1 or shorter >= moved2)]
+    tried = lines.select("line", "node", "length", F.inline(F.array(*places))).withColumn("size", F.col("length") - F.col("shorter"))
+    both = [segment(parts, F.col("k"), F.col("moved")), segment(parts, F.col("k2"), F.col("moved2"))]
+    return tried.select("node", F.xxhash64("size", "k", "k2", *both).alias("key")).distinct()
 
 
 def letter_parity(line: Column) -> Column:
@@ -94,7 +118,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
         flipped = F.bit_count(a["odd_letters"].bitwiseXOR(b["odd_letters"]))
         return (F.abs(a["length"] - b["length"]) <= edits) & (flipped <= 2 * edits) & (F.levenshtein(a["line"], b["line"], edits) >= 0)
 
-    roots = linked_groups(members, texts, within_edits)
+    roots = linked_groups(members, texts, within_edits, finer=lambda nodes: segment_pair_keys(nodes.select("node", "traits.*"), edits))
     grouped = places.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     place = F.struct("doc_id", "doc", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("group", "first")

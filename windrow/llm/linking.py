@@ -4,7 +4,8 @@ All pairs that share a key would be too many where thousands of copies do.  So
 each key's members are first checked against one of them.  Whatever is linked
 by then needs no further check, and only members of a key that are still in
 different groups are compared with each other.  No link between groups is
-missed, since every pair that the caller wants checked shares a key.
+missed, since every pair that the caller wants checked shares a key.  Where a key
+still has many members then, the caller can give keys that fewer of them share.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from windrow.llm.common import stored
 
+#: Members of a key that are compared with each other without looking for finer keys.
+MOST_PAIRED = 256
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a, b``); the root is the component's smallest node.
@@ -40,7 +44,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column],
-                  details: Callable[[DataFrame], DataFrame] | None = None, linked: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                  details: Callable[[DataFrame], DataFrame] | None = None, linked: Callable[[Column, Column], Column] | None = None,
+                  finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``node, root`` for the nodes that have a link.
 
     ``members`` has rows ``key, node``.  ``traits`` takes the nodes that share a
@@ -51,7 +56,10 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
 
     A key's members are checked against the one that shares the most keys with
     others, as the original of many edited copies does.  That is repeated for the
-    groups still apart while it joins any of them.
+    groups still apart while it joins any of them.  The rest is compared pair by
+    pair, under keys of more than ``MOST_PAIRED`` members only if ``finer`` is not
+    given.  It takes ``node, traits`` and returns ``node, key`` so that every pair to
+    be checked shares one of these keys too.
     """
     dealt = members.repartition("key")
     shared = dealt.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
@@ -81,10 +89,21 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
         links = more if links is None else links.unionAll(more)
         roots = components(links)
         placed = apart(placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    finer_pairs = None
+    if finer:
+        many = stored(placed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > MOST_PAIRED).select("key"), "large_keys")
+        crowded = stored(placed.join(many, "key", "left_semi").dropDuplicates(["node"]), "large_key_members")
+        placed = placed.join(many, "key", "left_anti")
+        keyed = finer(crowded).join(crowded.select("node", "root"), "node")
+        met = keyed.join(keyed.toDF("other", "key", "other_root"), "key").where("node < other and root <> other_root").select("node", "other").distinct()
+        with_traits = met.join(crowded.select("node", "traits"), "node").join(crowded.select(F.col("node").alias("other"), F.col("traits").alias("other_traits")), "other")
+        finer_pairs = with_traits.where(near(F.col("traits"), F.col("other_traits"))).select(*pair("node", "other"))
     others = placed.select(F.col("key").alias("other_key"), F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("traits").alias("other_traits"))
     rest = placed.join(others, (F.col("key") == F.col("other_key")) & (F.col("node") < F.col("other")) & (F.col("root") != F.col("other_root"))
                        & near(F.col("traits"), F.col("other_traits")))
-    more = stored(check(stored(rest.select(*pair("node", "other")).distinct().join(tried, ["a", "b"], "left_anti"), "further_pairs")), "further_links")
+    rest = rest.select(*pair("node", "other"))
+    rest = rest.unionAll(finer_pairs) if finer else rest
+    more = stored(check(stored(rest.distinct().join(tried, ["a", "b"], "left_anti"), "further_pairs")), "further_links")
     if links is None or not more.isEmpty():
         roots = components(more if links is None else links.unionAll(more))
     return roots
