@@ -1,5 +1,7 @@
 """Relational and user-code operators on small built rows."""
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,24 @@ def test_partition_function_is_called_once_per_partition(spark):
 
     found = U.map_partitions(spark.range(50_000).repartition(2), count_calls, "index int, n long").collect()
     assert sorted(row["index"] for row in found) == [0, 1] and sum(row["n"] for row in found) == 50_000
+
+
+def test_a_reduction_folds_many_keys_at_once(spark, scratch):
+    rows = spark.range(0, 12_000, numPartitions=4).selectExpr("nullif(id % 3000, 7) AS k", "1L AS v")
+    calls = os.path.join(scratch, "calls")
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        with open(calls, "a") as log:
+            log.write("x")
+        return pdf.groupby("k", as_index=False, dropna=False)["v"].sum()
+
+    found = U.reduce_associative(rows, ["k"], fold, "k long, v long").collect()
+    assert len(found) == 3000 and {row["v"] for row in found} == {4} and sum(row["k"] is None for row in found) == 1
+    assert os.path.getsize(calls) < 100
+
+
+def test_a_reduction_gives_one_row_per_key_however_its_rows_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(U, "FOLD_ROWS", 10)
+    rows = spark.range(0, 50_000, numPartitions=5).selectExpr("if(id % 2 = 0, -1, id % 1000) AS k", "1L AS v")
+    found = {row["k"]: row["v"] for row in U.reduce_associative(rows, ["k"], lambda pdf: pdf.groupby("k", as_index=False)["v"].sum(), "k long, v long").collect()}
+    assert found == {-1: 25_000} | {k: 50 for k in range(1, 1000, 2)}

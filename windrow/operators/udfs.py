@@ -25,6 +25,8 @@ from pyspark.sql.functions import pandas_udf
 
 #: Lots in which the partial results of a key are merged first.
 STEPS = 64
+#: Rows that a reduction gathers before it folds them.
+FOLD_ROWS = 1 << 17
 
 
 def map_rows(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
@@ -82,25 +84,52 @@ def reduce_associative(
     """Associative reduction: ``fn`` folds any frame of rows (or partials) per key.
 
     ``fn`` takes a frame with the key columns and the value columns of
-    ``schema`` and returns one row per key, or few, with the same columns.  It runs
-    first through each partition, so a key gives one partial per partition
-    however many rows it has.  These are merged in ``STEPS`` lots per key and the
-    lots at the end, so that no task meets all partials; without ``keys`` the
-    whole input is one group.
+    ``schema`` and returns one row per key, or few, with the same columns.  It
+    always folds many keys at once, so its cost depends on the rows and not on
+    the number of keys.  It runs first through each partition, so a key gives few
+    partials however many rows it has.  These are merged in ``STEPS`` lots per key
+    and the lots at the end, so that no task meets all partials; without ``keys``
+    the whole input is one group.
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        waiting, count = [], 0
         for pdf in batches:
-            if len(pdf):
-                held = fn(pdf if held is None else pd.concat([held, pdf], ignore_index=True))
-        if held is not None:
-            yield held
+            waiting.append(pdf)
+            count += len(pdf)
+            if count >= FOLD_ROWS:
+                held = fn(pd.concat(waiting, ignore_index=True))
+                waiting, count = [held], len(held)
+                if count > FOLD_ROWS // 2:  # keys that hardly repeat here meet in the next step
+                    yield held
+                    waiting, count = [], 0
+        if count:
+            yield fn(pd.concat(waiting, ignore_index=True))
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted by key; those of the last key wait for the next frames."""
+        waiting, count, enough = [], 0, FOLD_ROWS
+        for pdf in batches:
+            waiting.append(pdf)
+            count += len(pdf)
+            if count >= enough:
+                rows = pd.concat(waiting, ignore_index=True)
+                last = pd.Series(True, rows.index)
+                for key in keys:
+                    value = rows[key].iloc[-1]
+                    last &= rows[key].isna() if pd.isna(value) else rows[key] == value
+                if not last.all():
+                    yield fn(rows[~last].reset_index(drop=True))
+                held = fn(rows[last].reset_index(drop=True))
+                waiting, count, enough = [held], len(held), max(FOLD_ROWS, 2 * len(held))
+        if count:
+            yield fn(pd.concat(waiting, ignore_index=True))
 
     partials = df.mapInPandas(partial, schema)
-    lots = partials.withColumn("_lot", F.pmod(F.spark_partition_id(), F.lit(STEPS))).groupBy(*keys, "_lot")
-    merged = lots.applyInPandas(lambda rows: fn(rows.drop(columns="_lot")), schema)
-    return merged.groupBy(*keys).applyInPandas(fn, schema)
+    lots = partials.withColumn("_lot", F.pmod(F.spark_partition_id(), F.lit(STEPS))).repartition(*keys, "_lot")
+    merged = lots.mapInPandas(lambda batches: partial(pdf.drop(columns="_lot") for pdf in batches), schema)
+    together = merged.repartition(*keys).sortWithinPartitions(*keys) if keys else merged.repartition(1)
+    return together.mapInPandas(whole, schema)
 
 
 def co_group_apply(
