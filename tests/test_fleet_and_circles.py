@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 import random
+import time
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +118,12 @@ def test_areas_have_only_real_corners(spark):
         assert set(corners) == corner_points(set(own)) and len(set(corners)) == len(corners) and corners[0] == min(own)
         area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(corners, corners[1:] + corners[:1]))
         assert area > 0 or len(corners) < 3
+
+
+def test_outlines_of_many_taxis_cost_little_more_than_their_points():
+    taxis = np.repeat(np.arange(40_000), 5)
+    square = pd.DataFrame({"taxi_id": taxis, "x": np.tile([0, 2, 1, 2, 0], 40_000), "y": np.tile([0, 0, 1, 2, 2], 40_000)})
+    began = time.process_time()
+    corners = fleet.outline(square)
+    assert time.process_time() - began < 5
+    assert len(corners) == 160_000 and corners.head(4)[["x", "y"]].values.tolist() == [[0, 0], [2, 0], [2, 2], [0, 2]]

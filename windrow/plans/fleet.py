@@ -6,6 +6,9 @@ are equal in every column count once.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,24 +85,22 @@ def outline(points: pd.DataFrame) -> pd.DataFrame:
     They are numbered anticlockwise from the westernmost one.  The outline of several
     outlines is that of all their points, so parts can be merged in any order.
     """
-    # Only the lowest and the highest point of each longitude can be a corner.
-    ends = points.groupby(["taxi_id", "x"])["y"].agg(["min", "max"]).reset_index()
+    def side(ordered: list) -> list:
+        turned = []
+        for x, y in ordered:
+            while len(turned) > 1:
+                (ax, ay), (bx, by) = turned[-2:]
+                if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
+                    break
+                turned.pop()  # no left turn
+            turned.append((x, y))
+        return turned
+
+    across = points[["taxi_id", "x", "y"]].drop_duplicates().sort_values(["taxi_id", "x", "y"])
     corners = []
-    for taxi, own in ends.groupby("taxi_id"):
-        across = sorted({(x, y) for x, *ys in own[["x", "min", "max"]].itertuples(index=False) for y in ys})
-
-        def side(ordered: list) -> list:
-            turned = []
-            for x, y in ordered:
-                while len(turned) > 1:
-                    (ax, ay), (bx, by) = turned[-2:]
-                    if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
-                        break
-                    turned.pop()  # no left turn
-                turned.append((x, y))
-            return turned
-
-        south, north = side(across), side(across[::-1])
+    for taxi, own in groupby(zip(*(across[c].tolist() for c in across)), itemgetter(0)):
+        own = [point for _, *point in own]
+        south, north = side(own), side(own[::-1])
         corners += [(taxi, number, *point) for number, point in enumerate(south[:-1] + north[:-1] or south, 1)]
     return pd.DataFrame(corners, columns=["taxi_id", "corner_no", "x", "y"]).astype("int64")
 
