@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from windrow.llm import (ans_coding, cutting_stock, language_id, line_dedup, linking, mixing, packing, quality_rules, shingle_join,
+from windrow.llm import (ans_coding, common, cutting_stock, language_id, line_dedup, linking, mixing, packing, quality_rules, shingle_join,
                          token_files, tokens, toxicity, vector_search, web_archive)
 from windrow.session import scratch_path
 
@@ -352,6 +352,14 @@ def test_toxic_texts_held_out_are_found(spark):
     assert all(row["score"] < toxicity.DECISION for row in toxicity.score_toxicity(docs, blank).collect())
 
 
+def test_rows_among_marked_ones_and_the_others_are_all_rows(spark):
+    rows = spark.range(5000).selectExpr("id", "xxhash64(id) AS node")
+    marked = rows.where("id % 100 = 0").select("node")
+    among, others = (common.perhaps_among(rows, marked, side) for side in (True, False))
+    assert among.where("id % 100 = 0").count() == 50 and among.count() < 100
+    assert sorted(row["id"] for row in among.unionAll(others).collect()) == list(range(5000))
+
+
 def test_toxicity_verdict_follows_the_threshold_of_the_language(spark):
     docs = spark.createDataFrame([(k, "the same words", lang) for k, lang in enumerate(["en", "fr", "de", None])], "doc_id long, text string, lang string")
     model = toxicity.train_classifier(toxicity.training_rows(docs, spark.createDataFrame([], "doc_id long, toxic int")))

@@ -14,6 +14,7 @@ from windrow.session import scratch_path
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
+MARK_BITS = 20
 
 
 def words_of(text: Column) -> Column:
@@ -50,6 +51,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def perhaps_among(rows: DataFrame, nodes: DataFrame, among: bool = True) -> DataFrame:
+    """The rows whose ``node`` (a hash) is in ``nodes``, and few others; if not ``among``, all other rows.
+
+    The nodes are marked in a bit table of at most ``2 ** MARK_BITS`` rows of 16
+    bytes, which every task gets.  So most texts that a join with ``nodes`` would
+    turn down are never shuffled.  A full table lets more rows pass, but loses none.
+    """
+    slot = F.pmod("node", F.lit(1 << MARK_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("node", 58).cast("int"))
+    marks = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("marks"))
+    marked = F.col("marks").bitwiseAND(bit) != 0
+    found = rows.join(F.broadcast(marks), slot == F.col("slot"), "inner" if among else "left")
+    return found.where(marked if among else ~F.coalesce(marked, F.lit(False))).drop("slot", "marks")
+
+
 def with_running_start(df: DataFrame, order: list[str], size: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``size`` over all rows before each row, in the order of ``order``.
 

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm.common import let, stored, words_of
+from windrow.llm.common import let, perhaps_among, stored, words_of
 from windrow.llm.linking import linked_groups
 from windrow.tables import load
 
@@ -27,7 +27,6 @@ LEAST_CHARS = 24
 #: Single words repeat by nature, as list items do.  Scripts without spaces need more letters than a word has.
 SEVERAL_WORDS = (r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]|(?:[\p{IsHan}\p{IsHiragana}].*?){5}"
                  r"|(?:[\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}].*?){12}")
-MARK_BITS = 20
 LETTERS = "abcdefghijklmnopqrstuvwxyzETAOINSéèäöüñ0123456789"
 
 
@@ -83,19 +82,6 @@ def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     return lines.where((F.length("line") >= least_chars) | F.col("line").rlike(SEVERAL_WORDS)).select("*", F.length("line").alias("length"), F.xxhash64("line").alias("node"))
 
 
-def perhaps_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows of ``lines`` whose ``node`` is in ``nodes``, and few others.
-
-    The nodes are marked in a bit table of at most ``2 ** MARK_BITS`` rows of 16
-    bytes, which every task gets.  So most texts that a join with ``nodes`` would
-    turn down are never shuffled.  A full table lets more rows pass, but loses none.
-    """
-    slot = F.pmod("node", F.lit(1 << MARK_BITS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("node", 58).cast("int"))
-    marks = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("marks"))
-    return lines.join(F.broadcast(marks), slot == F.col("slot")).where(F.col("marks").bitwiseAND(bit) != 0).drop("slot", "marks")
-
-
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``doc, line_no, source`` for every line that repeats a line before it; ``source`` is the document with the first one.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.common import stored
@@ -60,35 +60,42 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
     pair, under keys of more than ``MOST_PAIRED`` members only if ``finer`` is not
     given.  It takes ``node, traits`` and returns ``node, key`` so that every pair to
     be checked shares one of these keys too.
+
+    Between the rounds a node is one row with all its keys.  Traits meet only the
+    pairs to be checked, and details are fetched only for pairs that traits allow.
     """
     dealt = members.repartition("key")
     shared = dealt.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
-    crowd = stored(dealt.join(shared, "key").distinct(), "crowded_keys")
-    nodes = stored(crowd.select("node").distinct(), "crowded_nodes")
-    full = stored(details(nodes), "details") if details else None
+    crowd = dealt.join(shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    nodes = stored(crowd.select("node", "keys", F.size("keys").alias("weight"), F.col("node").alias("root")), "crowded_nodes")
+    known = stored(traits(nodes.select("node")), "traits")
+    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    def both(pairs: DataFrame, of_node: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
+        return pairs.join(of_node.toDF("a", "of_a"), "a").join(of_node.toDF("b", "of_b"), "b").where(test(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
     def check(pairs: DataFrame) -> DataFrame:
-        if full is None:
+        if details is None:
             return pairs
-        both = pairs.join(full.toDF("a", "detail_a"), "a").join(full.toDF("b", "detail_b"), "b")
-        return both.where(linked(F.col("detail_a"), F.col("detail_b"))).select("a", "b")
+        pairs = stored(pairs, "likely_pairs")
+        wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "likely_nodes")
+        return both(pairs, stored(details(wanted), "details"), linked)
 
-    weight = crowd.groupBy("node").agg(F.count("*").alias("weight"))
-    placed = stored(crowd.join(weight, "node").join(stored(traits(nodes), "traits"), "node").withColumn("root", F.col("node")), "placed")
-    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    by_key = Window.partitionBy("key")
     tried = links = roots = None
     while True:
-        hubs = placed.groupBy("key").agg(F.max_by(F.struct("node", "root", "traits"), F.struct("weight", "node")).alias("hub"))
-        found = placed.join(hubs, (placed["key"] == hubs["key"]) & (F.col("root") != F.col("hub.root")) & near(F.col("traits"), F.col("hub.traits")))
-        found = found.select(*pair("node", "hub.node")).distinct()
+        placed = nodes.select("node", "root", "weight", F.explode("keys").alias("key"))
+        hubs = placed.withColumn("hub", F.max(F.struct("weight", "node", "root")).over(by_key)).where("root <> hub.root")
+        found = hubs.select(*pair("node", "hub.node")).distinct()
         found = stored(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "star_pairs")
-        more = stored(check(found), "star_links")
         tried = found if tried is None else tried.unionAll(found)
-        if more.isEmpty():
+        more = None if found.isEmpty() else stored(check(both(found, known, near)), "star_links")
+        if more is None or more.isEmpty():
             break
         links = more if links is None else links.unionAll(more)
         roots = components(links)
-        placed = apart(placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        nodes = apart(nodes.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    placed = nodes.join(known, "node").select("node", "root", "traits", F.explode("keys").alias("key"))
     finer_pairs = None
     if finer:
         many = stored(placed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > MOST_PAIRED).select("key"), "large_keys")
@@ -109,7 +116,10 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
     return roots
 
 
-def apart(placed: DataFrame) -> DataFrame:
-    """The members of keys that still hold more than one group."""
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    return stored(placed.join(split, "key"), "placed")
+def apart(nodes: DataFrame) -> DataFrame:
+    """The nodes with those of their keys that still hold more than one group; of two members each has met the other."""
+    by_key = Window.partitionBy("key")
+    placed = nodes.select("node", "weight", "root", F.explode("keys").alias("key"))
+    split = placed.select("*", F.min("root").over(by_key).alias("low"), F.max("root").over(by_key).alias("high"), F.count("*").over(by_key).alias("n"))
+    left = split.where("low < high and n > 2").groupBy("node", "weight", "root").agg(F.collect_list("key").alias("keys"))
+    return stored(left.select("node", "keys", "weight", "root"), "nodes_apart")

@@ -19,7 +19,7 @@ from math import ceil, exp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm.common import byte_texts, per_process, stored
+from windrow.llm.common import byte_texts, per_process, perhaps_among, stored
 from windrow.llm.linking import linked_groups
 from windrow.tables import load
 
@@ -165,8 +165,8 @@ def document_groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame
         F.min("doc_id").alias("doc_id"), F.struct(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).alias("traits")), "nodes")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
-        holders = stored(nodes.join(wanted, "node").select("doc_id").distinct(), "holders")
-        full = shingle_sets(docs.join(holders, "doc_id", "left_semi"), words_each, None)
+        holders = stored(nodes.join(wanted, "node").select(F.xxhash64("doc_id").alias("node")).distinct(), "holders")
+        full = shingle_sets(perhaps_among(docs.withColumn("node", F.xxhash64("doc_id")), holders), words_each, None).join(wanted, "node", "left_semi")
         return full.where("node is not null").select("node", F.col("keys").alias("detail")).dropDuplicates(["node"])
 
     def similar(a: Column, b: Column) -> Column:
@@ -201,10 +201,13 @@ def one_of_each_group(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     groups = stored(document_groups(docs, words_each, percent).where("root is not null").select("doc_id", "row_key", "root"), "document_groups")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     first = groups.groupBy("root").agg(F.min(place)["row_key"].alias("first"), F.count("*").alias("n")).where("n > 1")
-    dropped = groups.join(first, "root").where("row_key <> first").select("row_key").distinct()
-    again = groups.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
-    rows = docs.select(row_key(docs).alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(dropped, "row_key", "left_anti")
-    return rows.join(again, "row_key", "left_anti").unionAll(rows.join(again, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
+    dropped = groups.join(first, "root").where("row_key <> first").select("row_key", F.lit(0).alias("stay"))
+    again = groups.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key", F.lit(1).alias("stay"))
+    fewer = stored(dropped.unionAll(again).groupBy(F.col("row_key").alias("node")).agg(F.min("stay").alias("stay")), "dropped_rows")
+    rows = docs.select(row_key(docs).alias("node"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    looked_up = perhaps_among(rows, fewer).join(fewer, "node", "left")
+    kept = [perhaps_among(rows, fewer, among=False), looked_up.where("stay is null"), looked_up.where("stay = 1").dropDuplicates(["node"])]
+    return reduce(DataFrame.unionAll, [part.select("row.*") for part in kept])
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
