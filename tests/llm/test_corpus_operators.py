@@ -352,6 +352,12 @@ def test_toxic_texts_held_out_are_found(spark):
     assert all(row["score"] < toxicity.DECISION for row in toxicity.score_toxicity(docs, blank).collect())
 
 
+def test_training_takes_every_labelled_document(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word', id % 50) AS text", "'en' AS lang")
+    rows = toxicity.training_rows(docs, docs.where("doc_id >= 100").selectExpr("doc_id", "int(doc_id % 9 = 0) AS toxic"))
+    assert rows.count() == 8900 and rows.where("toxic = 1").count() == 988
+
+
 def test_rows_among_marked_ones_and_the_others_are_all_rows(spark):
     rows = spark.range(5000).selectExpr("id", "xxhash64(id) AS node")
     marked = rows.where("id % 100 = 0").select("node")
