@@ -277,6 +277,35 @@ def test_changed_lines_among_many_with_one_beginning(spark):
     assert removed == set(range(1500, 1650))
 
 
+def test_copies_of_a_line_meet_only_those_changed_alike(spark):
+    """Made-up copies of one line with a changed word each, some of them repeated with one or two edits more."""
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    words, lines = [letters(rng.randint(3, 8)) for _ in range(60)], set()
+    for k in range(700):
+        at = rng.randrange(60)
+        line = " ".join([*words[:at], letters(7), *words[at + 1:]])
+        first, last = sorted(rng.sample(range(len(line)), 2))
+        lines |= {line} if k % 7 else {line, line[:first] + line[first + 1:last] + "x" + line[last:]}
+    rows = [(k, k, line, len(line)) for k, line in enumerate(sorted(lines))]
+    table = spark.createDataFrame(rows, "node long, root long, line string, length int")
+    others = table.select(F.col("node").alias("other"), F.col("line").alias("other_line"))
+    near = table.join(others, F.expr("node < other and levenshtein(line, other_line, 2) >= 0")).select("node", "other")
+    met = line_dedup.pairs_in_crowd(table)
+    assert near.count() >= 100 and near.join(met, ["node", "other"], "left_anti").isEmpty()
+    assert met.count() < 0.05 * len(rows) * (len(rows) - 1) / 2
+
+
+@pytest.mark.parametrize("model", ["", "abab abab abab abab", "a" * 12])
+def test_lines_within_edits_meet_beside_any_model(spark, model):
+    rng = random.Random(10)
+    lines = sorted({model[:rng.randint(0, 19)] + "".join(rng.choices("ab ", k=rng.randint(0, 5))) + model[rng.randint(0, 19):] for _ in range(250)})
+    table = spark.createDataFrame([(k, k, line, 0, model) for k, line in enumerate(lines)], "node long, root long, line string, model_node long, model string")
+    others = table.select(F.col("node").alias("other"), F.col("line").alias("other_line"))
+    near = table.join(others, F.expr("node < other and levenshtein(line, other_line, 2) >= 0")).select("node", "other")
+    assert near.count() > 50 and near.join(line_dedup.pairs_by_model(table), ["node", "other"], "left_anti").isEmpty()
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     rows = [(1, "All rights reserved.\n版权所有翻印必究\n- apples\nstep 1 of 9"), (2, "- apples\nAll rights reserved.\nstep 2 of 9\n版权所有翻印必究\n} else {"), (3, "} else {\n苹果")]
     found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

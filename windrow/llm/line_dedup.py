@@ -22,6 +22,8 @@ from windrow.llm.linking import linked_groups
 from windrow.tables import load
 
 EDITS = 2
+#: Lines with two common segments that are compared with each other without looking at where they differ from one of them.
+MOST_MET = 32
 #: Shorter lines are compared as a whole.
 LEAST_CHARS = 24
 #: Single words repeat by nature, as list items do.  Scripts without spaces need more letters than a word has.
@@ -69,6 +71,84 @@ def segment_pair_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return tried.select("node", F.xxhash64("size", "k", "k2", *both).alias("key")).distinct()
 
 
+def common_start(a: Column, b: Column) -> Column:
+    """How many letters two texts have in common before they first differ."""
+    texts = F.struct(a.alias("a"), b.alias("b"), F.least(F.length(a), F.length(b)).alias("longest"))
+    return let(texts, lambda x: F.aggregate(F.array(*[F.lit(1 << k) for k in range(20, -1, -1)]), F.lit(0), lambda n, more: F.when(
+        (n + more <= x["longest"]) & (F.substring(x["a"], n + 1, more) == F.substring(x["b"], n + 1, more)), n + more).otherwise(n)))
+
+
+def beside_model(rows: DataFrame) -> DataFrame:
+    """Add how many letters ``line`` shares with the start (``before``) and the end (``after``) of ``model``, and what lies ``between``."""
+    ends = rows.withColumn("before", common_start(F.col("line"), F.col("model"))).withColumn("after", common_start(F.reverse("line"), F.reverse("model")))
+    return ends.withColumn("between", F.substring("line", F.col("before") + 1, F.greatest(F.length("line") - F.col("before") - F.col("after"), F.lit(0))))
+
+
+def steps_to_model(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``beside_model`` after each edit that brings a line's first or last difference from its model nearer to the model."""
+    part = lambda start, letters=None: F.substring("line", start, F.length("line") if letters is None else letters)
+    first, last = F.col("before") + 1, F.length("line") - F.col("after")
+    wanted_first, wanted_last = F.substring("model", first, F.lit(1)), F.substring("model", F.length("model") - F.col("after"), F.lit(1))
+    edited = [F.concat(part(F.lit(1), first - 1), part(first + 1)), F.concat(part(F.lit(1), first - 1), wanted_first, part(first)),
+              F.concat(part(F.lit(1), first - 1), wanted_first, part(first + 1)), F.concat(part(F.lit(1), last - 1), part(last + 1)),
+              F.concat(part(F.lit(1), last), wanted_last, part(last + 1)), F.concat(part(F.lit(1), last - 1), wanted_last, part(last + 1))]
+    return rows.select("node", "root", "model_node", "model", F.explode(F.array_distinct(F.array(*edited))).alias("line"))
+
+
+def pairs_by_model(rows: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``node, other``: lines (``node, root, line``) that may be within ``edits`` edits, of those with one ``model`` (``model_node, model``).
+
+    Where one of two lines leaves the model earlier than the other, they differ at
+    that letter, and one of the edits between them puts the model's letter right
+    there.  The same holds from the end.  So after a few such steps both lines are
+    equal, or they leave and rejoin the model at the same letters and what lies
+    between is within the edits that are left.  Thousands of copies of one line,
+    each changed elsewhere, thus meet only those that are changed alike.
+    """
+    steps = [stored(beside_model(rows), "beside_model")]
+    for _ in range(edits - 1):
+        steps.append(stored(beside_model(steps_to_model(steps[-1])), "beside_model"))
+    steps.append(steps_to_model(steps[-1]))
+
+    def equal(taken: int, role: Column) -> DataFrame:
+        return steps[taken].select("node", "root", F.xxhash64("model_node", role, "line").alias("key"))
+
+    def changed_alike(taken: int, left: int, role: Column) -> DataFrame:
+        place = F.struct("node", "root", F.xxhash64("model_node", role, "before", "after").alias("place"))
+        keys = segment_keys(steps[taken].select(place.alias("node"), F.col("between").alias("line"), F.length("between").alias("length")), left)
+        return keys.select("node.node", "node.root", F.xxhash64("node.place", "key").alias("key"))
+
+    ones, others = [], []
+    for more in range(edits + 1):
+        for fewer in range(min(more, edits - more) + 1):
+            left, role = edits - more - fewer, F.lit(f"{more} {fewer}")
+            for side, taken in ((ones, more), (others, fewer)):
+                side.append(changed_alike(taken, left, role) if left else equal(taken, role))
+    ones, others = [reduce(DataFrame.unionAll, side).distinct() for side in (ones, others)]
+    return ones.join(others.toDF("other", "other_root", "key"), "key").where("root <> other_root").select(
+        F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+
+
+def pairs_in_crowd(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``node, other``: lines (``node, root, line, length``) of different roots that may be within ``edits`` edits, for lines with a common segment.
+
+    They meet if they share two segments.  Where many do, as changed copies of one
+    line, the one that shares the most such keys, thus the least changed, serves
+    as the model by which the others are compared.
+    """
+    keyed = stored(segment_pair_keys(lines, edits).join(lines.select("node", "root"), "node"), "segment_pairs")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    few = keyed.join(sizes.where(F.col("n") <= MOST_MET).select("key"), "key").select("node", "root", "key")
+    met = few.join(few.toDF("other", "other_root", "key"), "key").where("node < other and root <> other_root").select("node", "other")
+    many = stored(keyed.join(sizes.where(F.col("n") > MOST_MET).select("key"), "key").select("key", "node"), "crowded_pairs")
+    shared = many.join(many.groupBy("node").agg(F.count("*").alias("keys")), "node")
+    model = shared.groupBy("key").agg(F.max(F.struct("keys", "node"))["node"].alias("model_node"))
+    models = stored(many.join(model, "key").select("node", "model_node").distinct(), "line_models")
+    texts = lines.select("node", "root", "line")
+    by_model = models.join(texts, "node").join(lines.select(F.col("node").alias("model_node"), F.col("line").alias("model")), "model_node")
+    return met.unionAll(pairs_by_model(by_model, edits)).distinct()
+
+
 def letter_parity(line: Column) -> Column:
     """One bit per letter: whether a line holds it an odd number of times.  An edit flips two of the bits at most."""
     odd = [(F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))) % 2 for letter in LETTERS]
@@ -104,7 +184,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
         flipped = F.bit_count(a["odd_letters"].bitwiseXOR(b["odd_letters"]))
         return (F.abs(a["length"] - b["length"]) <= edits) & (flipped <= 2 * edits) & (F.levenshtein(a["line"], b["line"], edits) >= 0)
 
-    roots = linked_groups(members, texts, within_edits, finer=lambda nodes: segment_pair_keys(nodes.select("node", "traits.*"), edits))
+    roots = linked_groups(members, texts, within_edits, finer=lambda nodes: pairs_in_crowd(nodes.select("node", "root", "traits.*"), edits))
     grouped = places.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     place = F.struct("doc_id", "doc", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("group", "first")

@@ -5,7 +5,7 @@ each key's members are first checked against one of them.  Whatever is linked
 by then needs no further check, and only members of a key that are still in
 different groups are compared with each other.  No link between groups is
 missed, since every pair that the caller wants checked shares a key.  Where a key
-still has many members then, the caller can give keys that fewer of them share.
+still has many members then, the caller can name the pairs worth comparing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.common import stored
 
-#: Members of a key that are compared with each other without looking for finer keys.
+#: Members of a key that are compared with each other without a narrower choice of pairs.
 MOST_PAIRED = 256
 
 
@@ -58,8 +58,8 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
     others, as the original of many edited copies does.  That is repeated for the
     groups still apart while it joins any of them.  The rest is compared pair by
     pair, under keys of more than ``MOST_PAIRED`` members only if ``finer`` is not
-    given.  It takes ``node, traits`` and returns ``node, key`` so that every pair to
-    be checked shares one of these keys too.
+    given.  It takes the members, ``node, root, traits``, and returns pairs ``node,
+    other`` of different roots, among them each that ``near`` would accept.
 
     Between the rounds a node is one row with all its keys.  Traits meet only the
     pairs to be checked, and details are fetched only for pairs that traits allow.
@@ -101,8 +101,7 @@ def linked_groups(members: DataFrame, traits: Callable[[DataFrame], DataFrame],
         many = stored(placed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > MOST_PAIRED).select("key"), "large_keys")
         crowded = stored(placed.join(many, "key", "left_semi").dropDuplicates(["node"]), "large_key_members")
         placed = placed.join(many, "key", "left_anti")
-        keyed = finer(crowded).join(crowded.select("node", "root"), "node")
-        met = keyed.join(keyed.toDF("other", "key", "other_root"), "key").where("node < other and root <> other_root").select("node", "other").distinct()
+        met = stored(finer(crowded.select("node", "root", "traits")), "met_in_crowd")
         with_traits = met.join(crowded.select("node", "traits"), "node").join(crowded.select(F.col("node").alias("other"), F.col("traits").alias("other_traits")), "other")
         finer_pairs = with_traits.where(near(F.col("traits"), F.col("other_traits"))).select(*pair("node", "other"))
     others = placed.select(F.col("key").alias("other_key"), F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("traits").alias("other_traits"))
