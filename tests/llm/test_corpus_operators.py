@@ -324,6 +324,26 @@ def test_copies_leave_room_for_other_neighbours(spark, noise):
     assert len(found) == 20 and len(found & set(best)) >= 18
 
 
+def test_candidates_share_the_longest_prefixes_with_enough_entries():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(700, 8)) * rng.uniform(0.2, 3, (700, 1))
+    vectors[:90] = vectors[0] + 1e-4 * rng.normal(size=(90, 8))
+    forest, entries = vector_search.Forest(vectors), 600
+    queries = np.concatenate([vectors[:150], rng.normal(size=(10, 8))])
+    own, asked = np.empty(forest.order.T.shape, int), forest.strings(queries, np.zeros(len(queries)))
+    np.put_along_axis(own, forest.order.T, forest.sorted.T, axis=0)
+    for asked_string, shared in zip(asked, forest.candidates(queries, entries)):
+        for cut in range(vector_search.BITS + 1):
+            equal = own >> cut == asked_string >> cut
+            if equal.sum() >= entries and equal.any(axis=1).sum() >= entries // 2 or cut == vector_search.BITS:
+                break
+        assert (shared == equal.any(axis=1)).all()
+    best = forest.vectors @ queries.T
+    for query, (rows, scores) in enumerate(forest.nearest(queries, 5, entries)):
+        assert len(rows) >= 5 and np.allclose(scores, best[rows, query])
+    assert [len(rows) for rows, _ in vector_search.Forest(vectors[:3]).nearest(queries[:2], 5, 768)] == [3, 3]
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

op8_embedding_neighbours: search the forest with fewer lookups and one matrix product

Symptom: The nearest-vector search spends most of its CPU in Python, 1226 of 1643 CPU seconds per input GB on 51,282 vectors.
Evidence: About half of a shard's vectors are candidates of each query. They were gathered and scored query by query, and every prefix length was looked up in all 96 trees.
Fix: Score a slice of queries against the shard in one matrix product, find the right prefix length by halving, and mark candidates from slices of the sorted trees. Candidates and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 250 -> 168 s, shuffle 0.13 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 6542 -> 1688 s, shuffle 8.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 227 -> 212 MB; with hot keys, at 0.6 GB of input CPU 215 -> 168 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -20,7 +20,8 @@ from windrow.llm.common import stored
 from windrow.tables import load
 
 TREES, BITS = 96, 24
-SHARD_ROWS, BLOCK_QUERIES = 16_384, 1024
+#: Vectors in a shard, queries in a block, and queries searched for at once.
+SHARD_ROWS, BLOCK_QUERIES, SLICE_QUERIES = 16_384, 1024, 128
 #: A search goes on until its prefixes hold this many entries per tree for every 1000 vectors (at least the result's size).
 ENTRIES_PER_THOUSAND = 6.5
 FOUND = "query_id long, vec_id long, score double"
@@ -41,19 +42,28 @@ class Forest:
         self.vectors = vectors
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         longest = norms.max()
-        even = np.column_stack([vectors / longest, np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0))]).astype(np.float32)
-        self.planes = np.random.default_rng(seed).normal(size=(even.shape[1], TREES * BITS)).astype(np.float32)
-        strings = self.strings(even)
+        self.planes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, TREES * BITS)).astype(np.float32)
+        strings = self.strings(vectors / longest, np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0)))
         self.order = np.argsort(strings, axis=0, kind="stable").astype(np.int32).T
         self.sorted = np.take_along_axis(strings, self.order.T, axis=0).T
 
-    def strings(self, even):
-        """A bit string per vector and tree, as integers."""
+    def strings(self, vectors, extra):
+        """A bit string per vector and tree, as integers; ``extra`` is the dimension that evens out lengths."""
         import numpy as np
 
         worth = (1 << np.arange(BITS - 1, -1, -1)).astype(np.float64)
-        return np.concatenate([(((part @ self.planes) > 0).reshape(len(part), TREES, BITS) @ worth).astype(np.int32)
-                               for part in np.array_split(even, len(even) // 1024 + 1)])
+        pieces, strings = len(vectors) // 1024 + 1, []
+        for part, last in zip(np.array_split(vectors, pieces), np.array_split(extra, pieces)):
+            bits = np.column_stack([part, last]).astype(np.float32) @ self.planes > 0
+            strings.append((bits.reshape(len(part), TREES, BITS) @ worth).astype(np.int32))
+        return np.concatenate(strings)
+
+    def spans(self, strings, cut):
+        """In each tree, where the entries begin and end that share all but the last ``cut`` bits of each string."""
+        import numpy as np
+
+        head = strings >> cut << cut
+        return [np.stack([np.searchsorted(own, h) for own, h in zip(self.sorted, heads)]) for heads in (head, head + (1 << cut))]
 
     def candidates(self, queries, entries: int):
         """For each query, which vectors share prefixes with it, the longest that hold ``entries`` entries in all trees.
@@ -64,36 +74,38 @@ class Forest:
         """
         import numpy as np
 
-        strings = self.strings(np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)).T
-        shared = np.zeros((strings.shape[1], self.order.shape[1]), bool)
-        different = min(entries // 2, self.order.shape[1])
-        open_ = np.arange(strings.shape[1])
-        for cut in range(BITS):
-            head = strings[:, open_] >> cut << cut
-            first = np.stack([np.searchsorted(own, h) for own, h in zip(self.sorted, head)])
-            last = np.stack([np.searchsorted(own, h + (1 << cut)) for own, h in zip(self.sorted, head)])
+        strings = self.strings(queries, np.zeros(len(queries))).T
+        low, cuts = np.zeros(len(queries), np.int32), np.full(len(queries), BITS, np.int32)
+        while (low < cuts).any():  # shorter prefixes hold more entries, so the first cut with enough is found by halving
+            cut = (low + cuts) // 2
+            first, last = self.spans(strings, cut)
             enough = (last - first).sum(axis=0) >= entries
-            full = open_[enough]
-            for own, a, b in zip(self.order, first[:, enough], last[:, enough]):
-                size = b - a
-                starts = np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-                shared[np.repeat(full, size), own[starts + np.arange(len(starts))]] = True
-            open_ = np.concatenate([open_[~enough], full[shared[full].sum(axis=1) < different]])
-            if not len(open_):
-                break
-        shared[open_] = True
+            low, cuts = np.where(enough, low, cut + 1), np.where(enough, cut, cuts)
+        trees, different = list(self.order), min(entries // 2, len(self.vectors))
+        shared, open_ = np.zeros((len(queries), len(self.vectors)), bool), np.arange(len(queries))
+        while len(open_):
+            spans = self.spans(strings[:, open_], cuts[open_])
+            for query, first, last in zip(open_, *(span.T.tolist() for span in spans)):
+                shared[query, np.concatenate([own[a:b] for own, a, b in zip(trees, first, last)])] = True
+            open_ = open_[shared[open_].sum(axis=1) < different]
+            cuts[open_] += 1
         return shared
 
     def nearest(self, queries, k: int, entries: int):
-        """Per query, rows and exact scores of at least the ``k`` best candidates (all that tie with the last)."""
+        """Per query, rows and exact scores of at least the ``k`` best candidates (all that tie with the last).
+
+        Candidates are a large share of all vectors, so one matrix product that
+        scores every vector roughly is cheaper than gathering each query's own.
+        """
         import numpy as np
 
-        for query, shared in zip(queries, self.candidates(queries, entries)):
-            rows = np.flatnonzero(shared)
-            rough = self.vectors[rows] @ query
-            if len(rows) > k:
-                rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * (1 + np.abs(rough).max())]
-            yield rows, (self.vectors[rows] * query).sum(axis=1)
+        for part in np.array_split(queries, -(-len(queries) // SLICE_QUERIES)):
+            for query, shared, rough in zip(part, self.candidates(part, entries), part @ self.vectors.T):
+                rows = np.flatnonzero(shared)
+                if len(rows) > k:
+                    rough = rough[rows]
+                    rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * (1 + np.abs(rough).max())]
+                yield rows, (self.vectors[rows] * query).sum(axis=1)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, entries_per_thousand: float = ENTRIES_PER_THOUSAND) -> DataFrame:
