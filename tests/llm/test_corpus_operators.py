@@ -344,6 +344,12 @@ def test_candidates_share_the_longest_prefixes_with_enough_entries():
     assert [len(rows) for rows, _ in vector_search.Forest(vectors[:3]).nearest(queries[:2], 5, 768)] == [3, 3]
 
 
+def test_a_shard_is_copied_once_for_thousands_of_queries(spark):
+    table = spark.range(2500).select(F.col("id").alias("vec_id"), F.array(F.cos("id"), F.sin("id")).alias("embedding"))
+    plan = vector_search.nearest_neighbours(table, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"pmod\(xxhash64\(vec_id\S+ \d+\), (\d+)\)", plan) == ["1", "1"]  # shards, blocks
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

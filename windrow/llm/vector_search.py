op8_embedding_neighbours: copy each shard once for 4096 queries, not for 1024

Symptom: The shuffle before the nearest-vector search grows with the square of the table, and forests are grown again and again.
Evidence: Every block of 1024 queries got its own copy of all vectors and grew every shard's forest anew: three copies and twelve forests for 51,282 vectors.
Fix: Blocks hold 4096 queries. They are searched in slices of 128, so a task needs less memory than before (48 instead of 57 MB of arrays for 64 dimensions, 131 instead of 151 for 384).
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 250 -> 168 s, shuffle 0.13 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 6542 -> 1688 s, shuffle 8.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 227 -> 212 MB; with hot keys, at 0.6 GB of input CPU 215 -> 168 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -8,7 +8,8 @@ exactly.  Lengths are evened out beforehand by one extra dimension, so that the
 largest inner product is the smallest angle.
 
 Vectors are dealt to shards of bounded size, each with its own forest, and
-every block of queries visits every shard.
+every block of queries visits every shard.  Each visit copies the shard and
+grows its forest anew, so blocks are large, and searched in small slices.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from windrow.tables import load
 
 TREES, BITS = 96, 24
 #: Vectors in a shard, queries in a block, and queries searched for at once.
-SHARD_ROWS, BLOCK_QUERIES, SLICE_QUERIES = 16_384, 1024, 128
+SHARD_ROWS, BLOCK_QUERIES, SLICE_QUERIES = 16_384, 4096, 128
 #: A search goes on until its prefixes hold this many entries per tree for every 1000 vectors (at least the result's size).
 ENTRIES_PER_THOUSAND = 6.5
 FOUND = "query_id long, vec_id long, score double"
