@@ -350,6 +350,13 @@ def test_a_shard_is_copied_once_for_thousands_of_queries(spark):
     assert re.findall(r"pmod\(xxhash64\(vec_id\S+ \d+\), (\d+)\)", plan) == ["1", "1"]  # shards, blocks
 
 
+def test_copies_of_a_vector_are_sorted_by_hash_first(spark):
+    rows = [(i, [0.0, 1.0]) for i in range(6, 3, -1)] + [(1, [-0.0, 1.0]), (2, [1.0, 0.0]), (3, [0.0])]
+    found = vector_search.few_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 2)
+    assert sorted(row["vec_id"] for row in found.collect()) == [1, 2, 3, 4]
+    assert re.search(r"Sort \[_w0#\d+L ASC", found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))

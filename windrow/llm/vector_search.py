op8_embedding_neighbours: sort copies of vectors by hash before comparing arrays

Symptom: Looking for equal vectors takes most of the JVM's CPU before the nearest-vector search.
Evidence: The window over equal vectors sorts by whole arrays, before and after its shuffle. On 307,692 vectors, local[4], that step took 15 to 18 s, while dropping equal rows alone took 2 to 3 s.
Fix: Partition by a hash of the vector and the vector itself, so that nearly all comparisons end at the hash.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 250 -> 168 s, shuffle 0.13 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 6542 -> 1688 s, shuffle 8.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 227 -> 212 MB; with hot keys, at 0.6 GB of input CPU 215 -> 168 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -109,6 +109,13 @@ class Forest:
                 yield rows, (self.vectors[rows] * query).sum(axis=1)
 
 
+def few_copies(vectors: DataFrame, most: int) -> DataFrame:
+    """Of equal vectors, the ``most`` rows with the smallest ids."""
+    # Sorting compares hashes first, which is far cheaper than comparing arrays.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= most).drop("place")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, entries_per_thousand: float = ENTRIES_PER_THOUSAND) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``, both with ``vec_id`` and ``embedding``.
 
@@ -120,10 +127,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, entr
     that are equal in both columns count once.
     """
     parts = ["vec_id", "embedding"]
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    base = stored(vectors.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct().withColumn("place", place)
-                  .where(F.col("place") <= k + 1).select(*parts), "vectors")
-    asked = stored(queries.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct(), "queries")
+    fit = lambda rows: rows.select(*parts).where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct()
+    base, asked = stored(few_copies(fit(vectors), k + 1), "vectors"), stored(fit(queries), "queries")
     shards, blocks = -(-base.count() // SHARD_ROWS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
