@@ -393,6 +393,47 @@ def test_frozen_costs_are_code_lengths():
     assert np.allclose(chances, 1, atol=1e-3)
 
 
+def test_words_of_any_script_share_a_row_with_their_plain_form():
+    rows = toxicity.WordBuckets().rows
+    assert (rows("Straßen, ÉCOLE! \u2003x Foo-bar) 'Abcdef'".encode()) == rows("straßen école \u2003x foo-bar abcdef".encode())).all()
+    assert rows(b"abcdef")[0, 1] == rows(b"ABCDxyz")[0, 1] == zlib.crc32(b"abcd*") % (toxicity.BUCKETS - 1) + 1
+    assert rows("éco".encode())[0].tolist() == [zlib.crc32(part.encode()) % (toxicity.BUCKETS - 1) + 1 for part in ("éco", "éco*")]
+    assert rows(b"\xff")[0, 0] == rows("\ufffd".encode())[0, 0] and rows(None).shape == rows(b" ").shape == (0, 2)
+
+
+def test_a_training_step_follows_the_slope_of_the_loss():
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(1, 40, (n, 2)).astype(np.int32) for n in (0, 1, 5, 30)]
+    toxic, weight = np.array([1.0, 0, 1, 0]), np.array([1.0, 2, 1, 2])
+    model = toxicity.Classifier()
+    model.embed[1:40] = rng.normal(0, 1, (39, toxicity.DIMENSIONS))
+
+    def loss():
+        total = 0
+        for rows, truth, w in zip(docs, toxic, weight):
+            x = model.embed[toxicity.padded(rows)].sum(axis=1)
+            best = [max(sum(x[at + k] @ kernel[k][:, f] for k in range(len(kernel))) for at in range(len(x) - len(kernel) + 1))
+                    for kernel in model.filters for f in range(toxicity.FILTERS)]
+            score = np.maximum(best, 0) @ model.out + model.bias
+            assert score == pytest.approx(toxicity.logit(rows, model.weights()), abs=1e-4)
+            total += w * (np.log1p(np.exp(score)) - truth * score) / len(docs)
+        return total
+
+    def slope(weights, at):
+        before, ends = weights[at], []
+        for weights[at] in (before - 1e-6, before + 1e-6):
+            ends.append(loss())
+        weights[at] = before
+        return (ends[1] - ends[0]) / 2e-6
+
+    cells = [(int(row), 2) for row in docs[2][:3, 0]]
+    expected = [slope(model.embed, at) for at in cells] + [slope(model.filters[2], (k, 1, 3)) + 1e-4 * model.filters[2][k, 1, 3] for k in range(3)]
+    memory = {"embed": np.zeros_like(model.embed) + 1e-6, "move": np.zeros_like(model.embed)}
+    model.step(docs, toxic, weight, 0.0, memory)
+    found = [memory["move"][at] for at in cells] + [np.sqrt(memory[2][k, 1, 3] - 1e-6) for k in range(3)]
+    assert np.allclose(np.abs(found), np.abs(expected), atol=1e-5) and np.allclose(found[:3], expected[:3], atol=1e-5)
+
+
 def test_toxic_texts_held_out_are_found(spark):
     """The insults are made up for the test."""
     rng, rows, labels = random.Random(8), [], []

op3_toxicity: batch the training steps, cheaper pooling and word lookups

Symptom: Nearly all CPU of the toxicity query is spent in Python, 571 of 628 CPU seconds per input GB on 0.5 GB of documents.
Evidence: Training updated its weights document by document and filter by filter, pooling took maxima over rows of eight numbers, and each new word was decoded, encoded twice and hashed through a generator.
Fix: A training step updates all its documents at once, pooling runs along long rows, and ASCII words are hashed as bytes. Weights and scores are bit for bit the same on 4,002 documents.
Effect: at 0.6 GB of input CPU 652 -> 499 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 48 -> 48 MB; at 6 GB of input CPU 4329 -> 3241 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 19.34 -> 19.34 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 164 -> 164 MB; with hot keys, at 0.6 GB of input CPU 360 -> 328 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 46 -> 46 MB.

@@ -38,12 +38,16 @@ class WordBuckets(dict):
     """Maps a word (UTF-8 bytes) to the embedding rows of the word and its stem, in one integer; row 0 is padding."""
 
     def __missing__(self, word: bytes) -> int:
-        plain = word.decode("utf-8", "replace").lower().strip(EDGES)
-        row, stem = (zlib.crc32(part.encode()) % (BUCKETS - 1) + 1 for part in (plain, plain[:STEM] + "*"))
+        if word.isascii():
+            plain = word.lower().strip(EDGES.encode())
+            stem = plain[:STEM]
+        else:
+            letters = word.decode("utf-8", "replace").lower().strip(EDGES)
+            plain, stem = letters.encode(), letters[:STEM].encode()
         if len(self) >= 500_000:
             self.clear()
-        self[word] = row | stem << 32
-        return self[word]
+        self[word] = both = zlib.crc32(plain) % (BUCKETS - 1) + 1 | (zlib.crc32(stem + b"*") % (BUCKETS - 1) + 1) << 32
+        return both
 
     def rows(self, text: bytes | None):
         """Two embedding rows for each word of a text."""
@@ -133,17 +137,19 @@ class Classifier:
         """One gradient step on a few documents."""
         import numpy as np
 
-        pooled, places = [], []
+        pooled, places = [], [[] for _ in self.filters]
         for rows in docs:
-            x = self.embed[padded(rows)].sum(axis=1)
-            own, at = [], []
-            for kernel in self.filters:
+            cells = padded(rows)
+            x = self.embed.take(cells[:, 0], axis=0)
+            x += self.embed.take(cells[:, 1], axis=0)
+            own = []
+            for kernel, hits in zip(self.filters, places):
                 n = len(x) - len(kernel) + 1
                 z = sum(x[k:k + n] @ kernel[k] for k in range(len(kernel)))
-                at.append(z.argmax(axis=0))
-                own.append(z.max(axis=0))
+                at = z.argmax(axis=0)
+                own.append(z[at, np.arange(FILTERS)])
+                hits.append(cells[at + np.arange(len(kernel))[:, None]])
             pooled.append(np.concatenate(own))
-            places.append(at)
         pooled = np.array(pooled)
         active = np.maximum(pooled, 0)
         error = (1 / (1 + np.exp(-(active @ self.out + self.bias))) - toxic) * weight / len(docs)
@@ -153,15 +159,10 @@ class Classifier:
         moves = np.zeros_like(self.embed) if "embed" not in memory else memory["move"]
         moves[:] = 0
         for w, kernel in enumerate(self.filters):
-            slope = np.zeros_like(kernel)
-            for d, rows in enumerate(docs):
-                cells = padded(rows)
-                g = back[d, w * FILTERS:(w + 1) * FILTERS]
-                for k in range(len(kernel)):
-                    hit = cells[places[d][w] + k]
-                    slope[k] += (self.embed[hit].sum(axis=1) * g[:, None]).T
-                    np.add.at(moves, hit, (g[:, None] * kernel[k].T)[:, None])
-            grads[w] = slope + 1e-4 * kernel
+            hits = np.array(places[w])  # document, position in the filter, filter, word or stem
+            g = back[:, None, w * FILTERS:(w + 1) * FILTERS, None]
+            grads[w] = (self.embed[hits].sum(axis=3) * g).sum(axis=0).swapaxes(1, 2) + 1e-4 * kernel
+            np.add.at(moves, hits, (g * kernel.swapaxes(1, 2))[:, :, :, None])
         moves[0] = 0
         grads["embed"], memory["move"] = moves, moves
         for name, grad in grads.items():
@@ -194,7 +195,7 @@ def logit(rows, weights: tuple) -> float:
                 z += table[k].take(part[k:k + n, 0], axis=0)
                 z += table[k].take(part[k:k + n, 1], axis=0)
             own = best[w * FILTERS:(w + 1) * FILTERS]
-            np.maximum(own, z.max(axis=0), out=own)
+            np.maximum(own, np.ascontiguousarray(z.T).max(axis=1), out=own)  # long rows: NumPy is slow at narrow ones
     return float(np.maximum(best, 0) @ out + bias)
 
 
