@@ -58,6 +58,31 @@ def test_suggestions_around_a_hub(spark, least):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("least", [1, 2, 3])
+@pytest.mark.parametrize("hubs", [1, 4, 128])
+def test_suggestions_among_several_hubs(spark, monkeypatch, hubs, least):
+    """Repeated, reversed and self-joined edges around hubs, some of them not looked up as such."""
+    monkeypatch.setattr(graph, "HUBS", hubs)
+    rng = np.random.default_rng(7)
+    edges = [(int(hub), int(v)) for hub in range(6) for v in rng.choice(np.arange(6, 60), 45 - 7 * hub, replace=False)]
+    edges += [tuple(map(int, pair)) for pair in rng.integers(0, 60, (60, 2))]
+    frame = spark.createDataFrame(edges + [(b, a) for a, b in edges[:50]] + [(7, 7)], "src long, dst long")
+    near = {v: {b for a, b in edges + [(b, a) for a, b in edges] if a == v and b != v} for v in range(60)}
+    want = []
+    for v in near:
+        others = sorted((-len(near[v] & near[o]), o) for o in near if o != v and o not in near[v] and len(near[v] & near[o]) >= least)
+        want += [(v, k, o, -common) for k, (common, o) in enumerate(others[:10], 1)]
+    assert sorted(map(tuple, graph.friend_suggestions(frame, least_common=least).collect())) == sorted(want)
+
+
+def test_no_pairs_are_built_around_separate_hubs(spark):
+    """Two people who know one hub and nobody else share too little, whichever hub it is."""
+    edges = spark.range(2, 602).selectExpr("id % 2 AS src", "id AS dst")
+    around = graph._without_busiest_hubs(graph.clean_edges(edges), 1)
+    assert around.where("middle < 2").isEmpty()
+    assert graph.friend_suggestions(edges).isEmpty()
+
+
 def test_suggestions_of_a_square(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 4), (5, 5)], "src long, dst long")
     assert sorted(map(tuple, graph.friend_suggestions(edges).collect())) == [(1, 1, 4, 2), (2, 1, 3, 2), (3, 1, 2, 2), (4, 1, 1, 2)]

friend_suggestions: build no pairs around the busiest hub that a person knows

Symptom: Friend suggestions spill to disk when tasks have little memory.
Evidence: Counting common friends holds every pair in memory. Of 16.1 million pairs on 342,456 edges nearly all share one busy friend and nothing else, and only the single busiest person was left out.
Fix: Each person leaves out the busiest hub they know. A pair with two common friends still meets at the less busy one, and hubs left out are counted from short lists, so suggestions stay the same.
Effect: at 1 GB of input CPU 646 -> 390 s, shuffle 1.87 -> 1.05 GB, spill 0.87 -> 0.01 GB, read 0.10 -> 0.10 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 973 -> 805 MB; at 6 GB of input CPU 2931 -> 2068 s, shuffle 11.52 -> 8.08 GB, spill 6.95 -> 4.51 GB, read 0.57 -> 0.57 GB, longest task 132 -> 60 s, peak JVM execution memory of a task 3725 -> 2047 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from windrow.functions.render import render_tuple_lines
 from windrow.session import scratch_path
@@ -19,6 +20,8 @@ from windrow.tables import load, written
 #: Rounds between two written results of the core numbers.
 ROUNDS_AT_ONCE = 4
 SUGGESTIONS, LEAST_COMMON = 10, 2
+#: Vertices with the most neighbours that friend suggestions look up instead of pairing all around them.
+HUBS = 128
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -103,23 +106,30 @@ def vertex_core_numbers(edges: DataFrame) -> DataFrame:
             return bounds
 
 
+def _without_busiest_hubs(clean: DataFrame, most: int) -> DataFrame:
+    """``middle, vertex`` both ways, but for each vertex's ``most`` busiest hubs; ``hubs`` and ``left_out`` list a vertex's hubs by rank."""
+    ends = clean.select(F.inline(F.array(F.struct(F.col("v1").alias("middle"), F.col("v2").alias("vertex")),
+                                         F.struct(F.col("v2").alias("middle"), F.col("v1").alias("vertex")))))
+    hubs = [row["v"] for row in degrees(clean).orderBy(F.desc("d"), "v").limit(max(HUBS, most)).collect()]
+    place = F.array_position(F.array(*map(F.lit, hubs)).cast(ArrayType(clean.schema["v1"].dataType)), F.col("middle")).cast("int")
+    ends = ends.withColumn("hub", place)  # 1 for the busiest, 0 for all that are no hubs
+    of_hubs = ends.where("hub > 0").groupBy("vertex").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    of_hubs = of_hubs.withColumn("left_out", F.slice("hubs", 1, most))
+    return ends.join(of_hubs, "vertex", "left").where(~F.coalesce(F.array_contains("left_out", F.col("hub")), F.lit(False))).drop("hub")
+
+
 def friend_suggestions(edges: DataFrame, most: int = SUGGESTIONS, least_common: int = LEAST_COMMON) -> DataFrame:
     """For each vertex, up to ``most`` others that it isn't joined to and shares at least ``least_common`` neighbours with.
 
-    Pairs are found through their common neighbours.  The ``least_common - 1``
-    vertices with the most neighbours would give by far the most pairs, yet none of
-    these pairs is a result unless another vertex gives it too.  So those few only
-    add to the pairs that others give.
+    Pairs are found through their common neighbours, and most pairs around a hub
+    share nothing else.  So each vertex leaves out its ``least_common - 1`` busiest
+    hubs: a pair that shares enough neighbours still meets at the least busy of
+    them.  Hubs that either vertex left out are then added from short lists.
     """
     clean = clean_edges(edges)
-    ends = clean.select(F.inline(F.array(F.struct(F.col("v1").alias("middle"), F.col("v2").alias("vertex")),
-                                         F.struct(F.col("v2").alias("middle"), F.col("v1").alias("vertex")))))
-    busiest = [row["v"] for row in degrees(clean).orderBy(F.desc("d"), "v").limit(least_common - 1).collect()]
-    is_busy = F.col("middle").isin(busiest)
-    of_busy = ends.where(is_busy).groupBy("vertex").agg(F.collect_list("middle").alias("busy"))
-    around = ends.where(~is_busy).join(of_busy, "vertex", "left")
+    around = _without_busiest_hubs(clean, least_common - 1)
     a, b = around.alias("a"), around.alias("b")
-    shared = F.coalesce(F.size(F.array_intersect("a.busy", "b.busy")), F.lit(0))
+    shared = F.greatest(F.lit(0), *[F.size(F.array_intersect(*pair)) for pair in (("a.left_out", "b.hubs"), ("b.left_out", "a.hubs"))])
     pairs = a.join(b, (F.col("a.middle") == F.col("b.middle")) & (F.col("a.vertex") < F.col("b.vertex"))).groupBy(
         F.col("a.vertex").alias("v1"), F.col("b.vertex").alias("v2")).agg((F.count("*") + F.max(shared)).alias("common"))
     strangers = pairs.where(F.col("common") >= least_common).join(clean, ["v1", "v2"], "left_anti")
